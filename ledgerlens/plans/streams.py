@@ -1,0 +1,8 @@
+"""Streaming jobs (being written)."""
+
+
+def stream_clean_lines(spark, folder):
+    raise NotImplementedError
+
+
+stream_cleaning_report = stream_monthly_totals = stream_clean_lines
