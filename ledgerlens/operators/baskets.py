@@ -91,7 +91,7 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = MIN
         "items", "count", "_n", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("long") - 2)).alias("_mask")
     )
     def in_side(x, i):
-        return F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)) == 1
+        return F.col("_mask").bitwiseAND(F.pow(F.lit(2), i).cast("long")) != 0
 
     splits = masks.select(
         F.filter("items", lambda x, i: in_side(x, i)).alias("antecedent"),

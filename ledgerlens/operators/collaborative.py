@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
@@ -27,6 +27,7 @@ from ledgerlens.operators.copies import COPY_INDEX, count_copies, expand_copies
 from ledgerlens.operators.customers import attach_scalars
 from ledgerlens.operators.propensity import SEED, TEST_SIZE, split_flag
 from ledgerlens.operators.ranking import global_positions
+from ledgerlens.session import ship_library
 
 RANK = 100
 MAX_ITER = 15
@@ -185,6 +186,7 @@ def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
     merged by a ranking window per client.
     """
     spark = model.client_factors.sparkSession
+    ship_library(spark)
     clients = model.client_factors.join(model.client_bias, S.CLIENT, "left").select(
         S.CLIENT, "cf", F.coalesce(F.col("b_client"), F.lit(0.0)).alias("b_client")
     )
@@ -232,8 +234,6 @@ def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
     merged = partials[0]
     for extra in partials[1:]:
         merged = merged.unionByName(extra)
-    from pyspark.sql import Window
-
     w = Window.partitionBy(S.CLIENT).orderBy(F.col("estimate").desc(), F.col(S.PRODUCT).asc())
     ranked = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(S.CLIENT, F.col("rank").cast("long").alias("rank"), S.PRODUCT, "estimate")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import monthly_totals
+from ledgerlens.session import ship_library
 
 PERIODS = 3
 MIN_MONTHS = 2
@@ -259,6 +260,7 @@ def forecast_demand(
         return _linear_forecast(arrays)
     if model != "additive":
         raise ValueError("model must be 'additive' or 'linear'")
+    ship_library(monthly.sparkSession)
     return arrays.select(S.CLIENT, S.PRODUCT, "history", "future").mapInPandas(_fit_batches, FORECAST_SCHEMA)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import customer_max_spend, product_stats
+from ledgerlens.session import ship_library
 
 TOP_N = 5
 
@@ -63,6 +64,7 @@ def _cut_values(stats: DataFrame, n: int) -> DataFrame:
     then every partition scans its own rows once.
     """
     spark = stats.sparkSession
+    ship_library(spark)
     parts = max(1, spark.sparkContext.defaultParallelism)
     ranged = (
         stats.select(S.PRODUCT, "top_amount", "popularity")

@@ -62,7 +62,8 @@ def request_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def requested_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean line of a requested client, each once."""
     sales = read_sales(spark, folder)
-    return sales.join(_requested_clients(read_report_requests(spark, folder)), S.CLIENT, "left_semi")
+    wanted = _requested_clients(read_report_requests(spark, folder))
+    return sales.join(wanted, S.CLIENT, "left_semi").select(*sales.columns)
 
 
 def requested_series_of(sales: DataFrame, requests: DataFrame) -> DataFrame:

@@ -24,13 +24,17 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
+# On read, an unquoted empty field must become null while a quoted empty field
+# stays empty text.  The parser reports an unquoted empty field as the null
+# marker, so the marker is set to a NUL character, which the writer never
+# produces for an empty field.
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "nanValue": "NaN",
     "multiLine": "true",

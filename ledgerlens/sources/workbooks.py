@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
+from ledgerlens.session import ship_library
 
 # Header texts of the workbook columns and the names they bind to.
 HEADER_TO_COLUMN = {
@@ -260,6 +261,7 @@ def ingest_workbooks(files: DataFrame) -> DataFrame:
     ``files`` has the binary-file shape (path, content, ...).
     """
     spark = files.sparkSession
+    ship_library(spark)
     spread = files.select("path", "content").repartition(max(1, spark.sparkContext.defaultParallelism), "path")
     return spread.mapInPandas(_parse_batches, INGEST_SCHEMA)
 
