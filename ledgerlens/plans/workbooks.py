@@ -1,8 +1,115 @@
-"""Workbook jobs (being written)."""
+"""Jobs over uploaded invoice workbooks: ingest, clean, report, incremental load.
 
+Rows of all workbooks are cleaned together by the rules of the cleaning job.
+Among rows equal in the seven raw values, the first in order of (upload time,
+path, row number) is kept and every later copy is a Duplicate of its own
+file.  The kept copy of each group is found with one partial + final
+aggregate (``min`` of that order), then joined back on (path, row number),
+which is unique, so a hot group of copies never lands in one join task.
+"""
 
-def workbook_ingest(spark, folder):
-    raise NotImplementedError
+from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-clean_workbooks = workbook_cleaning_report = incremental_workbook_load = workbook_ingest
+from ledgerlens import schema as S
+from ledgerlens.functions.parsing import parse_amount
+from ledgerlens.operators import cleaning as C
+from ledgerlens.session import new_work_folder
+from ledgerlens.sources.tables import read_workbook_files
+from ledgerlens.sources.workbooks import ingest_workbooks, stream_workbooks
+from ledgerlens.streaming import cleaning as SC
+
+ROW_ID = ["path", "row_number"]
+ORDER = ["modified_at", "path", "row_number"]
+
+
+def label_workbook_rows(rows: DataFrame, log_missing: bool = False) -> DataFrame:
+    """Ingested rows with ``reason`` (null when clean)."""
+    firsts = rows.groupBy(*S.RAW_COLUMNS).agg(F.min(F.struct(*ORDER)).alias("_first")).select(
+        F.col("_first.path").alias("path"), F.col("_first.row_number").alias("row_number"), F.lit(True).alias("_kept")
+    )
+    marked = rows.join(firsts, ROW_ID, "left").withColumn("_kept", F.coalesce(F.col("_kept"), F.lit(False)))
+    return SC.label_marked(marked, log_missing)
+
+
+def workbook_report(files: DataFrame, labelled: DataFrame, log_missing: bool = False) -> DataFrame:
+    """Per file: rows, clean, each reason and unlogged; files without data rows report zeros."""
+    counts = labelled.groupBy("path").agg(*SC.report_columns(log_missing))
+    listing = files.select("path").distinct()
+    out = listing.join(counts, "path", "left")
+    return out.select(
+        "path",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias("rows" if c == "input_rows" else c) for c in C.REPORT_COLUMNS],
+    )
+
+
+def clean_workbook_files(files: DataFrame, out_folder: str, log_missing: bool = False) -> dict:
+    """Ingest, clean and write the clean table, the audit table and the per-file report.
+
+    Fails before writing anything when a kept row's amount is not a number.
+    """
+    labelled = label_workbook_rows(ingest_workbooks(files), log_missing).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = SC.clean_projection(labelled, ROW_ID, log_missing)
+        q = F.col(S.QUANTITY)
+        kept = labelled.where(F.col(S.REASON).isNull() & ~(q.isNull() | F.isnan(q)))
+        bad = kept.where(F.col(S.AMOUNT).isNotNull() & parse_amount(S.AMOUNT).isNull()).limit(5).collect()
+        if bad:
+            raise C.BadAmountError(f"kept workbook rows have an amount that is not a number, e.g. {[r[S.AMOUNT] for r in bad]}")
+        paths = {name: f"{out_folder}/{name}" for name in ("clean", "rejected", "report")}
+        clean.write.mode("errorifexists").parquet(paths["clean"])
+        labelled.where(F.col(S.REASON).isNotNull()).select(*ROW_ID, *S.RAW_COLUMNS, S.REASON).write.mode(
+            "errorifexists"
+        ).parquet(paths["rejected"])
+        workbook_report(files, labelled, log_missing).write.mode("errorifexists").parquet(paths["report"])
+        return paths
+    finally:
+        labelled.unpersist()
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the first sheet of every uploaded workbook."""
+    rows = ingest_workbooks(read_workbook_files(spark, folder))
+    return rows.select(*ROW_ID, *S.RAW_COLUMNS)
+
+
+def clean_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning job on all uploaded workbooks; returns the clean table it wrote."""
+    paths = clean_workbook_files(read_workbook_files(spark, folder), new_work_folder(spark, "workbooks"))
+    return spark.read.schema(S.CLEAN_SCHEMA).parquet(paths["clean"])
+
+
+def workbook_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uploaded workbook: rows, kept, rejected per reason and dropped unlogged."""
+    files = read_workbook_files(spark, folder)
+    return workbook_report(files, label_workbook_rows(ingest_workbooks(files)))
+
+
+def load_new_workbooks(spark: SparkSession, landing: str, table_folder: str) -> None:
+    """One incremental run: load every workbook in ``landing`` not loaded by an earlier run.
+
+    The run is a Structured Streaming query with an available-now trigger.
+    Its checkpoint (inside ``table_folder``) records which files were read
+    and which seven-value rows were seen, so a file offered again is not read
+    twice, a row equal to one loaded in any earlier run is a Duplicate, and a
+    run stopped midway resumes where it stopped.  Clean rows, rejects and the
+    per-file report are appended under ``table_folder``.
+    """
+    rows = ingest_workbooks(stream_workbooks(spark, landing))
+    query = SC.start_cleaning_stream(
+        rows,
+        table_folder,
+        f"{table_folder}/_checkpoint",
+        id_columns=ROW_ID,
+        order_columns=ORDER,
+        report_by=["path"],
+    )
+    query.awaitTermination()
+
+
+def read_loaded_table(spark: SparkSession, table_folder: str) -> DataFrame:
+    """The clean table built by the incremental runs so far."""
+    return SC.read_clean_sink(spark, table_folder)

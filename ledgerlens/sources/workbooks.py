@@ -246,24 +246,29 @@ _COLUMNS = ["path", "row_number", S.INVOICE, S.SOLD_ON, S.CLIENT, S.PRODUCT, S.U
 
 def _parse_batches(batches):
     for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(parse_workbook(path, bytes(content)))
-        frame = pd.DataFrame(rows, columns=_COLUMNS)
-        frame["row_number"] = frame["row_number"].astype("int64")
-        frame[S.QUANTITY] = frame[S.QUANTITY].astype("float64")
-        yield frame
+        frames = []
+        for path, modified_at, content in zip(pdf["path"], pdf["modified_at"], pdf["content"]):
+            frame = pd.DataFrame(parse_workbook(path, bytes(content)), columns=_COLUMNS)
+            frame["modified_at"] = modified_at
+            frames.append(frame)
+        out = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=_COLUMNS + ["modified_at"])
+        out["row_number"] = out["row_number"].astype("int64")
+        out[S.QUANTITY] = out[S.QUANTITY].astype("float64")
+        yield out
 
 
 def ingest_workbooks(files: DataFrame) -> DataFrame:
-    """Rows of every workbook's first sheet: path, row_number and the seven raw columns.
+    """Rows of every workbook's first sheet: path, row_number, the seven raw columns and modified_at.
 
-    ``files`` has the binary-file shape (path, content, ...).
+    ``files`` has the binary-file shape (path, modified_at, content, ...).
+    Works on batch and streaming listings alike.
     """
     spark = files.sparkSession
     ship_library(spark)
-    spread = files.select("path", "content").repartition(max(1, spark.sparkContext.defaultParallelism), "path")
-    return spread.mapInPandas(_parse_batches, INGEST_SCHEMA)
+    listing = files.select("path", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"), "content")
+    if not files.isStreaming:
+        listing = listing.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    return listing.mapInPandas(_parse_batches, INGEST_SCHEMA + ", modified_at timestamp_ntz")
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,3 +280,19 @@ def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
     )
+
+
+def stream_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """New .xlsx files arriving in a landing folder, as a streaming binary-file listing.
+
+    The file source remembers every path it has read (in the query's
+    checkpoint), so a file offered again is not read twice.
+    """
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("maxFileAge", "36500d")
+        .load(folder)
+        .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
+    )
