@@ -221,3 +221,261 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The same calendar fitted with a straight line per series (all in Spark SQL)."""
     return FC.forecast_demand(A.monthly_totals(read_sales(spark, folder)), model="linear")
+
+
+# What the queries above return, stated in SQL (DuckDB dialect) over the
+# tables registered as views under their names.  Money is summed exactly as
+# DECIMAL(18,4) and turned into DOUBLE once.
+
+SALES_WITH_MONTH_SQL = """
+SELECT invoice_no, sold_at, client_name, product, unit, quantity, amount,
+       CAST(date_trunc('month', sold_at) AS DATE) AS year_month
+FROM cleaned_lines
+"""
+
+CUSTOMER_PRODUCT_TOTALS_SQL = """
+SELECT client_name, product, CAST(sum(quantity) AS DOUBLE) AS quantity,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(18,4))), 0) AS DOUBLE) AS amount
+FROM cleaned_lines
+WHERE client_name IS NOT NULL AND product IS NOT NULL
+GROUP BY client_name, product
+"""
+
+MONTHLY_TOTALS_SQL = """
+SELECT client_name, product, CAST(date_trunc('month', sold_at) AS DATE) AS year_month,
+       CAST(sum(quantity) AS DOUBLE) AS quantity,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(18,4))), 0) AS DOUBLE) AS amount
+FROM cleaned_lines
+WHERE client_name IS NOT NULL AND product IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_FEATURES_SQL = """
+SELECT client_name, CAST(sum(quantity) AS DOUBLE) AS total_quantity,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(18,4))), 0) AS DOUBLE) AS total_amount,
+       count(DISTINCT invoice_no) AS purchase_frequency
+FROM cleaned_lines
+WHERE client_name IS NOT NULL
+GROUP BY client_name
+"""
+
+CLIENT_CATALOG_SQL = """
+SELECT client_name, count(*) AS lines FROM cleaned_lines WHERE client_name IS NOT NULL GROUP BY client_name
+"""
+
+PRODUCT_CATALOG_SQL = """
+SELECT product, count(*) AS lines FROM cleaned_lines WHERE product IS NOT NULL GROUP BY product
+"""
+
+CUSTOMER_PRODUCTS_SQL = """
+SELECT DISTINCT client_name, product FROM cleaned_lines WHERE client_name IS NOT NULL AND product IS NOT NULL
+"""
+
+CUSTOMER_MAX_SPEND_SQL = f"""
+SELECT client_name, max(amount) AS max_amount FROM ({CUSTOMER_PRODUCT_TOTALS_SQL}) GROUP BY client_name
+"""
+
+MAX_LINE_QUANTITY_SQL = """
+SELECT CAST(max(quantity) AS DOUBLE) AS max_quantity FROM cleaned_lines
+"""
+
+PRODUCT_POPULARITY_SQL = """
+SELECT product, count(DISTINCT client_name) AS popularity FROM cleaned_lines WHERE product IS NOT NULL GROUP BY product
+"""
+
+PRODUCT_SPEND_LEVELS_SQL = f"""
+SELECT DISTINCT product, amount FROM ({CUSTOMER_PRODUCT_TOTALS_SQL})
+"""
+
+PRODUCT_TOP_SPEND_SQL = f"""
+SELECT product, max(amount) AS top_amount FROM ({CUSTOMER_PRODUCT_TOTALS_SQL}) GROUP BY product
+"""
+
+PRODUCT_MONTHLY_DEMAND_SQL = """
+SELECT product, CAST(date_trunc('month', sold_at) AS DATE) AS year_month,
+       CAST(sum(quantity) AS DOUBLE) AS quantity,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(18,4))), 0) AS DOUBLE) AS amount,
+       count(DISTINCT client_name) AS clients, count(DISTINCT invoice_no) AS invoices, count(*) AS lines
+FROM cleaned_lines
+WHERE product IS NOT NULL
+GROUP BY 1, 2
+"""
+
+INVOICE_PRODUCT_QUANTITY_SQL = """
+SELECT invoice_no, product, CAST(sum(quantity) AS DOUBLE) AS quantity
+FROM cleaned_lines
+WHERE invoice_no IS NOT NULL AND product IS NOT NULL
+GROUP BY invoice_no, product
+"""
+
+CLV_SQL = f"""
+SELECT client_name, total_amount, total_amount * 0.6 AS clv FROM ({CUSTOMER_FEATURES_SQL})
+"""
+
+TOP_CLV_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY clv DESC, client_name) AS BIGINT) AS rank, client_name, clv
+FROM ({CLV_SQL})
+ORDER BY clv DESC, client_name
+LIMIT 10
+"""
+
+SEGMENTATION_SQL = f"""
+WITH f AS ({CUSTOMER_FEATURES_SQL}),
+     b AS (SELECT min(total_quantity) AS qmin, max(total_quantity) AS qmax FROM f)
+SELECT client_name, total_amount, purchase_frequency, total_quantity,
+       CASE WHEN qmax = qmin THEN 20.0
+            ELSE 20.0 + 180.0 * (total_quantity - qmin) / (qmax - qmin) END AS weight
+FROM f, b
+"""
+
+SPEND_THRESHOLD_SQL = f"""
+SELECT count(*) AS customers, CAST(quantile_cont(total_amount, 0.8) AS DOUBLE) AS threshold
+FROM ({CUSTOMER_FEATURES_SQL})
+"""
+
+HIGH_VALUE_LABELS_SQL = f"""
+WITH f AS ({CUSTOMER_FEATURES_SQL}), t AS ({SPEND_THRESHOLD_SQL})
+SELECT client_name, total_amount, CAST(CASE WHEN total_amount > threshold THEN 1 ELSE 0 END AS INTEGER) AS high_value
+FROM f, t
+"""
+
+CUSTOMER_SCORECARD_SQL = f"""
+WITH s AS ({SEGMENTATION_SQL}), h AS ({HIGH_VALUE_LABELS_SQL})
+SELECT s.client_name, s.total_quantity, s.total_amount, s.purchase_frequency,
+       s.total_amount * 0.6 AS clv, s.weight, h.high_value
+FROM s JOIN h USING (client_name)
+"""
+
+_UPSELL_CANDIDATES_SQL = f"""
+WITH t AS ({CUSTOMER_PRODUCT_TOTALS_SQL}),
+     p AS (SELECT product, max(amount) AS top_amount, count(*) AS popularity FROM t GROUP BY product),
+     m AS (SELECT client_name, max(amount) AS max_amount FROM t GROUP BY client_name)
+SELECT m.client_name, p.product, p.top_amount, p.popularity,
+       row_number() OVER (PARTITION BY m.client_name
+                          ORDER BY p.popularity DESC, p.top_amount DESC, p.product) AS rank
+FROM m JOIN p ON p.top_amount > m.max_amount
+"""
+
+UPSELL_RECOMMENDATIONS_SQL = f"""
+SELECT client_name, CAST(rank AS BIGINT) AS rank, product, top_amount AS amount, CAST(popularity AS BIGINT) AS popularity
+FROM ({_UPSELL_CANDIDATES_SQL})
+WHERE rank <= 5
+"""
+
+BASKETS_SQL = """
+SELECT invoice_no,
+       list_sort(list(product) FILTER (WHERE quantity > 0)) AS items,
+       CAST(count(*) FILTER (WHERE quantity > 0) AS BIGINT) AS n_items
+FROM (SELECT invoice_no, product, sum(quantity) AS quantity
+      FROM cleaned_lines WHERE invoice_no IS NOT NULL AND product IS NOT NULL
+      GROUP BY invoice_no, product)
+GROUP BY invoice_no
+"""
+
+# Frequent sets grown one item at a time (every subset of a frequent set is
+# frequent), each candidate counted against all baskets.
+FREQUENT_ITEMSETS_SQL = f"""
+WITH RECURSIVE
+  b AS ({BASKETS_SQL}),
+  n AS (SELECT count(*) AS n FROM b),
+  singles AS (
+    SELECT item, count(*) AS c FROM b, unnest(b.items) AS u(item) GROUP BY item
+  ),
+  frequent_singles AS (SELECT item FROM singles, n WHERE 100 * c >= 5 * n.n),
+  sets(items) AS (
+    SELECT [item] FROM frequent_singles
+    UNION ALL
+    SELECT list_append(s.items, f.item)
+    FROM sets s JOIN frequent_singles f ON f.item > s.items[-1]
+    WHERE 100 * (SELECT count(*) FROM b WHERE list_has_all(b.items, list_append(s.items, f.item)))
+          >= 5 * (SELECT n FROM n)
+  ),
+  counted AS (
+    SELECT s.items, (SELECT count(*) FROM b WHERE list_has_all(b.items, s.items)) AS count FROM sets s
+  )
+SELECT items, CAST(len(items) AS BIGINT) AS size, CAST(count AS BIGINT) AS count,
+       count / (SELECT n FROM n) AS support
+FROM counted
+"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH i AS ({FREQUENT_ITEMSETS_SQL}),
+  n AS (SELECT count(*) AS n FROM ({BASKETS_SQL})),
+  splits AS (
+    SELECT list_filter(i.items, lambda x, k: (mask // CAST(pow(2, k - 1) AS BIGINT)) % 2 = 1) AS antecedent,
+           list_filter(i.items, lambda x, k: (mask // CAST(pow(2, k - 1) AS BIGINT)) % 2 = 0) AS consequent,
+           i.count AS ac
+    FROM i, range(1, CAST(pow(2, i.size) AS BIGINT) - 1) AS r(mask)
+    WHERE i.size >= 2
+  ),
+  joined AS (
+    SELECT s.antecedent, s.consequent, s.ac, a.count AS a, c.count AS c, n.n
+    FROM splits s JOIN i a ON a.items = s.antecedent JOIN i c ON c.items = s.consequent, n
+  )
+SELECT antecedent, consequent,
+       a / n AS antecedent_support, c / n AS consequent_support, ac / n AS support,
+       ac / a AS confidence, ac * n / (a * c) AS lift,
+       ac / n - (a / n) * (c / n) AS leverage,
+       CASE WHEN ac = a THEN CAST('inf' AS DOUBLE) ELSE (1 - c / n) / (1 - ac / a) END AS conviction
+FROM joined
+WHERE CAST(ac AS HUGEINT) * n >= CAST(a AS HUGEINT) * c
+"""
+
+CROSS_SELL_SQL = f"""
+WITH r AS ({ASSOCIATION_RULES_SQL}),
+  best AS (
+    SELECT u.product, r.consequent, max(r.confidence) AS confidence
+    FROM r, unnest(r.antecedent) AS u(product)
+    GROUP BY u.product, r.consequent
+  ),
+  ranked AS (
+    SELECT product, consequent, confidence,
+           row_number() OVER (PARTITION BY product ORDER BY confidence DESC, len(consequent), consequent) AS rank
+    FROM best
+  )
+SELECT product, CAST(rank AS BIGINT) AS rank, consequent, list_min(consequent) AS recommended, confidence
+FROM ranked WHERE rank <= 5
+"""
+
+CROSS_SELL_LABELS_SQL = f"""
+SELECT product, rank, recommended || ': Confidence = ' || printf('%.2f', confidence) AS label
+FROM ({CROSS_SELL_SQL})
+"""
+
+PRODUCT_SCORECARD_SQL = f"""
+WITH b AS ({BASKETS_SQL}),
+  n AS (SELECT count(*) AS n FROM b),
+  totals AS (
+    SELECT product, count(DISTINCT client_name) AS popularity, CAST(sum(quantity) AS DOUBLE) AS total_quantity,
+           CAST(coalesce(sum(CAST(amount AS DECIMAL(18,4))), 0) AS DOUBLE) AS total_amount
+    FROM cleaned_lines WHERE product IS NOT NULL GROUP BY product
+  ),
+  in_baskets AS (SELECT item AS product, count(*) AS invoices FROM b, unnest(b.items) AS u(item) GROUP BY item),
+  top AS ({PRODUCT_TOP_SPEND_SQL}),
+  rules AS (
+    SELECT u.product, count(*) AS rules_from
+    FROM ({ASSOCIATION_RULES_SQL}) r, unnest(r.antecedent) AS u(product) GROUP BY u.product
+  )
+SELECT t.product, t.popularity, CAST(coalesce(ib.invoices, 0) AS BIGINT) AS invoices,
+       coalesce(ib.invoices, 0) / (SELECT greatest(n, 1) FROM n) AS support,
+       t.total_quantity, t.total_amount, top.top_amount, CAST(coalesce(r.rules_from, 0) AS BIGINT) AS rules_from
+FROM totals t LEFT JOIN in_baskets ib USING (product) LEFT JOIN top USING (product) LEFT JOIN rules r USING (product)
+"""
+
+SERIES_STATUS_SQL = f"""
+SELECT client_name, product, count(*) AS months, min(year_month) AS first_month, max(year_month) AS last_month,
+       CASE WHEN count(*) >= 2 THEN 'forecast' ELSE 'too_short' END AS status
+FROM ({MONTHLY_TOTALS_SQL})
+GROUP BY client_name, product
+"""
+
+FORECAST_CALENDAR_SQL = f"""
+WITH m AS ({MONTHLY_TOTALS_SQL}),
+  s AS (SELECT client_name, product, max(year_month) AS last_month FROM m GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT m.client_name, m.product, m.year_month AS ds, 'history' AS kind, m.quantity AS y
+FROM m JOIN s USING (client_name, product)
+UNION ALL
+SELECT s.client_name, s.product, CAST(last_day(s.last_month + to_months(CAST(i AS INTEGER))) AS DATE) AS ds,
+       'future' AS kind, CAST(NULL AS DOUBLE) AS y
+FROM s, range(0, 3) AS r(i)
+"""
