@@ -105,3 +105,120 @@ def raw_customer_features(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
 
+
+
+# What the cleaning queries return, stated in SQL (DuckDB dialect) over the
+# raw_lines view.  Outer white space is Unicode white space plus U+001C..U+001F;
+# title case upper-cases the first letter of every run of cased letters.
+
+_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def _standard_sql(expr: str) -> str:
+    runs = f"regexp_extract_all({_strip_sql(expr)}, '[{_CASED}]+|[^{_CASED}]+')"
+    return f"array_to_string(list_transform({runs}, lambda t: upper(t[1]) || lower(t[2:])), '')"
+
+
+def _date_sql(expr: str) -> str:
+    text = _strip_sql(expr)
+    shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS TIMESTAMP) END"
+
+
+def _amount_sql(expr: str) -> str:
+    text = _strip_sql(f"regexp_replace({expr}, '[$,]', '', 'g')")
+    shape = r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS DECIMAL(18,4)) END"
+
+
+_RAW = "invoice_no, sold_on, client_name, product, unit, quantity, amount"
+
+_DISTINCT_SQL = f"SELECT {_RAW}, count(*) AS copies FROM raw_lines GROUP BY ALL"
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT {_RAW} FROM ({_DISTINCT_SQL}) d, range(1, d.copies) AS r(i)
+"""
+
+DEDUPLICATED_ROWS_SQL = f"""
+SELECT {_RAW} FROM ({_DISTINCT_SQL})
+"""
+
+NONPOSITIVE_QUANTITY_ROWS_SQL = f"""
+SELECT {_RAW} FROM ({_DISTINCT_SQL}) WHERE quantity <= 0 AND NOT isnan(quantity)
+"""
+
+INVALID_DATE_ROWS_SQL = f"""
+SELECT {_RAW} FROM ({_DISTINCT_SQL})
+WHERE quantity > 0 AND NOT isnan(quantity) AND ({_date_sql('sold_on')}) IS NULL
+"""
+
+UNLOGGED_ROWS_SQL = f"""
+SELECT {_RAW} FROM ({_DISTINCT_SQL}) WHERE quantity IS NULL OR isnan(quantity)
+"""
+
+STANDARDIZED_TEXT_SQL = f"""
+SELECT column_name, raw_value, {_standard_sql('raw_value')} AS clean_value
+FROM (
+  SELECT DISTINCT 'client_name' AS column_name, client_name AS raw_value FROM raw_lines WHERE client_name IS NOT NULL
+  UNION ALL SELECT DISTINCT 'product', product FROM raw_lines WHERE product IS NOT NULL
+  UNION ALL SELECT DISTINCT 'unit', unit FROM raw_lines WHERE unit IS NOT NULL
+)
+"""
+
+PARSED_AMOUNTS_SQL = f"""
+SELECT raw_amount, {_amount_sql('raw_amount')} AS amount, ({_amount_sql('raw_amount')}) IS NOT NULL AS is_number
+FROM (SELECT DISTINCT amount AS raw_amount FROM raw_lines WHERE amount IS NOT NULL)
+"""
+
+PARSED_DATES_SQL = f"""
+SELECT raw_date, {_date_sql('raw_date')} AS sold_at
+FROM (SELECT DISTINCT sold_on AS raw_date FROM raw_lines WHERE sold_on IS NOT NULL)
+"""
+
+_KEPT_REASON_SQL = f"""
+CASE WHEN quantity IS NULL OR isnan(quantity) THEN NULL
+     WHEN quantity <= 0 THEN 'Zero or Negative Quantity'
+     WHEN ({_date_sql('sold_on')}) IS NULL THEN 'Invalid Date' END
+"""
+
+CLEAN_INVOICE_LINES_SQL = f"""
+SELECT invoice_no, {_date_sql('sold_on')} AS sold_at, {_standard_sql('client_name')} AS client_name,
+       {_standard_sql('product')} AS product, {_standard_sql('unit')} AS unit, quantity,
+       {_amount_sql('amount')} AS amount
+FROM ({_DISTINCT_SQL})
+WHERE quantity > 0 AND NOT isnan(quantity) AND ({_date_sql('sold_on')}) IS NOT NULL
+"""
+
+REJECTED_LINES_SQL = f"""
+SELECT {_RAW}, 'Duplicate' AS reason FROM ({_DISTINCT_SQL}) d, range(1, d.copies) AS r(i)
+UNION ALL
+SELECT {_RAW}, reason FROM (SELECT *, {_KEPT_REASON_SQL} AS reason FROM ({_DISTINCT_SQL})) WHERE reason IS NOT NULL
+"""
+
+CLEANING_REPORT_SQL = f"""
+SELECT CAST(sum(copies) AS BIGINT) AS input_rows,
+       CAST(count(*) FILTER (WHERE quantity > 0 AND NOT isnan(quantity) AND ({_date_sql('sold_on')}) IS NOT NULL) AS BIGINT) AS clean_rows,
+       CAST(sum(copies - 1) AS BIGINT) AS duplicate_rows,
+       CAST(count(*) FILTER (WHERE quantity <= 0 AND NOT isnan(quantity)) AS BIGINT) AS nonpositive_quantity_rows,
+       CAST(count(*) FILTER (WHERE quantity > 0 AND NOT isnan(quantity) AND ({_date_sql('sold_on')}) IS NULL) AS BIGINT) AS invalid_date_rows,
+       CAST(count(*) FILTER (WHERE quantity IS NULL OR isnan(quantity)) AS BIGINT) AS unlogged_rows
+FROM ({_DISTINCT_SQL})
+"""
+
+CLEAN_CSV_ROUNDTRIP_SQL = CLEAN_INVOICE_LINES_SQL
+
+AUDIT_CSV_ROUNDTRIP_SQL = REJECTED_LINES_SQL
+
+RAW_CUSTOMER_FEATURES_SQL = f"""
+SELECT client_name, CAST(sum(quantity) AS DOUBLE) AS total_quantity,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,4)) AS total_amount,
+       count(DISTINCT invoice_no) AS purchase_frequency
+FROM ({CLEAN_INVOICE_LINES_SQL})
+WHERE client_name IS NOT NULL
+GROUP BY client_name
+"""

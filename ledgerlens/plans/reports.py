@@ -17,7 +17,13 @@ from ledgerlens.operators import baskets as B
 from ledgerlens.operators import customers as C
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import upsell as U
-from ledgerlens.plans.analytics import mine_rules
+from ledgerlens.plans.analytics import (
+    CROSS_SELL_SQL,
+    CUSTOMER_FEATURES_SQL,
+    CUSTOMER_PRODUCT_TOTALS_SQL,
+    UPSELL_RECOMMENDATIONS_SQL,
+    mine_rules,
+)
 from ledgerlens.sources.tables import read_report_requests, read_sales
 
 
@@ -154,3 +160,66 @@ def insight_report_of(sales: DataFrame, requests: DataFrame, model: str = "addit
 def insight_report(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report for every request in one nested row."""
     return insight_report_of(read_sales(spark, folder), read_report_requests(spark, folder))
+
+
+# What the request queries return, stated in SQL (DuckDB dialect) over the
+# cleaned_lines and report_requests views.
+
+REQUEST_PROFILES_SQL = f"""
+WITH f AS ({CUSTOMER_FEATURES_SQL}),
+  pairs AS (
+    SELECT client_name, product, CAST(sum(quantity) AS DOUBLE) AS pair_quantity,
+           CAST(coalesce(sum(CAST(amount AS DECIMAL(18,4))), 0) AS DOUBLE) AS pair_amount,
+           count(DISTINCT date_trunc('month', sold_at)) AS pair_months
+    FROM cleaned_lines WHERE client_name IS NOT NULL AND product IS NOT NULL GROUP BY 1, 2
+  )
+SELECT r.request_id, r.client_name, r.product,
+       CASE WHEN f.client_name IS NULL THEN 'no_history' ELSE 'ok' END AS status,
+       f.total_quantity, f.total_amount, f.purchase_frequency, f.total_amount * 0.6 AS clv,
+       p.pair_quantity, p.pair_amount, p.pair_months
+FROM report_requests r
+LEFT JOIN f ON f.client_name = r.client_name
+LEFT JOIN pairs p ON p.client_name = r.client_name AND p.product = r.product
+"""
+
+REQUESTED_CUSTOMER_LINES_SQL = """
+SELECT * FROM cleaned_lines c
+WHERE c.client_name IN (SELECT client_name FROM report_requests WHERE client_name IS NOT NULL)
+"""
+
+REQUESTED_SERIES_SQL = """
+SELECT r.request_id, CAST(date_trunc('month', c.sold_at) AS DATE) AS ds, CAST(sum(c.quantity) AS DOUBLE) AS y
+FROM report_requests r JOIN cleaned_lines c ON c.client_name = r.client_name AND c.product = r.product
+GROUP BY 1, 2
+"""
+
+UPSELL_STATUS_SQL = f"""
+WITH t AS ({CUSTOMER_PRODUCT_TOTALS_SQL}),
+  p AS (SELECT product, max(amount) AS top_amount FROM t GROUP BY product),
+  m AS (SELECT client_name, max(amount) AS max_amount FROM t GROUP BY client_name),
+  wanted AS (SELECT DISTINCT client_name FROM report_requests WHERE client_name IS NOT NULL)
+SELECT w.client_name,
+       CASE WHEN m.max_amount IS NULL THEN 'no_history'
+            WHEN (SELECT count(*) FROM p WHERE p.top_amount > m.max_amount) = 0 THEN 'no_opportunity'
+            ELSE 'ok' END AS status,
+       CAST(CASE WHEN m.max_amount IS NULL THEN 0
+                 ELSE (SELECT count(*) FROM p WHERE p.top_amount > m.max_amount) END AS BIGINT) AS candidates
+FROM wanted w LEFT JOIN m USING (client_name)
+"""
+
+UPSELL_FOR_REQUESTS_SQL = f"""
+SELECT r.request_id, u.rank, u.product, u.amount, u.popularity
+FROM report_requests r JOIN ({UPSELL_RECOMMENDATIONS_SQL}) u ON u.client_name = r.client_name
+"""
+
+CROSS_SELL_FOR_REQUESTS_SQL = f"""
+SELECT r.request_id, x.rank, x.recommended, x.consequent, x.confidence
+FROM report_requests r JOIN ({CROSS_SELL_SQL}) x ON x.product = r.product
+"""
+
+UPSELL_LISTS_SQL = f"""
+SELECT client_name,
+       list({{'rank': rank, 'product': product, 'amount': amount, 'popularity': popularity}} ORDER BY rank) AS recommendations
+FROM ({UPSELL_RECOMMENDATIONS_SQL})
+GROUP BY client_name
+"""
