@@ -127,13 +127,18 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray, seed: int):
     else:
         cps = np.zeros(0)
 
-    yearly = float((ds[-1] - day0).astype("int64")) >= 2 * YEARLY_PERIOD_DAYS
+    # Yearly terms only with two years of history, and never more of them
+    # than the observed calendar months can tell apart: monthly sampling
+    # aliases high orders onto the base level.
+    months_seen = len(set(((ds.astype("datetime64[M]").astype("int64")) % 12).tolist()))
+    order = min(YEARLY_ORDER, months_seen // 2)
+    yearly = float((ds[-1] - day0).astype("int64")) >= 2 * YEARLY_PERIOD_DAYS and order > 0
 
     def design(t, days):
         cols = [np.ones_like(t), t]
         cols += [np.where(t >= c, t - c, 0.0) for c in cps]
         if yearly:
-            for k in range(1, YEARLY_ORDER + 1):
+            for k in range(1, order + 1):
                 angle = 2 * np.pi * k * days / YEARLY_PERIOD_DAYS
                 cols += [np.sin(angle), np.cos(angle)]
         return np.column_stack(cols)
@@ -144,14 +149,14 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray, seed: int):
     p = X.shape[1]
 
     # MAP by iteratively reweighted ridge: Laplace prior on slope changes
-    # (scale 0.05), Normal(0, 10) on seasonal terms, weak Normal(0, 5) on the
-    # base level and slope; the noise variance is re-estimated each round.
+    # (scale 0.05), Normal(0, 10) on seasonal terms and a nearly flat prior on
+    # the base level and slope; the noise variance is re-estimated each round.
     sigma2 = max(float(np.var(yy)), 1e-4)
     delta = np.full(len(cps), CHANGEPOINT_PRIOR_SCALE)
     beta = np.zeros(p)
     for _ in range(8):
         prec = np.zeros(p)
-        prec[0:2] = 1.0 / 25.0
+        prec[0:2] = 1e-6
         prec[2 : 2 + len(cps)] = 1.0 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(delta), 1e-3))
         prec[2 + len(cps) :] = 1.0 / SEASONALITY_PRIOR_SCALE**2
         A = X.T @ X + sigma2 * np.diag(prec)
