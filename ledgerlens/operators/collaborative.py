@@ -228,7 +228,8 @@ def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
                     }
                 )
 
-        partials.append(clients.mapInPandas(score, "client_name string, product string, estimate double"))
+        spread = clients.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partials.append(spread.mapInPandas(score, "client_name string, product string, estimate double"))
     if not partials:
         return spark.createDataFrame([], "client_name string, rank bigint, product string, estimate double")
     merged = partials[0]

@@ -46,6 +46,7 @@ SEASONALITY_PRIOR_SCALE = 10.0
 YEARLY_ORDER = 10
 YEARLY_PERIOD_DAYS = 365.25
 UNCERTAINTY_SAMPLES = 200
+MAP_ROUNDS = 5
 
 FORECAST = "forecast"
 TOO_SHORT = "too_short"
@@ -151,19 +152,22 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray, seed: int):
     # MAP by iteratively reweighted ridge: Laplace prior on slope changes
     # (scale 0.05), Normal(0, 10) on seasonal terms and a nearly flat prior on
     # the base level and slope; the noise variance is re-estimated each round.
-    sigma2 = max(float(np.var(yy)), 1e-4)
+    var_y = float(np.var(yy))
+    sigma2 = max(var_y, 1e-4)
+    floor = 1e-4 * max(var_y, 1e-2)
     delta = np.full(len(cps), CHANGEPOINT_PRIOR_SCALE)
+    XtX = X.T @ X
+    Xty = X.T @ yy
+    prec = np.zeros(p)
+    prec[0:2] = 1e-6
+    prec[2 + len(cps) :] = 1.0 / SEASONALITY_PRIOR_SCALE**2
     beta = np.zeros(p)
-    for _ in range(8):
-        prec = np.zeros(p)
-        prec[0:2] = 1e-6
+    for _ in range(MAP_ROUNDS):
         prec[2 : 2 + len(cps)] = 1.0 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(delta), 1e-3))
-        prec[2 + len(cps) :] = 1.0 / SEASONALITY_PRIOR_SCALE**2
-        A = X.T @ X + sigma2 * np.diag(prec)
-        beta = np.linalg.lstsq(A, X.T @ yy, rcond=None)[0]
+        beta = np.linalg.solve(XtX + sigma2 * np.diag(prec), Xty)
         delta = beta[2 : 2 + len(cps)]
         resid = yy - X @ beta
-        sigma2 = max(float(np.mean(resid**2)), 1e-4 * max(float(np.var(yy)), 1e-2))
+        sigma2 = max(float(resid @ resid) / n, floor)
 
     Xa = design(t_all, days_all)
     trend_cols = 2 + len(cps)
@@ -187,40 +191,58 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray, seed: int):
         size = rng.laplace(0.0, mean_delta, (UNCERTAINTY_SAMPLES, n_future)) * jumps
         extra[:, future_mask] = np.cumsum(np.cumsum(size, axis=1) * step, axis=1)
     sims = yhat + extra + rng.normal(0.0, sigma, (UNCERTAINTY_SAMPLES, m))
-    lo_q, hi_q = (1 - INTERVAL_WIDTH) / 2, 1 - (1 - INTERVAL_WIDTH) / 2
-    lower = np.quantile(sims, lo_q, axis=0)
-    upper = np.quantile(sims, hi_q, axis=0)
+    lower, upper = np.quantile(sims, [(1 - INTERVAL_WIDTH) / 2, 1 - (1 - INTERVAL_WIDTH) / 2], axis=0)
     return all_ds, trend * scale, yhat * scale, lower * scale, upper * scale
 
 
+_EPOCH = "1970-01-01"
+
+
 def _fit_batches(batches):
+    """Fit every series of each Arrow batch; dates travel as day numbers."""
     for pdf in batches:
-        rows = []
-        for client, product, history, future in zip(pdf[S.CLIENT], pdf[S.PRODUCT], pdf["history"], pdf["future"]):
-            ds = np.array([h["ds"] for h in history], dtype="datetime64[D]")
-            y = np.array([h["y"] for h in history], dtype=float)
-            fut = np.array(list(future), dtype="datetime64[D]")
+        parts = {k: [] for k in ("client", "product", "day", "history", "y", "trend", "yhat", "lower", "upper")}
+        for client, product, days, ys, future in zip(
+            pdf[S.CLIENT], pdf[S.PRODUCT], pdf["days"], pdf["ys"], pdf["future_days"]
+        ):
+            ds = np.asarray(days, dtype="int64").astype("datetime64[D]")
+            y = np.asarray(ys, dtype=float)
+            fut = np.asarray(future, dtype="int64").astype("datetime64[D]")
             dates, trend, yhat, lower, upper = fit_additive(ds, y, fut, _series_seed(client, product))
-            n_hist = len(ds)
-            for i in range(len(dates)):
-                rows.append(
-                    (
-                        client,
-                        product,
-                        dates[i].astype(object),
-                        "history" if i < n_hist else "future",
-                        float(y[i]) if i < n_hist else None,
-                        float(trend[i]),
-                        float(yhat[i]),
-                        float(min(lower[i], yhat[i])),
-                        float(max(upper[i], yhat[i])),
-                    )
-                )
+            m, n_hist = len(dates), len(ds)
+            parts["client"].append(np.full(m, client, dtype=object))
+            parts["product"].append(np.full(m, product, dtype=object))
+            parts["day"].append(dates.astype("int64"))
+            parts["history"].append(np.arange(m) < n_hist)
+            parts["y"].append(np.concatenate([y, np.full(m - n_hist, np.nan)]))
+            parts["trend"].append(trend)
+            parts["yhat"].append(yhat)
+            parts["lower"].append(np.minimum(lower, yhat))
+            parts["upper"].append(np.maximum(upper, yhat))
+        if not parts["client"]:
+            continue
+        joined = {k: np.concatenate(v) for k, v in parts.items()}
         yield pd.DataFrame(
-            rows, columns=[S.CLIENT, S.PRODUCT, "ds", "kind", "y", "trend", "yhat", "yhat_lower", "yhat_upper"]
+            {
+                S.CLIENT: joined["client"],
+                S.PRODUCT: joined["product"],
+                "day": joined["day"],
+                "is_history": joined["history"],
+                "y": joined["y"],
+                "trend": joined["trend"],
+                "yhat": joined["yhat"],
+                "yhat_lower": joined["lower"],
+                "yhat_upper": joined["upper"],
+            }
         )
 
 
+FIT_SCHEMA = (
+    "client_name string, product string, day long, is_history boolean, y double, "
+    "trend double, yhat double, yhat_lower double, yhat_upper double"
+)
+
+
 def _linear_forecast(arrays: DataFrame) -> DataFrame:
     """Least-squares line on the day number per series, in Spark SQL."""
     cal = arrays.select(S.CLIENT, S.PRODUCT, F.inline("history"), "future")
@@ -265,8 +287,32 @@ def forecast_demand(
         return _linear_forecast(arrays)
     if model != "additive":
         raise ValueError("model must be 'additive' or 'linear'")
-    ship_library(monthly.sparkSession)
-    return arrays.select(S.CLIENT, S.PRODUCT, "history", "future").mapInPandas(_fit_batches, FORECAST_SCHEMA)
+    spark = monthly.sparkSession
+    ship_library(spark)
+    # Fitting is CPU-bound while the series table is small in bytes, so the
+    # series are spread round-robin over a fixed number of tasks (adaptive
+    # execution would otherwise coalesce the grouped series into very few).
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    epoch = F.lit(_EPOCH).cast("date")
+    compact = arrays.select(
+        S.CLIENT,
+        S.PRODUCT,
+        F.transform("history", lambda h: F.datediff(h.getField("ds"), epoch)).alias("days"),
+        F.transform("history", lambda h: h.getField("y").cast("double")).alias("ys"),
+        F.transform("future", lambda d: F.datediff(d, epoch)).alias("future_days"),
+    )
+    fitted = compact.repartition(tasks).mapInPandas(_fit_batches, FIT_SCHEMA)
+    return fitted.select(
+        S.CLIENT,
+        S.PRODUCT,
+        F.date_add(epoch, F.col("day").cast("int")).alias("ds"),
+        F.when(F.col("is_history"), F.lit("history")).otherwise(F.lit("future")).alias("kind"),
+        F.when(F.col("is_history"), F.col("y")).alias("y"),
+        "trend",
+        "yhat",
+        "yhat_lower",
+        "yhat_upper",
+    )
 
 
 def forecast_sales(sales: DataFrame, **kwargs) -> DataFrame:
