@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlens.functions.parsing import is_number, parse_amount, parse_sale_date
-from ledgerlens.functions.text import standardize_text
+from ledgerlens.functions.text import standardize_text, standardize_text_expr
 
 EDGE_TEXTS = [
     "  mama lin's 10kg ",
@@ -35,6 +35,12 @@ def test_standardize_matches_python_strip_title(spark):
     assert got == [v.strip().title() for v in EDGE_TEXTS]
 
 
+def test_expression_form_agrees_on_edge_texts(spark):
+    df = spark.createDataFrame([(v,) for v in EDGE_TEXTS + [None]], "s string")
+    got = [r.t for r in df.select(standardize_text_expr("s").alias("t")).collect()]
+    assert got == [v.strip().title() for v in EDGE_TEXTS] + [None]
+
+
 def test_standardize_keeps_null(spark):
     assert _standardize(spark, [None]) == [None]
 
