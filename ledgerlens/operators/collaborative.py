@@ -30,7 +30,7 @@ from ledgerlens.operators.ranking import global_positions
 from ledgerlens.session import ship_library
 
 RANK = 100
-MAX_ITER = 15
+MAX_ITER = 10
 REG_PARAM = 0.5
 CLIENT_BIAS_DAMPING = 15.0
 PRODUCT_BIAS_DAMPING = 10.0

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import customer_max_spend, product_stats
+from ledgerlens.operators.ranking import global_positions
 from ledgerlens.session import ship_library
 
 TOP_N = 5
@@ -189,24 +190,53 @@ def upsell_lists(recommendations: DataFrame) -> DataFrame:
     return recommendations.groupBy(S.CLIENT).agg(F.sort_array(F.collect_list(rec)).alias("recommendations"))
 
 
-def upsell_status(totals: DataFrame, clients: DataFrame) -> DataFrame:
-    """For each distinct requested client: no_history, no_opportunity or ok, and the candidate count."""
+def products_above(maxima: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per client: how many products have ``top_amount`` strictly above its ``max_amount``.
+
+    Clients and products are ranked together by amount (descending; at equal
+    amounts clients first, so only strictly larger products precede a
+    client).  A client's rank among all rows minus its rank among clients is
+    the number of products ahead of it.  Two distributed rankings, no
+    client x product comparison.
+    """
+    clients = maxima.where(F.col("max_amount").isNotNull()).select(
+        F.col(S.CLIENT).alias("_name"), F.col("max_amount").alias("_v"), F.lit(0).alias("_kind")
+    )
+    products = stats.select(F.col(S.PRODUCT).alias("_name"), F.col("top_amount").alias("_v"), F.lit(1).alias("_kind"))
+    order = [F.col("_v").desc(), F.col("_kind").asc(), F.col("_name").asc()]
+    among_all = global_positions(clients.unionByName(products), order, "_pos_all").where(F.col("_kind") == 0)
+    among_clients = global_positions(clients, order, "_pos_clients")
+    return among_all.join(among_clients.select("_name", "_pos_clients"), "_name").select(
+        F.col("_name").alias(S.CLIENT),
+        F.col("_v").alias("max_amount"),
+        (F.col("_pos_all") - F.col("_pos_clients")).cast("long").alias("candidates"),
+    )
+
+
+def upsell_status(totals: DataFrame, clients: DataFrame, broadcast_limit: int = BROADCAST_PRODUCT_LIMIT) -> DataFrame:
+    """For each distinct requested client: no_history, no_opportunity or ok, and the candidate count.
+
+    Candidates are counted against the broadcast catalogue when it is below
+    the checked bound, else by the two distributed rankings of
+    :func:`products_above`.
+    """
     wanted = clients.select(S.CLIENT).where(F.col(S.CLIENT).isNotNull()).distinct()
-    maxima = customer_max_spend(totals)
+    maxima = customer_max_spend(totals).join(wanted, S.CLIENT, "left_semi")
     stats = product_stats(totals)
-    # Number of products whose top_amount exceeds each possible m: one
-    # aggregate per requested client over the (broadcast-checked) catalogue.
-    requested = wanted.join(maxima, S.CLIENT, "left")
-    n_products = stats.count()
-    side = F.broadcast(stats) if n_products <= BROADCAST_PRODUCT_LIMIT else stats
-    counted = (
-        requested.join(side, F.col("top_amount") > F.col("max_amount"), "left")
-        .groupBy(S.CLIENT, "max_amount")
-        .agg(F.count(S.PRODUCT).cast("long").alias("candidates"))
-    )
+    if stats.count() <= broadcast_limit:
+        above = (
+            maxima.join(F.broadcast(stats), F.col("top_amount") > F.col("max_amount"), "left")
+            .groupBy(S.CLIENT, "max_amount")
+            .agg(F.count(S.PRODUCT).cast("long").alias("candidates"))
+        )
+    else:
+        above = products_above(maxima, stats)
+    counted = wanted.join(above, S.CLIENT, "left")
     status = (
         F.when(F.col("max_amount").isNull(), F.lit(NO_HISTORY))
         .when(F.col("candidates") == 0, F.lit(NO_OPPORTUNITY))
         .otherwise(F.lit(OK))
     )
-    return counted.select(S.CLIENT, status.alias("status"), F.col("candidates"))
+    return counted.select(
+        S.CLIENT, status.alias("status"), F.coalesce(F.col("candidates"), F.lit(0)).cast("long").alias("candidates")
+    )

@@ -76,6 +76,10 @@ def test_upsell_bucketed_path_equals_broadcast_path(spark):
     direct = sorted(tuple(r) for r in U.recommend_upsell(totals).collect())
     bucketed = sorted(tuple(r) for r in U.recommend_upsell(totals, broadcast_limit=-1).collect())
     assert direct == bucketed
+    asked = totals.select("client_name").distinct().union(spark.createDataFrame([("nobody",)], "client_name string"))
+    status_small = sorted(tuple(r) for r in U.upsell_status(totals, asked).collect())
+    status_large = sorted(tuple(r) for r in U.upsell_status(totals, asked, broadcast_limit=-1).collect())
+    assert status_small == status_large
     # Brute force over the definition.
     stats = {}
     for c, p, _, a in rows:
