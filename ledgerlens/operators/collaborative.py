@@ -99,16 +99,32 @@ def fit_factors(
 
     ``train`` has client_name, product, rating and scale_max.
     """
-    stats = train.agg(F.avg("rating").alias("mu"), F.max("scale_max").alias("scale_max")).first()
-    mu = float(stats["mu"]) if stats["mu"] is not None else 0.0
+    # Sums are exact decimals so that the biases do not depend on row order.
+    exact = "decimal(38,18)"
+    stats = train.agg(
+        F.sum(F.col("rating").cast(exact)).alias("total"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("scale_max").alias("scale_max"),
+    ).first()
+    mu = float(stats["total"] / stats["n"]) if stats["n"] else 0.0
     scale_max = float(stats["scale_max"]) if stats["scale_max"] is not None else 0.0
     centred = train.withColumn("_r", F.col("rating") - F.lit(mu))
-    product_bias = centred.groupBy(S.PRODUCT).agg(
-        (F.sum("_r") / (F.lit(PRODUCT_BIAS_DAMPING) + F.count(F.lit(1)))).alias("b_product")
+    product_bias = train.groupBy(S.PRODUCT).agg(
+        (
+            (F.sum(F.col("rating").cast(exact)).cast("double") - F.count(F.lit(1)) * F.lit(mu))
+            / (F.lit(PRODUCT_BIAS_DAMPING) + F.count(F.lit(1)))
+        ).alias("b_product")
     )
     with_pb = centred.join(product_bias, S.PRODUCT)
     client_bias = with_pb.groupBy(S.CLIENT).agg(
-        (F.sum(F.col("_r") - F.col("b_product")) / (F.lit(CLIENT_BIAS_DAMPING) + F.count(F.lit(1)))).alias("b_client")
+        (
+            (
+                F.sum(F.col("rating").cast(exact)).cast("double")
+                - F.count(F.lit(1)) * F.lit(mu)
+                - F.sum(F.col("b_product").cast(exact)).cast("double")
+            )
+            / (F.lit(CLIENT_BIAS_DAMPING) + F.count(F.lit(1)))
+        ).alias("b_client")
     )
     client_ids = name_ids(train, S.CLIENT).checkpoint()
     product_ids = name_ids(train, S.PRODUCT).checkpoint()
@@ -155,7 +171,9 @@ def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     dot = F.when(F.col("cf").isNotNull() & F.col("pf").isNotNull(), _dot("cf", "pf")).otherwise(F.lit(0.0))
     raw = F.lit(model.mean) + F.coalesce(F.col("b_client"), F.lit(0.0)) + F.coalesce(F.col("b_product"), F.lit(0.0)) + dot
     clean = F.when(F.isnan(raw) | raw.isNull(), F.lit(model.mean)).otherwise(raw)
-    estimate = F.least(F.greatest(clean, F.lit(0.0)), F.lit(model.scale_max))
+    # Rounded to 9 decimals: the factor solver may add its contributions in
+    # a different order from run to run.
+    estimate = F.round(F.least(F.greatest(clean, F.lit(0.0)), F.lit(model.scale_max)), 9)
     return joined.withColumn("estimate", estimate.cast("double")).drop("b_client", "b_product", "cf", "pf")
 
 
@@ -215,7 +233,7 @@ def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
                     continue
                 u = np.stack(pdf["cf"].to_numpy()).astype(np.float64)
                 est = mu + pdf["b_client"].to_numpy()[:, None] + biases_b[None, :] + u @ factors_b.T
-                est = np.clip(np.nan_to_num(est, nan=mu), 0.0, top)
+                est = np.round(np.clip(np.nan_to_num(est, nan=mu), 0.0, top), 9)
                 # Products are in name order, so a stable sort on -estimate
                 # breaks ties by name.
                 order = np.argsort(-est, axis=1, kind="stable")[:, :k]
