@@ -177,21 +177,25 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray, seed: int):
     # Uncertainty: noise everywhere, plus future slope changes drawn from a
     # Laplace distribution with the fitted changes' mean size, occurring at
     # the historical changepoint rate.
-    rng = np.random.default_rng(seed)
     sigma = np.sqrt(sigma2)
     m = len(all_ds)
     mean_delta = float(np.mean(np.abs(delta))) if len(delta) else 0.0
     rate = len(cps) / max(n, 1)
     future_mask = t_all > 1.0
-    extra = np.zeros((UNCERTAINTY_SAMPLES, m))
     n_future = int(future_mask.sum())
-    if mean_delta > 0 and n_future:
+    z = 1.2815515655446004  # standard normal quantile at 0.9
+    if mean_delta <= 0 or not n_future:
+        # Noise only: the interval is exact, no simulation needed.
+        lower, upper = yhat - z * sigma, yhat + z * sigma
+    else:
+        rng = np.random.default_rng(seed)
+        extra = np.zeros((UNCERTAINTY_SAMPLES, m))
         step = np.diff(np.concatenate([[1.0], t_all[future_mask]]))
         jumps = rng.random((UNCERTAINTY_SAMPLES, n_future)) < rate
         size = rng.laplace(0.0, mean_delta, (UNCERTAINTY_SAMPLES, n_future)) * jumps
         extra[:, future_mask] = np.cumsum(np.cumsum(size, axis=1) * step, axis=1)
-    sims = yhat + extra + rng.normal(0.0, sigma, (UNCERTAINTY_SAMPLES, m))
-    lower, upper = np.quantile(sims, [(1 - INTERVAL_WIDTH) / 2, 1 - (1 - INTERVAL_WIDTH) / 2], axis=0)
+        sims = yhat + extra + rng.normal(0.0, sigma, (UNCERTAINTY_SAMPLES, m))
+        lower, upper = np.quantile(sims, [(1 - INTERVAL_WIDTH) / 2, 1 - (1 - INTERVAL_WIDTH) / 2], axis=0)
     return all_ds, trend * scale, yhat * scale, lower * scale, upper * scale
 
 
