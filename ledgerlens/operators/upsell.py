@@ -18,6 +18,7 @@ ranges through buckets of their maximum (see ``_upsell_by_levels``).
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ from ledgerlens.session import ship_library
 
 TOP_N = 5
 
-# Largest product catalogue broadcast to every task for the theta join.
-BROADCAST_PRODUCT_LIMIT = 200_000
+# Largest product catalogue broadcast and compared with every customer (the
+# theta join costs customers x products comparisons); larger catalogues take
+# the exact interval path, which costs about customers x top_n.
+BROADCAST_PRODUCT_LIMIT = 2_000
 
 NO_HISTORY = "no_history"
 NO_OPPORTUNITY = "no_opportunity"
@@ -120,35 +123,40 @@ def _cut_values(stats: DataFrame, n: int) -> DataFrame:
 
 
 def _upsell_by_levels(maxima: DataFrame, stats: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Exact candidates for a catalogue too large to broadcast.
+    """Exact candidates for a catalogue too large to compare with every customer.
 
     A product can be in a customer's top n only if fewer than n better-ranked
     products also qualify.  With ``cut`` the n-th largest top_amount among the
     better-ranked products (minus infinity when fewer than n exist), product p
     is in the top n of exactly the customers with ``cut <= m < top_amount``;
     every m lies in at most n such intervals.  The intervals are joined to the
-    customers through equal-width buckets of m: each interval is exploded over
-    the buckets it touches, which stays within n rows per bucket plus the
-    interval ends, and customers join on their bucket.
+    customers through buckets of m cut at approximate quantiles of the
+    customer maxima (so buckets hold similar numbers of customers): each
+    interval is exploded over the buckets it touches, which stays within n
+    rows per bucket plus the interval ends, and customers join on their
+    bucket.  Only the bucket boundaries (a bounded number) reach the driver.
     """
     intervals = _cut_values(stats, n)
-    bounds = maxima.agg(F.min("max_amount").alias("_lo"), F.max("max_amount").alias("_hi")).first()
-    lo = float(bounds["_lo"]) if bounds["_lo"] is not None else 0.0
-    hi = float(bounds["_hi"]) if bounds["_hi"] is not None else 0.0
     buckets = max(1, int(maxima.sparkSession.sparkContext.defaultParallelism) * 64)
-    width = (hi - lo) / buckets or 1.0
-
-    def bucket(c):
-        return F.least(
-            F.lit(buckets - 1), F.greatest(F.lit(0), F.floor((c - F.lit(lo)) / F.lit(width)))
-        ).cast("int")
-
-    first = bucket(F.greatest(F.col("_cut"), F.lit(lo)))
-    last = bucket(F.least(F.col("top_amount"), F.lit(hi)))
-    spread = intervals.where((F.col("top_amount") > F.lit(lo)) & (F.col("_cut") <= F.lit(hi))).select(
-        "*", F.explode(F.sequence(first, last)).alias("_bucket")
+    probabilities = [i / buckets for i in range(1, buckets)]
+    inner = sorted(set(maxima.approxQuantile("max_amount", probabilities, 1.0 / (10 * buckets))))
+    splits = [float("-inf")] + [v for v in inner if v not in (float("-inf"), float("inf"))] + [float("inf")]
+    bucketizer = Bucketizer(
+        splitsArray=[splits, splits],
+        inputCols=["_cut", "top_amount"],
+        outputCols=["_first_bucket", "_last_bucket"],
+        handleInvalid="keep",
+    )
+    bounded = bucketizer.transform(intervals)
+    spread = bounded.select(
+        S.PRODUCT,
+        "top_amount",
+        "popularity",
+        "_cut",
+        F.explode(F.sequence(F.col("_first_bucket").cast("int"), F.col("_last_bucket").cast("int"))).alias("_bucket"),
     )
-    keyed = maxima.withColumn("_bucket", bucket(F.col("max_amount")))
+    keyed = Bucketizer(splits=splits, inputCol="max_amount", outputCol="_b", handleInvalid="keep").transform(maxima)
+    keyed = keyed.withColumn("_bucket", F.col("_b").cast("int")).drop("_b")
     return (
         keyed.join(spread, "_bucket")
         .where((F.col("top_amount") > F.col("max_amount")) & (F.col("_cut") <= F.col("max_amount")))
