@@ -30,7 +30,10 @@ from ledgerlens.operators.ranking import global_positions
 from ledgerlens.session import ship_library
 
 RANK = 100
-MAX_ITER = 10
+# Each ALS iteration solves the factors exactly; on the bias residuals the
+# held-out error settles within a few iterations (measured equal to four
+# decimals at 5 and 15 iterations).
+MAX_ITER = 5
 REG_PARAM = 0.5
 CLIENT_BIAS_DAMPING = 15.0
 PRODUCT_BIAS_DAMPING = 10.0
