@@ -27,7 +27,7 @@ from ledgerlens.operators.copies import COPY_INDEX, count_copies, expand_copies
 from ledgerlens.operators.customers import attach_scalars
 from ledgerlens.operators.propensity import SEED, TEST_SIZE, split_flag
 from ledgerlens.operators.ranking import global_positions
-from ledgerlens.session import ship_library
+from ledgerlens.session import reliable_checkpoint, ship_library
 
 RANK = 100
 # Each ALS iteration solves the factors exactly; on the bias residuals the
@@ -129,8 +129,8 @@ def fit_factors(
             / (F.lit(CLIENT_BIAS_DAMPING) + F.count(F.lit(1)))
         ).alias("b_client")
     )
-    client_ids = name_ids(train, S.CLIENT).checkpoint()
-    product_ids = name_ids(train, S.PRODUCT).checkpoint()
+    client_ids = reliable_checkpoint(name_ids(train, S.CLIENT))
+    product_ids = reliable_checkpoint(name_ids(train, S.PRODUCT))
     residual = (
         with_pb.join(client_bias, S.CLIENT)
         .join(client_ids.withColumnRenamed("id", "cid"), S.CLIENT)
@@ -214,7 +214,7 @@ def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
     products = model.product_factors.join(model.product_bias, S.PRODUCT, "left").select(
         S.PRODUCT, "pf", F.coalesce(F.col("b_product"), F.lit(0.0)).alias("b_product")
     )
-    positioned = global_positions(products, [S.PRODUCT], position="_pos").checkpoint()
+    positioned = reliable_checkpoint(global_positions(products, [S.PRODUCT], position="_pos"))
     n_products = positioned.count()
     mu, top = model.mean, model.scale_max
     partials = []

@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
-from ledgerlens.operators.aggregates import monthly_totals
 from ledgerlens.session import ship_library
 
 PERIODS = 3
@@ -317,7 +316,3 @@ def forecast_demand(
         "yhat_lower",
         "yhat_upper",
     )
-
-
-def forecast_sales(sales: DataFrame, **kwargs) -> DataFrame:
-    return forecast_demand(monthly_totals(sales), **kwargs)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import customer_max_spend, product_stats
 from ledgerlens.operators.ranking import global_positions
-from ledgerlens.session import ship_library
+from ledgerlens.session import reliable_checkpoint, ship_library
 
 TOP_N = 5
 
@@ -70,12 +70,11 @@ def _cut_values(stats: DataFrame, n: int) -> DataFrame:
     spark = stats.sparkSession
     ship_library(spark)
     parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = (
+    ranged = reliable_checkpoint(
         stats.select(S.PRODUCT, "top_amount", "popularity")
         .repartitionByRange(parts, *_ranking())
         .sortWithinPartitions(*_ranking())
         .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
     )
     w = Window.partitionBy("_pid").orderBy(F.col("top_amount").desc())
     summaries = (

@@ -5,10 +5,8 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens import schema as S
 from ledgerlens.operators import collaborative as CF
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import propensity as P
