@@ -82,6 +82,12 @@ def clean_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(S.CLEAN_SCHEMA).parquet(paths["clean"])
 
 
+def workbook_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit table of the workbook cleaning: path, row number, raw values and reason."""
+    paths = clean_workbook_files(read_workbook_files(spark, folder), new_work_folder(spark, "workbooks"))
+    return spark.read.parquet(paths["rejected"]).select(*ROW_ID, *S.RAW_COLUMNS, S.REASON)
+
+
 def workbook_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per uploaded workbook: rows, kept, rejected per reason and dropped unlogged."""
     files = read_workbook_files(spark, folder)
