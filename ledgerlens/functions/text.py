@@ -15,9 +15,11 @@ expressions dominate the cleaning job's CPU time.  ``strip_outer_space`` and
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ship_library
+
 # Every character Python's str.strip() removes: Unicode White_Space plus the
 # ASCII separators U+001C..U+001F.
 OUTER_SPACE_CHARS = (
@@ -61,6 +63,9 @@ def standardize_text(c: Column | str) -> Column:
     global _STANDARDIZE
     if _STANDARDIZE is None:
         _STANDARDIZE = _standardize_udf()
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_library(spark)
     return _STANDARDIZE(_col(c))
 
 
