@@ -19,58 +19,72 @@ from ledgerlens.sources.tables import read_sales
 
 
 def sales_with_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean lines typed for the analyses, each with the first day of its sale month."""
     return A.with_month(read_sales(spark, folder))
 
 
 def customer_product_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity and spend of every customer on every product bought."""
     return A.customer_product_totals(read_sales(spark, folder))
 
 
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity and spend per customer, product and month: the history behind forecasts."""
     return A.monthly_totals(read_sales(spark, folder))
 
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: total quantity, total spend and distinct invoices."""
     return A.customer_features(read_sales(spark, folder))
 
 
 def client_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer name with its number of lines: the choices for per-customer reports."""
     return A.client_catalog(read_sales(spark, folder))
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product name with its number of lines: the choices for per-product reports."""
     return A.product_catalog(read_sales(spark, folder))
 
 
 def customer_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct products each customer has bought."""
     return A.customer_products(read_sales(spark, folder))
 
 
 def customer_max_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's largest spend on one product: the bar upsell candidates must pass."""
     return A.customer_max_spend(A.customer_product_totals(read_sales(spark, folder)))
 
 
 def max_line_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest quantity on any line: the top of the rating scale."""
     return A.max_line_quantity(read_sales(spark, folder))
 
 
 def product_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct customers buying each product."""
     return A.product_popularity(read_sales(spark, folder))
 
 
 def product_spend_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct per-customer spend levels seen on each product."""
     return A.product_spend_levels(A.customer_product_totals(read_sales(spark, folder)))
 
 
 def product_top_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest total any one customer spent on each product."""
     return A.product_top_spend(A.customer_product_totals(read_sales(spark, folder)))
 
 
 def product_monthly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly demand per product: quantity, spend, customers, invoices and lines."""
     return A.product_monthly_demand(read_sales(spark, folder))
 
 
 def invoice_product_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed quantity of each product on each invoice: the input of the baskets."""
     return A.invoice_product_quantity(read_sales(spark, folder))
 
 
@@ -78,6 +92,7 @@ def invoice_product_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime value of every customer: spend x margin / (1 - retention)."""
     return C.clv(read_sales(spark, folder))
 
 
@@ -87,32 +102,39 @@ def top_clv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend against purchase frequency with a marker weight 20..200 scaled from quantity."""
     return C.segmentation(A.customer_features(read_sales(spark, folder)))
 
 
 def spend_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact interpolated 80th percentile of customer spend: the high-value bar."""
     return C.spend_threshold(A.customer_features(read_sales(spark, folder)))
 
 
 def high_value_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """1 for customers whose spend is strictly above the 80th percentile, else 0."""
     return C.label_high_value(A.customer_features(read_sales(spark, folder))).select(
         S.CLIENT, "total_amount", "high_value"
     )
 
 
 def customer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per customer: features, lifetime value, weight, high-value label."""
     return C.customer_scorecard(read_sales(spark, folder))
 
 
 def approx_spend_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """80th percentile of customer spend in one pass, rank error at most 0.01% of customers."""
     return C.approx_spend_threshold(A.customer_features(read_sales(spark, folder)))
 
 
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per product."""
     return C.approx_product_reach(read_sales(spark, folder))
 
 
 def approx_purchase_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct invoices per customer."""
     return C.approx_purchase_frequency(read_sales(spark, folder))
 
 
@@ -120,10 +142,12 @@ def approx_purchase_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsell_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every customer, the five most popular products someone spent more on than it ever did."""
     return U.recommend_upsell(A.customer_product_totals(read_sales(spark, folder)))
 
 
 def upsell_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's upsell recommendations as one ordered list of records."""
     return U.upsell_lists(U.recommend_upsell(A.customer_product_totals(read_sales(spark, folder))))
 
 
@@ -131,10 +155,12 @@ def upsell_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """One basket per invoice: its sorted distinct products."""
     return B.baskets(read_sales(spark, folder))
 
 
 def basket_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide invoice x product 0/1 purchase matrix."""
     return B.basket_matrix(read_sales(spark, folder))
 
 
@@ -148,21 +174,25 @@ def mine_rules(sales: DataFrame, min_support: float = B.MIN_SUPPORT) -> tuple[Da
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sets bought together on at least 5% of invoices."""
     itemsets, _, _ = mine_rules(read_sales(spark, folder))
     return itemsets
 
 
 def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules between frequent product sets with lift of at least 1, with their measures."""
     _, rules, _ = mine_rules(read_sales(spark, folder))
     return rules
 
 
 def cross_sell(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product, the best-confidence consequent sets of rules that start from it."""
     _, rules, _ = mine_rules(read_sales(spark, folder))
     return B.cross_sell(rules)
 
 
 def cross_sell_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display labels of the cross-sell recommendations, confidence to two decimals."""
     _, rules, _ = mine_rules(read_sales(spark, folder))
     return B.cross_sell_labels(B.cross_sell(rules))
 
@@ -206,10 +236,12 @@ def product_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer-product series: months with purchases and whether it can be forecast."""
     return FC.series_status(A.monthly_totals(read_sales(spark, folder)))
 
 
 def forecast_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """History months plus three month-end future dates for every forecastable series."""
     return FC.forecast_calendar(A.monthly_totals(read_sales(spark, folder)))
 
 

@@ -42,34 +42,42 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus copies of raw lines that repeat an earlier line exactly."""
     return C.duplicate_rows(read_raw_lines(spark, folder))
 
 
 def deduplicated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One copy of each distinct raw line."""
     return C.deduplicated_rows(read_raw_lines(spark, folder))
 
 
 def nonpositive_quantity_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw lines with a zero or negative quantity."""
     return C.nonpositive_quantity_rows(read_raw_lines(spark, folder))
 
 
 def invalid_date_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw lines with a positive quantity and no valid sale date."""
     return C.invalid_date_rows(read_raw_lines(spark, folder))
 
 
 def unlogged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw lines with no quantity, which the cleaning drops without a log entry."""
     return C.unlogged_rows(read_raw_lines(spark, folder))
 
 
 def standardized_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw client, product and unit text next to its standard form."""
     return C.standardized_text(read_raw_lines(spark, folder))
 
 
 def parsed_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw amount text with its decimal value."""
     return C.parsed_amounts(read_raw_lines(spark, folder))
 
 
 def parsed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw sale-date text with its timestamp, null when invalid."""
     return C.parsed_dates(read_raw_lines(spark, folder))
 
 

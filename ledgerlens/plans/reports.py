@@ -62,6 +62,7 @@ def request_profiles_of(sales: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def request_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile, lifetime value and pair totals for every report request."""
     return request_profiles_of(read_sales(spark, folder), read_report_requests(spark, folder))
 
 
@@ -73,6 +74,7 @@ def requested_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requested_series_of(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """Monthly quantity history of each request's customer-product pair."""
     pair_lines = sales.join(_requested_pairs(requests), [S.CLIENT, S.PRODUCT], "left_semi")
     monthly = A.monthly_totals(pair_lines)
     return requests.join(monthly, [S.CLIENT, S.PRODUCT]).select(
@@ -86,6 +88,7 @@ def requested_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsell_status(spark: SparkSession, folder: str) -> DataFrame:
+    """For each requested customer: no history, no opportunity or ok, and the candidate count."""
     totals = A.customer_product_totals(read_sales(spark, folder))
     return U.upsell_status(totals, read_report_requests(spark, folder))
 
@@ -97,6 +100,7 @@ def _upsell_for(sales: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def upsell_for_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The upsell recommendations of each request's customer."""
     recs = _upsell_for(read_sales(spark, folder), read_report_requests(spark, folder))
     return recs.select("request_id", "rank", S.PRODUCT, S.AMOUNT, "popularity")
 
@@ -108,6 +112,7 @@ def _cross_sell_for(sales: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def cross_sell_for_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The cross-sell recommendations of each request's product."""
     recs = _cross_sell_for(read_sales(spark, folder), read_report_requests(spark, folder))
     return recs.select("request_id", "rank", "recommended", "consequent", "confidence")
 
