@@ -65,6 +65,11 @@ def series_status(monthly: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame
     ).withColumn("status", F.when(F.col("months") >= min_months, F.lit(FORECAST)).otherwise(F.lit(TOO_SHORT)))
 
 
+def series_of(monthly: DataFrame, client: str, product: str) -> DataFrame:
+    """The monthly history of one customer-product pair (a filter; Catalyst pushes it into the scan)."""
+    return monthly.where((F.col(S.CLIENT) == F.lit(client)) & (F.col(S.PRODUCT) == F.lit(product)))
+
+
 def _future_dates(last_month, periods: int, anchor: str):
     steps = F.sequence(F.lit(0), F.lit(periods - 1))
     if anchor == "month_end":

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
+from ledgerlens.functions.parsing import month_start
+from ledgerlens.functions.text import strip_outer_space
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +43,35 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     instead.
     """
     return read_table(spark, folder, "workbook_files")
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Clean lines from a CSV folder with a header (as the cleaning job's CSV sink writes them).
+
+    Every column is read as text and converted leniently: a date or number
+    that does not parse becomes null and the row stays.  Adds ``year_month``.
+    """
+    from ledgerlens.sources.csv_io import READ_OPTIONS
+
+    text_schema = ", ".join(f"{f.name} string" for f in S.SALES_SCHEMA.fields)
+    reader = spark.read.schema(text_schema)
+    for key, value in READ_OPTIONS.items():
+        reader = reader.option(key, value)
+    raw = reader.csv(path)
+
+    def number(c):
+        value = strip_outer_space(c).try_cast("double")
+        return F.when(~F.isnan(value), value)
+
+    # ISO text with a space or a "T" before the time; anything else is null.
+    sold_at = strip_outer_space(S.SOLD_AT).try_cast("timestamp_ntz")
+    typed = raw.select(
+        S.INVOICE,
+        sold_at.alias(S.SOLD_AT),
+        S.CLIENT,
+        S.PRODUCT,
+        S.UNIT,
+        number(S.QUANTITY).alias(S.QUANTITY),
+        number(S.AMOUNT).alias(S.AMOUNT),
+    )
+    return typed.withColumn(S.YEAR_MONTH, month_start(S.SOLD_AT))

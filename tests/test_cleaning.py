@@ -119,3 +119,20 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
     assert sorted(map(norm, back.collect()), key=repr) == sorted(map(norm, raw.collect()), key=repr)
+
+
+def test_sales_csv_typed_load_keeps_rows_with_bad_values(spark, scratch):
+    from ledgerlens.sources.tables import read_sales_csv
+
+    # Made-up clean lines written as text, one with a bad date and a bad amount.
+    rows = [
+        ("I1", "2024-01-05T00:00:00", "Ann Cafe", "Rice", "Kg", "2", "20.5"),
+        ("I2", "not a date", "Bay Thai", "Tofu", "Box", "1", "n/a"),
+    ]
+    text = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in S.SALES_SCHEMA.fieldNames()))
+    write_csv(text, f"{scratch}/sales")
+    got = sorted(read_sales_csv(spark, f"{scratch}/sales").collect(), key=lambda r: r.invoice_no)
+    assert [(r.invoice_no, r.quantity, r.amount, str(r.year_month)) for r in got] == [
+        ("I1", 2.0, 20.5, "2024-01-01"),
+        ("I2", 1.0, None, "None"),
+    ]
