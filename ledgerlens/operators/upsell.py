@@ -133,7 +133,7 @@ def _upsell_by_levels(maxima: DataFrame, stats: DataFrame, n: int = TOP_N) -> Da
     customer maxima (so buckets hold similar numbers of customers): each
     interval is exploded over the buckets it touches, which stays within n
     rows per bucket plus the interval ends, and customers join on their
-    bucket.  Only the bucket boundaries (a bounded number) reach the driver.
+    bucket.  Only the bucket boundaries (a bounded number) reach the Spark driver.
     """
     intervals = _cut_values(stats, n)
     buckets = max(1, int(maxima.sparkSession.sparkContext.defaultParallelism) * 64)

@@ -78,3 +78,13 @@ def test_collaborative_filtering_laws(spark, folder):
     assert per_client.where("distinct_estimates = 1").count() == 0
     lists = recs.groupBy("client_name").agg(F.sort_array(F.collect_list(F.struct("rank", "product"))).alias("l"))
     assert lists.select("l").distinct().count() > 1
+
+
+def test_request_recommendations_match_the_full_lists(spark, folder):
+    from ledgerlens.sources.tables import read_report_requests
+
+    per_request = models.cf_recommendations_for_requests(spark, folder)
+    full = models.cf_recommendations(spark, folder)
+    requests = read_report_requests(spark, folder).select("request_id", "client_name")
+    expected = requests.join(full, "client_name").select("request_id", "rank", "product", "estimate")
+    assert sorted(map(tuple, per_request.collect())) == sorted(map(tuple, expected.collect()))
