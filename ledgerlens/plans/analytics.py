@@ -250,6 +250,18 @@ def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return FC.forecast_demand(A.monthly_totals(read_sales(spark, folder)))
 
 
+def product_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-month demand forecast per product across all customers, the planning view.
+
+    Each product's monthly demand (all customers together) is one series,
+    fitted by the same model as the per-customer forecast.
+    """
+    demand = A.product_monthly_demand(read_sales(spark, folder))
+    # One series per product: the customer key of the series is the same for all.
+    series = demand.select(F.lit("").alias(S.CLIENT), S.PRODUCT, S.YEAR_MONTH, S.QUANTITY)
+    return FC.forecast_demand(series).drop(S.CLIENT)
+
+
 def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The same calendar fitted with a straight line per series (all in Spark SQL)."""
     return FC.forecast_demand(A.monthly_totals(read_sales(spark, folder)), model="linear")
