@@ -14,7 +14,7 @@ Rules, in order (the first that applies wins):
    logs it as ``Invalid Amount`` instead).
 
 Plan: one aggregation over all raw columns turns every set of equal rows into
-one row with its number of copies.  It is a partial + final aggregate, so a
+one row with its number of copies (written once as a staging table).  It is a partial + final aggregate, so a
 group of copies holding a large share of the table collapses map-side before
 the shuffle.  Every later rule is a projection over the distinct rows.
 Duplicate audit rows are re-expanded from the copy counts in bounded chunks
@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ from ledgerlens import schema as S
 from ledgerlens.functions.parsing import is_number, parse_amount, parse_sale_date
 from ledgerlens.functions.text import standardize_text
 from ledgerlens.operators.copies import COPIES, COPY_INDEX, count_copies, expand_copies
+from ledgerlens.session import new_work_folder
 
 KEPT_REASON = "kept_reason"
 
@@ -189,36 +189,38 @@ def run_cleaning_job(
 ) -> CleaningResult:
     """Clean ``raw`` and write the clean table and the audit table as Parquet.
 
-    The distinct rows are labelled once and persisted; the counts and the
-    amount check run before anything is written, so a bad amount fails the
-    job without output.
+    The distinct rows are labelled once and written as a staging table in the
+    shared folder, which cuts the lineage and survives lost executors; the
+    counts, the amount check and both outputs read it back.  The counts and
+    the amount check run before any output is written, so a bad amount fails
+    the job without output.
     """
-    labelled = label_rows(raw, log_missing, on_bad_amount, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = labelled.agg(
-            *report_aggregates(log_missing),
-            F.count(
-                F.when(
-                    F.col(KEPT_REASON).isNull()
-                    & ~_is_dropped(log_missing)
-                    & F.col(S.AMOUNT).isNotNull()
-                    & parse_amount(S.AMOUNT).isNull(),
-                    F.lit(1),
-                )
-            ).alias("_bad_amounts"),
-        ).first()
-        report = {name: int(counts[name]) for name in REPORT_COLUMNS}
-        if counts["_bad_amounts"]:
-            examples = [r[S.AMOUNT] for r in bad_amount_rows(labelled, log_missing).select(S.AMOUNT).limit(5).collect()]
-            raise BadAmountError(f"{counts['_bad_amounts']} kept rows have an amount that is not a number, e.g. {examples}")
-        clean_rows(labelled, text_columns, log_missing, keys).write.mode("errorifexists").parquet(clean_path)
-        writer = rejected_rows(labelled, keys).write.mode("errorifexists")
-        if audit_partition_by_reason:
-            writer = writer.partitionBy(S.REASON)
-        writer.parquet(audit_path)
-        return CleaningResult(clean_path, audit_path, report)
-    finally:
-        labelled.unpersist()
+    spark = raw.sparkSession
+    staging = new_work_folder(spark, "cleaning-labelled")
+    label_rows(raw, log_missing, on_bad_amount, keys).write.parquet(staging)
+    labelled = spark.read.parquet(staging)
+    counts = labelled.agg(
+        *report_aggregates(log_missing),
+        F.count(
+            F.when(
+                F.col(KEPT_REASON).isNull()
+                & ~_is_dropped(log_missing)
+                & F.col(S.AMOUNT).isNotNull()
+                & parse_amount(S.AMOUNT).isNull(),
+                F.lit(1),
+            )
+        ).alias("_bad_amounts"),
+    ).first()
+    report = {name: int(counts[name]) for name in REPORT_COLUMNS}
+    if counts["_bad_amounts"]:
+        examples = [r[S.AMOUNT] for r in bad_amount_rows(labelled, log_missing).select(S.AMOUNT).limit(5).collect()]
+        raise BadAmountError(f"{counts['_bad_amounts']} kept rows have an amount that is not a number, e.g. {examples}")
+    clean_rows(labelled, text_columns, log_missing, keys).write.mode("errorifexists").parquet(clean_path)
+    writer = rejected_rows(labelled, keys).write.mode("errorifexists")
+    if audit_partition_by_reason:
+        writer = writer.partitionBy(S.REASON)
+    writer.parquet(audit_path)
+    return CleaningResult(clean_path, audit_path, report)
 
 
 # Narrow views of the raw table used to inspect one rule at a time.
