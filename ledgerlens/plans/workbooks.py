@@ -10,7 +10,6 @@ which is unique, so a hot group of copies never lands in one join task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,25 +48,28 @@ def workbook_report(files: DataFrame, labelled: DataFrame, log_missing: bool = F
 def clean_workbook_files(files: DataFrame, out_folder: str, log_missing: bool = False) -> dict:
     """Ingest, clean and write the clean table, the audit table and the per-file report.
 
-    Fails before writing anything when a kept row's amount is not a number.
+    Every workbook is parsed once: the labelled rows are written as a
+    staging table in the shared folder and read back for the checks and the
+    three outputs.  Fails before writing any output when a kept row's amount
+    is not a number.
     """
-    labelled = label_workbook_rows(ingest_workbooks(files), log_missing).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = SC.clean_projection(labelled, ROW_ID, log_missing)
-        q = F.col(S.QUANTITY)
-        kept = labelled.where(F.col(S.REASON).isNull() & ~(q.isNull() | F.isnan(q)))
-        bad = kept.where(F.col(S.AMOUNT).isNotNull() & parse_amount(S.AMOUNT).isNull()).limit(5).collect()
-        if bad:
-            raise C.BadAmountError(f"kept workbook rows have an amount that is not a number, e.g. {[r[S.AMOUNT] for r in bad]}")
-        paths = {name: f"{out_folder}/{name}" for name in ("clean", "rejected", "report")}
-        clean.write.mode("errorifexists").parquet(paths["clean"])
-        labelled.where(F.col(S.REASON).isNotNull()).select(*ROW_ID, *S.RAW_COLUMNS, S.REASON).write.mode(
-            "errorifexists"
-        ).parquet(paths["rejected"])
-        workbook_report(files, labelled, log_missing).write.mode("errorifexists").parquet(paths["report"])
-        return paths
-    finally:
-        labelled.unpersist()
+    spark = files.sparkSession
+    staging = new_work_folder(spark, "workbooks-labelled")
+    label_workbook_rows(ingest_workbooks(files), log_missing).write.parquet(staging)
+    labelled = spark.read.parquet(staging)
+    clean = SC.clean_projection(labelled, ROW_ID, log_missing)
+    q = F.col(S.QUANTITY)
+    kept = labelled.where(F.col(S.REASON).isNull() & ~(q.isNull() | F.isnan(q)))
+    bad = kept.where(F.col(S.AMOUNT).isNotNull() & parse_amount(S.AMOUNT).isNull()).limit(5).collect()
+    if bad:
+        raise C.BadAmountError(f"kept workbook rows have an amount that is not a number, e.g. {[r[S.AMOUNT] for r in bad]}")
+    paths = {name: f"{out_folder}/{name}" for name in ("clean", "rejected", "report")}
+    clean.write.mode("errorifexists").parquet(paths["clean"])
+    labelled.where(F.col(S.REASON).isNotNull()).select(*ROW_ID, *S.RAW_COLUMNS, S.REASON).write.mode(
+        "errorifexists"
+    ).parquet(paths["rejected"])
+    workbook_report(files, labelled, log_missing).write.mode("errorifexists").parquet(paths["report"])
+    return paths
 
 
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
