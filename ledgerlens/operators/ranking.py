@@ -1,11 +1,11 @@
 """Distributed positions in a total order, without a single-partition window.
 
 ``global_positions`` numbers rows 0..n-1 in a given order.  Rows are range
-partitioned on the order (so each task sorts only its own slice), numbered
-within their partition, and shifted by the row counts of all earlier
-partitions.  The per-partition counts are one row per partition, so joining
-them back is a broadcast of a bounded table.  The result is the same for any
-partitioning because it is the rank in the total order.
+partitioned on the order, so each task sorts only its own slice, and numbered
+within their partition.  That table is written to the shared folder before
+anything is counted: the range bounds come from a sample, and a second
+evaluation could draw others.  Row counts of all earlier partitions, one row per
+partition, are then added to each number.
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PID = "_ll_pid"
-LOCAL = "_ll_local"
+from ledgerlens.session import reliable_checkpoint
+
+# monotonically_increasing_id() holds the partition above this bit and the row
+# number within the partition below it.
+PARTITION_BIT = 33
 
 
 def global_positions(
@@ -25,18 +28,18 @@ def global_positions(
     ``order`` must be a total order (end it with a unique key) so that the
     numbering is deterministic.
     """
-    spark = df.sparkSession
-    parts = num_partitions or max(1, spark.sparkContext.defaultParallelism)
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(parts, *cols).withColumn(PID, F.spark_partition_id())
-    local = ranged.withColumn(LOCAL, F.row_number().over(Window.partitionBy(PID).orderBy(*cols)) - 1)
-    counts = local.groupBy(PID).agg(F.count(F.lit(1)).alias("_ll_n"))
-    offsets = counts.select(
-        PID,
-        F.coalesce(
-            F.sum("_ll_n").over(Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_ll_offset"),
+    numbered = reliable_checkpoint(
+        df.repartitionByRange(parts, *cols)
+        .sortWithinPartitions(*cols)
+        .select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
     )
-    return local.join(F.broadcast(offsets), PID).select(
-        *df.columns, (F.col("_ll_offset") + F.col(LOCAL)).cast("long").alias(position)
+    partition = F.shiftright("number", PARTITION_BIT)
+    counts = numbered.groupBy(partition.alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("partition", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    place = F.col("offset") + F.col("number").bitwiseAND(F.lit((1 << PARTITION_BIT) - 1))
+    return numbered.join(F.broadcast(offsets), partition == F.col("partition")).select(
+        "row.*", place.cast("long").alias(position)
     )
