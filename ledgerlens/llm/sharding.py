@@ -13,6 +13,8 @@ the corpus can still be divided.
 
 from __future__ import annotations
 
+import bisect
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,16 +65,28 @@ def find_boundaries(sized: DataFrame, shards: int = SHARDS, tolerance: float = T
         if not probes:
             return [nearest(i)[0] for i in range(len(wanted))]
         keys = sorted(probes)
-        counted = dict(sized.groupBy(_below(F.col("key"), keys).alias("range")).agg(F.sum("size")).collect())
+        counted = {
+            r["range"]: r
+            for r in sized.groupBy(_below(F.col("key"), keys).alias("range"))
+            .agg(F.sum("size").alias("bytes"), F.min("key").alias("least"), F.max("key").alias("most"))
+            .collect()
+        }
         below = 0
         for i, key in enumerate(keys):
-            below += counted.get(i, 0)
+            below += counted[i]["bytes"] if i in counted else 0
             for j, goal in enumerate(wanted):
                 if below <= goal and low[j][0] < key:
                     low[j] = (key, below)
                 if below >= goal and key < high[j][0]:
                     high[j] = (key, below)
 
+        for j in range(len(wanted)):
+            # Between neighbouring candidates, only keys that exist are worth trying.
+            between = counted.get(bisect.bisect_right(keys, low[j][0]))
+            if between:
+                low[j] = (max(low[j][0], between["least"]), low[j][1])
+                high[j] = (min(high[j][0], between["most"] + 1), high[j][1])
+
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every document.
