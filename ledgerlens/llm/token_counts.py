@@ -9,6 +9,7 @@ the current branch, and every word's count is stored where it ends.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from ledgerlens.llm.unigram import Vocabulary, load_vocabulary
 from ledgerlens.session import ship_library
 from ledgerlens.sources.tables import read_table
 
-# Words whose counts a task remembers; past that it starts afresh.
+# Words whose counts a Python worker remembers; past that it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -91,6 +92,12 @@ class TokenCounter:
         return counts
 
 
+@functools.lru_cache(maxsize=1)
+def token_counter(vocabulary: Vocabulary) -> TokenCounter:
+    """The counter of this process, which keeps its words from task to task."""
+    return TokenCounter(vocabulary)
+
+
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every document."""
     spark = documents.sparkSession
@@ -99,7 +106,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(shared.value)
+        counter = token_counter(shared.value)
         for texts in batches:
             yield pa.array(counter.count(texts.to_pylist()), pa.int64())
 

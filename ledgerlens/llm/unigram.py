@@ -12,7 +12,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Vocabulary:
     """Pieces with their log-probabilities and ids; unknown characters become their UTF-8 bytes.
 
