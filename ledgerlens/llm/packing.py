@@ -16,7 +16,9 @@ length once, and each finds its sequence from its rank.
 
 from __future__ import annotations
 
+import functools
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -34,16 +36,29 @@ CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 
-# Words whose ids a task remembers; past that it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a Python worker remembers; past that it starts afresh.
+REMEMBERED_WORDS = 800_000
 _BREAK = "|"
 
 
+def _folded(text: str) -> str:
+    """The text in lower case where that provably leaves its ids alone.
+
+    The tokenizer composes characters first and lowers them one by one, so text
+    that composing would change, and the sigma that looks at its neighbours, stay.
+    """
+    if text.isascii():
+        return text.lower()
+    lower = text.lower()
+    same = "Σ" not in text and unicodedata.is_normalized("NFC", text) and unicodedata.is_normalized("NFC", lower)
+    return lower if same else text
+
+
 class WordEncoder:
     """Encodes whole texts with a ``tokenizers`` tokenizer, each distinct word once.
 
-    For tokenizers that drop white space, where the ids of a text are those of
-    its words one after the other.
+    For tokenizers that fold case, drop white space and split letters from
+    punctuation, where the ids of a text are those of its words one after the other.
     """
 
     def __init__(self, definition: str):
@@ -57,11 +72,18 @@ class WordEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
+        # A full stop or comma after letters is a token of its own.
+        ended = [word for word in words if word[-1] in ".," and word[:-1].isalpha()]
+        if ended:
+            stems = {word[:-1] for word in ended} | {".", ","}
+            self._learn([stem for stem in stems if stem not in self.known])
+            for word in ended:
+                self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
         plain = []
         for word in words:
             if _BREAK in word:
                 self.known[word] = self._ids(word).tobytes()
-            else:
+            elif word not in self.known:
                 plain.append(word)
         if plain:
             # One call for all words, with a mark between them that none contains.
@@ -75,15 +97,20 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of every text as little-endian 32-bit numbers; null counts as empty."""
         for i in range(0, len(texts), 64):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[i : i + 64]]
+            split = [_folded(text or "").replace("\n", " ").split(" ") for text in texts[i : i + 64]]
             if len(self.known) > REMEMBERED_WORDS:
                 self.known = {"": b""}
-            new = {word for words in split for word in words if word not in self.known}
-            self._learn(sorted(new))
+            self._learn(list(set().union(*split).difference(self.known)))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process, which keeps its words from task to task."""
+    return WordEncoder(definition)
+
+
 def tokenizer_definition(path: str | None = None) -> str:
     """Contents of a tokenizer file; by default ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
@@ -103,7 +130,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
 
     @arrow_udf("array<struct<length: bigint, ids_crc32: bigint>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         for texts in batches:
             lengths, sums, offsets = [], [], [0]
             for ids in encoder.encode(texts.to_pylist()):
