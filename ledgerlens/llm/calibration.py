@@ -13,20 +13,34 @@ def fit_platt(raw: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[floa
     """Slope and offset so that ``sigmoid(slope * raw + offset)`` is a calibrated probability.
 
     Newton's method on the log loss with smoothed targets, which keeps the
-    answer finite where the scores separate the classes.
+    answer finite where the scores separate the classes.  The slope is never
+    negative: where the rows show no use of the scores, all get the same probability.
     """
     positives, negatives = float(np.sum(label == 1)), float(np.sum(label == 0))
     target = np.where(label == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    spread = float(np.std(raw)) or 1.0
-    x = np.stack([raw / spread, np.ones_like(raw)], 1)
-    theta = np.array([1.0, 0.0])
-    loss = np.inf
+    share = (positives + 1) / (positives + negatives + 2)
+    even = 0.0, float(np.log(share / (1 - share)))
+    center, spread = float(np.mean(raw)), float(np.std(raw))
+    if spread < 1e-9 * (1 + abs(center)):
+        return even
+    x = np.stack([(raw - center) / spread, np.ones_like(raw)], 1)
+
+    def loss(theta: np.ndarray) -> float:
+        p = sigmoid(x @ theta)
+        return float(-np.mean(target * np.log(p + 1e-12) + (1 - target) * np.log(1 - p + 1e-12)))
+
+    theta = np.array([0.0, even[1]])
+    best = loss(theta)
     for _ in range(steps):
         p = sigmoid(x @ theta)
-        new = -np.mean(target * np.log(p + 1e-12) + (1 - target) * np.log(1 - p + 1e-12))
-        if loss - new < 1e-10:
-            break
-        loss = new
         hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
-        theta = theta - np.clip(np.linalg.solve(hessian, x.T @ (p - target)), -2.0, 2.0)
-    return float(theta[0] / spread), float(theta[1])
+        step = np.linalg.solve(hessian, x.T @ (p - target))
+        while loss(theta - step) > best and np.abs(step).max() > 1e-9:
+            step /= 2
+        if best - loss(theta - step) < 1e-10:
+            break
+        theta = theta - step
+        best = loss(theta)
+    if theta[0] <= 0:
+        return even
+    return float(theta[0] / spread), float(theta[1] - theta[0] * center / spread)
