@@ -36,8 +36,13 @@ def parse_amount(c: Column | str) -> Column:
 
 
 def is_number(c: Column | str) -> Column:
-    """True when the amount text parses; false for junk, null for null."""
-    return F.when(_col(c).isNotNull(), parse_amount(c).isNotNull())
+    """True when the amount text is a decimal number of any length; false for junk, null for null."""
+    return amount_text(c).rlike(DECIMAL_NUMBER_PATTERN)
+
+
+def amount_as_double(c: Column | str) -> Column:
+    """Value of an amount text with any number of digits; null when not a number."""
+    return F.when(is_number(c), amount_text(c).try_cast("double"))
 
 
 def parse_sale_date(c: Column | str) -> Column:

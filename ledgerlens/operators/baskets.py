@@ -24,8 +24,8 @@ MIN_SUPPORT = 0.05
 MIN_LIFT = 1.0
 TOP_N = 5
 
-# Frequent sets larger than this would need 2^k - 2 rules each.
-MAX_RULE_ITEMSET_SIZE = 20
+# Splits of one frequent set that a row expands into at once; a set of k items has 2^k - 2.
+SPLIT_BITS = 12
 
 
 def baskets(sales: DataFrame) -> DataFrame:
@@ -36,18 +36,34 @@ def baskets(sales: DataFrame) -> DataFrame:
     ).select(S.INVOICE, "items", F.size("items").cast("long").alias("n_items"))
 
 
+def matrix_columns(products: list[str]) -> dict[str, str]:
+    """Column name of each product in the basket matrix, ordered by product.
+
+    Spark finds columns whatever their case, so a product whose name another
+    column already has gets a number: ``Tofu``, then ``TOFU (2)``.
+    """
+    taken, names = {S.INVOICE.lower()}, {}
+    for product in sorted(set(products)):
+        name, n = product, 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{product} ({n})"
+        taken.add(name.lower())
+        names[product] = name
+    return names
+
+
 def basket_matrix(sales: DataFrame, products: list[str] | None = None) -> DataFrame:
-    """The wide invoice x product 0/1 matrix, one integer column per product.
+    """The wide invoice x product 0/1 matrix, one integer column per product, by product name.
 
-    The product list comes from the data unless given; it is bounded by the
-    catalogue (and by ``spark.sql.pivotMaxValues``).
+    The product list comes from the data unless given.  A column is named after
+    its product by :func:`matrix_columns`, which also tells which column is whose.
     """
-    per_item = invoice_product_quantity(sales)
-    flag = F.max(F.when(F.col(S.QUANTITY) > 0, F.lit(1)).otherwise(F.lit(0)))
-    grouped = per_item.groupBy(S.INVOICE)
-    wide = grouped.pivot(S.PRODUCT, products).agg(flag) if products is not None else grouped.pivot(S.PRODUCT).agg(flag)
-    value_cols = [c for c in wide.columns if c != S.INVOICE]
-    return wide.select(S.INVOICE, *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("int").alias(c) for c in value_cols])
+    if products is None:
+        named = sales.where(F.col(S.PRODUCT).isNotNull()).select(S.PRODUCT).distinct()
+        products = [row[0] for row in named.collect()]
+    columns = [F.array_contains("items", name).cast("int").alias(column) for name, column in matrix_columns(products).items()]
+    return baskets(sales).select(S.INVOICE, *columns)
 
 
 def frequent_itemsets(basket_df: DataFrame, min_support: float = MIN_SUPPORT, n_baskets: int | None = None) -> DataFrame:
@@ -83,13 +99,18 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = MIN
     ``itemsets`` is the output of :func:`frequent_itemsets` over ``n_baskets``
     baskets.  Lift is tested on exact counts when ``min_lift`` is 1.
     """
-    big = itemsets.agg(F.max("size")).first()[0]
-    if big is not None and big > MAX_RULE_ITEMSET_SIZE:
-        raise ValueError(f"a frequent set has {big} items; rules are expanded for at most {MAX_RULE_ITEMSET_SIZE}")
     sets = itemsets.where(F.col("size") >= 2).withColumn("_n", F.lit(n_baskets).cast("long"))
-    masks = sets.select(
-        "items", "count", "_n", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("long") - 2)).alias("_mask")
+    # A large set has many splits: they are dealt out in chunks before they are written out.
+    last = F.pow(F.lit(2), F.col("size")).cast("long") - 2
+    chunks = sets.select("items", "count", "_n", last.alias("_last"), F.explode(F.sequence(F.lit(0), F.shiftright(last, SPLIT_BITS))).alias("_chunk"))
+    start = F.col("_chunk") * (1 << SPLIT_BITS)
+    masks = chunks.repartition("items", "_chunk").select(
+        "items",
+        "count",
+        "_n",
+        F.explode(F.sequence(F.greatest(start, F.lit(1)), F.least(start + ((1 << SPLIT_BITS) - 1), F.col("_last")))).alias("_mask"),
     )
+
     def in_side(x, i):
         return F.col("_mask").bitwiseAND(F.pow(F.lit(2), i).cast("long")) != 0
 

@@ -46,6 +46,8 @@ YEARLY_ORDER = 10
 YEARLY_PERIOD_DAYS = 365.25
 UNCERTAINTY_SAMPLES = 200
 MAP_ROUNDS = 5
+# Observations that the spread of a series counts for in its noise variance.
+SPREAD_WEIGHT = 2.0
 
 FORECAST = "forecast"
 TOO_SHORT = "too_short"
@@ -178,16 +180,28 @@ def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray, seed: int):
     trend = Xa[:, :trend_cols] @ beta[:trend_cols]
     yhat = Xa @ beta
 
-    # Uncertainty: noise everywhere, plus future slope changes drawn from a
+    # Noise variance: the fit has used up most of the freedom of a short series,
+    # so residuals count against the degrees of freedom left, and two more
+    # observations stand for the spread of the series itself.
+    inverse = np.linalg.inv(XtX + sigma2 * np.diag(prec))
+    left = max(n - float(np.trace(inverse @ XtX)), 0.0)
+    resid = yy - X @ beta
+    freedom = left + SPREAD_WEIGHT
+    noise = max((float(resid @ resid) + SPREAD_WEIGHT * var_y * n / max(n - 1, 1)) / freedom, floor)
+
+    # Uncertainty: noise and the error of the fitted line everywhere, which grows
+    # away from the history, plus future slope changes drawn from a
     # Laplace distribution with the fitted changes' mean size, occurring at
     # the historical changepoint rate.
-    sigma = np.sqrt(sigma2)
+    z = 1.2815515655446004  # standard normal quantile at 0.9
+    # The noise is itself an estimate: widen to Student's t (its expansion in 1 / freedom).
+    wider = 1 + (z**2 + 1) / (4 * freedom) + (5 * z**4 + 16 * z**2 + 3) / (96 * freedom**2)
+    sigma = wider * np.sqrt(noise * (1.0 + np.sum((Xa @ inverse) * Xa, axis=1)))
     m = len(all_ds)
     mean_delta = float(np.mean(np.abs(delta))) if len(delta) else 0.0
     rate = len(cps) / max(n, 1)
     future_mask = t_all > 1.0
     n_future = int(future_mask.sum())
-    z = 1.2815515655446004  # standard normal quantile at 0.9
     if mean_delta <= 0 or not n_future:
         # Noise only: the interval is exact, no simulation needed.
         lower, upper = yhat - z * sigma, yhat + z * sigma

@@ -139,7 +139,9 @@ def _upsell_by_levels(maxima: DataFrame, stats: DataFrame, n: int = TOP_N) -> Da
     buckets = max(1, int(maxima.sparkSession.sparkContext.defaultParallelism) * 64)
     probabilities = [i / buckets for i in range(1, buckets)]
     inner = sorted(set(maxima.approxQuantile("max_amount", probabilities, 1.0 / (10 * buckets))))
-    splits = [float("-inf")] + [v for v in inner if v not in (float("-inf"), float("inf"))] + [float("inf")]
+    finite = [v for v in inner if v not in (float("-inf"), float("inf"))]
+    # Without customers, or with few, one boundary still makes two valid buckets.
+    splits = [float("-inf")] + (finite or [0.0]) + [float("inf")]
     bucketizer = Bucketizer(
         splitsArray=[splits, splits],
         inputCols=["_cut", "top_amount"],

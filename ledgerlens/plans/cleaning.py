@@ -14,7 +14,7 @@ from ledgerlens import schema as S
 from ledgerlens.operators import cleaning as C
 from ledgerlens.session import new_work_folder
 from ledgerlens.sources.csv_io import read_csv, write_csv
-from ledgerlens.sources.tables import read_raw_lines
+from ledgerlens.sources.tables import EXPORT_HEADERS, read_export_csv, read_raw_lines
 
 
 def run_cleaning(spark: SparkSession, folder: str, **options) -> C.CleaningResult:
@@ -89,6 +89,14 @@ def clean_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, S.CLEAN_SCHEMA)
 
 
+def typed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the raw lines as CSV, then load them typed, as every dashboard does first."""
+    raw = read_raw_lines(spark, folder)
+    path = new_work_folder(spark, "export-csv")
+    write_csv(raw.select(*[F.col(name).alias(header) for name, header in EXPORT_HEADERS.items()]), path)
+    return read_export_csv(spark, path)
+
+
 def audit_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the audit table as a CSV folder with a header, then read it back."""
     rejected = C.rejected_rows(C.label_rows(read_raw_lines(spark, folder)))

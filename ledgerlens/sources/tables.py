@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
-from ledgerlens.functions.parsing import month_start
+from ledgerlens.functions.parsing import amount_as_double, month_start, parse_sale_date
 from ledgerlens.functions.text import strip_outer_space
+from ledgerlens.sources.csv_io import READ_OPTIONS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,8 +52,6 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     Every column is read as text and converted leniently: a date or number
     that does not parse becomes null and the row stays.  Adds ``year_month``.
     """
-    from ledgerlens.sources.csv_io import READ_OPTIONS
-
     text_schema = ", ".join(f"{f.name} string" for f in S.SALES_SCHEMA.fields)
     reader = spark.read.schema(text_schema)
     for key, value in READ_OPTIONS.items():
@@ -75,3 +74,33 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         number(S.AMOUNT).alias(S.AMOUNT),
     )
     return typed.withColumn(S.YEAR_MONTH, month_start(S.SOLD_AT))
+
+
+# Header of each column in the CSV exports that the dashboards load.
+EXPORT_HEADERS = {
+    S.INVOICE: "Invoice No.",
+    "sold_on": "Date",
+    S.CLIENT: "Client Name",
+    S.PRODUCT: "Product",
+    S.UNIT: "Unit",
+    S.QUANTITY: "Quantity",
+    S.AMOUNT: "Amount",
+}
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Sales lines from an exported CSV folder, typed, with the sale month.
+
+    Columns are found by their header, in any order.  Text stays as it is; a date
+    or number that does not parse becomes null and the row stays.
+    """
+    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    column = {name: F.col(f"`{header}`") for name, header in EXPORT_HEADERS.items()}
+    quantity = column[S.QUANTITY].try_cast("double")
+    return raw.select(
+        column[S.INVOICE].alias(S.INVOICE),
+        parse_sale_date(column["sold_on"]).alias(S.SOLD_AT),
+        *[column[name].alias(name) for name in (S.CLIENT, S.PRODUCT, S.UNIT)],
+        F.when(~F.isnan(quantity), quantity).alias(S.QUANTITY),
+        amount_as_double(column[S.AMOUNT]).alias(S.AMOUNT),
+    ).withColumn(S.YEAR_MONTH, month_start(S.SOLD_AT))
