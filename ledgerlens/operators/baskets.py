@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import invoice_product_quantity
+from ledgerlens.session import reliable_checkpoint
 
 MIN_SUPPORT = 0.05
 MIN_LIFT = 1.0
@@ -27,6 +28,8 @@ TOP_N = 5
 # Splits of one frequent set that a row expands into at once; a set of k items has 2^k - 2.
 SPLIT_BITS = 12
 
+STABILITY_MEASURES = {"support": "double", "confidence": "double", "is_rule": "boolean", "years_found": "long"}
+
 
 def baskets(sales: DataFrame) -> DataFrame:
     """One row per invoice with at least one named product: sorted distinct items bought."""
@@ -195,3 +198,72 @@ def product_rule_counts(rules: DataFrame) -> DataFrame:
         .groupBy(S.PRODUCT)
         .agg(F.count(F.lit(1)).cast("long").alias("rules_from"))
     )
+
+
+def _set_counts(basket_df: DataFrame, sets: DataFrame) -> DataFrame:
+    """``year``, ``items`` and how many of the year's baskets hold all of ``items``, where any does.
+
+    A basket is compared only with the sets whose rarest item it holds.
+    """
+    per_item = basket_df.select("year", "items", F.explode("items").alias("item"))
+    frequency = per_item.groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
+    rarest = (
+        sets.select(F.col("items").alias("wanted"), F.explode("items").alias("item"))
+        .join(frequency, "item")
+        .groupBy("wanted")
+        .agg(F.min_by("item", F.struct("frequency", "item")).alias("item"))
+    )
+    held = per_item.join(rarest, "item").where(F.size(F.array_except("wanted", "items")) == 0)
+    return held.groupBy("year", F.col("wanted").alias("items")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def rule_stability(sales: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Rules found in any sale year, with their support and confidence in every year.
+
+    Rules are mined from each year's baskets alone.  ``is_rule`` tells whether
+    the rule is found in that year, ``years_found`` in how many years it is.
+    """
+    yearly = sales.withColumn("year", F.year(S.SOLD_AT)).where(F.col("year").isNotNull())
+    per_item = (
+        yearly.where(F.col(S.INVOICE).isNotNull() & F.col(S.PRODUCT).isNotNull())
+        .groupBy("year", S.INVOICE, S.PRODUCT)
+        .agg(F.sum(S.QUANTITY).alias(S.QUANTITY))
+    )
+    bought = F.when(F.col(S.QUANTITY) > 0, F.col(S.PRODUCT))
+    basket_df = reliable_checkpoint(
+        per_item.groupBy("year", S.INVOICE).agg(F.array_sort(F.collect_list(bought)).alias("items"))
+    )
+    sizes = {row["year"]: row["count"] for row in basket_df.groupBy("year").count().collect()}
+    schema = "antecedent array<string>, consequent array<string>, year int"
+    found = sales.sparkSession.createDataFrame([], schema)
+    for year, n in sorted(sizes.items()):
+        itemsets = reliable_checkpoint(frequent_itemsets(basket_df.where(F.col("year") == year), min_support, n))
+        rules = association_rules(itemsets, n).select("antecedent", "consequent", F.lit(year).alias("year"))
+        found = found.unionByName(rules)
+    found = reliable_checkpoint(found)
+
+    rules = found.groupBy("antecedent", "consequent").agg(
+        F.count(F.lit(1)).alias("years_found"), F.collect_set("year").alias("years")
+    )
+    rules = rules.withColumn("together", F.array_sort(F.concat("antecedent", "consequent")))
+    sets = rules.select(F.explode(F.array("antecedent", "together")).alias("items")).distinct()
+    counts = reliable_checkpoint(_set_counts(basket_df, sets))
+    years = F.explode(F.create_map(*[F.lit(x) for pair in sorted(sizes.items()) for x in pair])) if sizes else None
+    if years is None:
+        return found.select("*", *[F.lit(None).cast(t).alias(c) for c, t in STABILITY_MEASURES.items()])
+    both = counts.select("year", F.col("items").alias("together"), F.col("count").alias("both"))
+    first = counts.select("year", F.col("items").alias("antecedent"), F.col("count").alias("first"))
+    return (
+        rules.select("*", years.alias("year", "baskets"))
+        .join(both, ["year", "together"], "left")
+        .join(first, ["year", "antecedent"], "left")
+        .select(
+            "antecedent",
+            "consequent",
+            "year",
+            (F.coalesce("both", F.lit(0)) / F.col("baskets")).alias("support"),
+            F.when(F.col("first") > 0, F.coalesce("both", F.lit(0)) / F.col("first")).alias("confidence"),
+            F.array_contains("years", F.col("year")).alias("is_rule"),
+            "years_found",
+        )
+    )

@@ -32,7 +32,7 @@ from ledgerlens import schema as S
 from ledgerlens.functions.parsing import is_number, parse_amount, parse_sale_date
 from ledgerlens.functions.text import standardize_text
 from ledgerlens.operators.copies import COPIES, COPY_INDEX, count_copies, expand_copies
-from ledgerlens.session import new_work_folder
+from ledgerlens.session import staged_table
 
 KEPT_REASON = "kept_reason"
 
@@ -195,31 +195,28 @@ def run_cleaning_job(
     the amount check run before any output is written, so a bad amount fails
     the job without output.
     """
-    spark = raw.sparkSession
-    staging = new_work_folder(spark, "cleaning-labelled")
-    label_rows(raw, log_missing, on_bad_amount, keys).write.parquet(staging)
-    labelled = spark.read.parquet(staging)
-    counts = labelled.agg(
-        *report_aggregates(log_missing),
-        F.count(
-            F.when(
-                F.col(KEPT_REASON).isNull()
-                & ~_is_dropped(log_missing)
-                & F.col(S.AMOUNT).isNotNull()
-                & parse_amount(S.AMOUNT).isNull(),
-                F.lit(1),
-            )
-        ).alias("_bad_amounts"),
-    ).first()
-    report = {name: int(counts[name]) for name in REPORT_COLUMNS}
-    if counts["_bad_amounts"]:
-        examples = [r[S.AMOUNT] for r in bad_amount_rows(labelled, log_missing).select(S.AMOUNT).limit(5).collect()]
-        raise BadAmountError(f"{counts['_bad_amounts']} kept rows have an amount that is not a number, e.g. {examples}")
-    clean_rows(labelled, text_columns, log_missing, keys).write.mode("errorifexists").parquet(clean_path)
-    writer = rejected_rows(labelled, keys).write.mode("errorifexists")
-    if audit_partition_by_reason:
-        writer = writer.partitionBy(S.REASON)
-    writer.parquet(audit_path)
+    with staged_table(label_rows(raw, log_missing, on_bad_amount, keys), "cleaning-labelled") as labelled:
+        counts = labelled.agg(
+            *report_aggregates(log_missing),
+            F.count(
+                F.when(
+                    F.col(KEPT_REASON).isNull()
+                    & ~_is_dropped(log_missing)
+                    & F.col(S.AMOUNT).isNotNull()
+                    & parse_amount(S.AMOUNT).isNull(),
+                    F.lit(1),
+                )
+            ).alias("_bad_amounts"),
+        ).first()
+        report = {name: int(counts[name]) for name in REPORT_COLUMNS}
+        if counts["_bad_amounts"]:
+            examples = [r[S.AMOUNT] for r in bad_amount_rows(labelled, log_missing).select(S.AMOUNT).limit(5).collect()]
+            raise BadAmountError(f"{counts['_bad_amounts']} kept rows have an amount that is not a number, e.g. {examples}")
+        clean_rows(labelled, text_columns, log_missing, keys).write.mode("errorifexists").parquet(clean_path)
+        writer = rejected_rows(labelled, keys).write.mode("errorifexists")
+        if audit_partition_by_reason:
+            writer = writer.partitionBy(S.REASON)
+        writer.parquet(audit_path)
     return CleaningResult(clean_path, audit_path, report)
 
 

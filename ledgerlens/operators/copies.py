@@ -34,7 +34,7 @@ def expand_copies(counted: DataFrame, columns: list[str], first: int = 1, count_
         total.alias("_ll_total"),
         F.explode(F.sequence(F.lit(0), ((total - 1) / CHUNK).cast("long"))).alias("_ll_chunk"),
     )
-    spread = chunks.repartition(max(1, counted.sparkSession.sparkContext.defaultParallelism))
+    spread = chunks.repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     start = F.col("_ll_chunk") * CHUNK + F.lit(first)
     end = F.least(F.col("_ll_chunk") * CHUNK + F.lit(CHUNK), F.col("_ll_total")) + F.lit(first - 1)
     return spread.select(*columns, F.explode(F.sequence(start, end)).alias(COPY_INDEX))

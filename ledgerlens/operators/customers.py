@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import customer_features
 from ledgerlens.operators.ranking import global_positions
+from ledgerlens.session import reliable_checkpoint
 
 AVG_MARGIN = 0.3
 RETENTION_RATE = 0.5
@@ -97,7 +98,12 @@ def spend_threshold(features: DataFrame, quantile: float = HIGH_VALUE_QUANTILE)
 
 
 def label_high_value(features: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataFrame:
-    """Adds ``high_value``: 1 when total spend is strictly above the quantile."""
+    """Adds ``high_value``: 1 when total spend is strictly above the quantile.
+
+    The features are written to the shared folder first, so the lines behind
+    them are read once for the threshold, the labels and whatever follows.
+    """
+    features = reliable_checkpoint(features)
     threshold = spend_threshold(features, quantile).select("threshold")
     joined = attach_scalars(features, threshold)
     label = F.when(F.col("total_amount") > F.col("threshold"), F.lit(1)).otherwise(F.lit(0)).cast("int")
@@ -106,9 +112,8 @@ def label_high_value(features: DataFrame, quantile: float = HIGH_VALUE_QUANTILE)
 
 def customer_scorecard(sales: DataFrame) -> DataFrame:
     """Features, lifetime value, segmentation weight and high-value label per customer."""
-    features = customer_features(sales)
-    seg = segmentation(features).select(S.CLIENT, "weight")
-    labelled = label_high_value(features)
+    labelled = label_high_value(customer_features(sales))
+    seg = segmentation(labelled).select(S.CLIENT, "weight")
     return (
         lifetime_value(labelled)
         .join(seg, S.CLIENT)

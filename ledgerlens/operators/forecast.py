@@ -309,7 +309,12 @@ def forecast_demand(
         return _linear_forecast(arrays)
     if model != "additive":
         raise ValueError("model must be 'additive' or 'linear'")
-    spark = monthly.sparkSession
+    return fit_series(arrays)
+
+
+def fit_series(arrays: DataFrame) -> DataFrame:
+    """The additive model fitted to each series of ``arrays`` (see :func:`series_arrays`)."""
+    spark = arrays.sparkSession
     ship_library(spark)
     # Fitting is CPU-bound while the series table is small in bytes, so the
     # series are spread round-robin over a fixed number of tasks (adaptive
@@ -335,3 +340,51 @@ def forecast_demand(
         "yhat_lower",
         "yhat_upper",
     )
+
+
+HELD_OUT_MONTHS = 3
+
+
+def forecast_accuracy(monthly: DataFrame, held_out: int = HELD_OUT_MONTHS) -> DataFrame:
+    """How well each series' last months are forecast from the months before them.
+
+    Series with at least ``MIN_MONTHS + held_out`` months take part.  Per series:
+    mean absolute and root mean squared error over the held-out months, how many
+    of them the interval covers, and the mean absolute error of predicting the
+    mean of the fitted months instead.
+    """
+    series = series_arrays(monthly, MIN_MONTHS + held_out)
+    fit_months = F.size("history") - held_out
+    later = F.slice("history", fit_months + 1, held_out)
+    split = series.select(
+        S.CLIENT,
+        S.PRODUCT,
+        F.slice("history", F.lit(1), fit_months).alias("history"),
+        F.transform(later, lambda month: month["ds"]).alias("future"),
+    )
+    actual = monthly.select(S.CLIENT, S.PRODUCT, F.col(S.YEAR_MONTH).alias("ds"), F.col(S.QUANTITY).alias("actual"))
+    compared = fit_series(split).join(actual, [S.CLIENT, S.PRODUCT, "ds"])
+    future = F.col("kind") == "future"
+    error = F.when(future, F.abs(F.col("yhat") - F.col("actual")))
+    scored = compared.groupBy(S.CLIENT, S.PRODUCT).agg(
+        F.count("y").alias("fit_months"),
+        F.avg(error).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.count_if(future & F.col("actual").between(F.col("yhat_lower"), F.col("yhat_upper"))).alias("covered"),
+        F.avg("y").alias("mean"),
+        F.collect_list(F.when(future, F.col("actual"))).alias("later"),
+    )
+    misses = F.transform("later", lambda quantity: F.abs(quantity - F.col("mean")))
+    baseline = F.aggregate(misses, F.lit(0.0), lambda total, miss: total + miss) / held_out
+    # Equal errors may differ in their last bits, and the root mean square is never below the mean.
+    return scored.withColumn("rmse", F.greatest("rmse", "mae")).withColumn("baseline_mae", baseline).drop("mean", "later")
+
+
+def accuracy_by_length(accuracy: DataFrame) -> DataFrame:
+    """Mean errors and the covered share of held-out months, per number of fitted months."""
+    return accuracy.groupBy("fit_months").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.avg("mae").alias("mae"),
+        F.avg("baseline_mae").alias("baseline_mae"),
+        (F.avg("covered") / HELD_OUT_MONTHS).alias("coverage"),
+    )

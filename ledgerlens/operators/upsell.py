@@ -7,13 +7,10 @@ customer c has m, its largest total in T.  c's candidates are the products with
 popularity, then top_amount (both descending), then product name are
 recommended.
 
-Plan: the product side is one row per product.  When the catalogue is below a
-checked bound it is broadcast and the non-equi condition runs as a broadcast
-nested-loop join against the customer maxima, which stay partitioned; the
-per-customer top-n is a window limited per partition (WindowGroupLimit).
-Above the bound each product gets the range of customer maxima for which it
-is in the top n (a prefix scan over the ranking), and customers join those
-ranges through buckets of their maximum (see ``_upsell_by_levels``).
+Plan: customers are never compared with every product.  Each product gets the
+range of customer maxima for which it is in the top n (a prefix scan over the
+ranking), and customers join those ranges through buckets of their maximum
+(see ``_upsell_by_levels``), which costs about customers x n.
 """
 
 from __future__ import annotations
@@ -29,11 +26,6 @@ from ledgerlens.session import reliable_checkpoint, ship_library
 
 TOP_N = 5
 
-# Largest product catalogue broadcast and compared with every customer (the
-# theta join costs customers x products comparisons); larger catalogues take
-# the exact interval path, which costs about customers x top_n.
-BROADCAST_PRODUCT_LIMIT = 2_000
-
 NO_HISTORY = "no_history"
 NO_OPPORTUNITY = "no_opportunity"
 OK = "ok"
@@ -43,22 +35,6 @@ def _ranking():
     return [F.col("popularity").desc(), F.col("top_amount").desc(), F.col(S.PRODUCT).asc()]
 
 
-def _candidates(totals: DataFrame, n: int, broadcast_limit: int, clients: DataFrame | None = None) -> DataFrame:
-    """Customer maxima joined to the products they may be offered.
-
-    The broadcast branch keeps every candidate; the bucketed branch keeps only
-    the products that can reach a customer's top n, which the ranking step
-    then orders the same way.
-    """
-    stats = product_stats(totals)
-    maxima = customer_max_spend(totals)
-    if clients is not None:
-        maxima = maxima.join(clients.select(S.CLIENT), S.CLIENT, "left_semi")
-    if stats.count() <= broadcast_limit:
-        return maxima.join(F.broadcast(stats), F.col("top_amount") > F.col("max_amount"))
-    return _upsell_by_levels(maxima, stats, n)
-
-
 def _cut_values(stats: DataFrame, n: int) -> DataFrame:
     """Add ``_cut``: the n-th largest top_amount among the better-ranked products.
 
@@ -69,7 +45,7 @@ def _cut_values(stats: DataFrame, n: int) -> DataFrame:
     """
     spark = stats.sparkSession
     ship_library(spark)
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = reliable_checkpoint(
         stats.select(S.PRODUCT, "top_amount", "popularity")
         .repartitionByRange(parts, *_ranking())
@@ -122,7 +98,7 @@ def _cut_values(stats: DataFrame, n: int) -> DataFrame:
 
 
 def _upsell_by_levels(maxima: DataFrame, stats: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Exact candidates for a catalogue too large to compare with every customer.
+    """Customer maxima joined to the products that can reach their top n.
 
     A product can be in a customer's top n only if fewer than n better-ranked
     products also qualify.  With ``cut`` the n-th largest top_amount among the
@@ -165,18 +141,16 @@ def _upsell_by_levels(maxima: DataFrame, stats: DataFrame, n: int = TOP_N) -> Da
     )
 
 
-def recommend_upsell(
-    totals: DataFrame,
-    n: int = TOP_N,
-    broadcast_limit: int = BROADCAST_PRODUCT_LIMIT,
-    clients: DataFrame | None = None,
-) -> DataFrame:
+def recommend_upsell(totals: DataFrame, n: int = TOP_N, clients: DataFrame | None = None) -> DataFrame:
     """One row per (client, rank): product, amount (= top_amount), popularity.
 
     ``clients`` restricts the answer to some clients; product statistics
     always come from every client's totals.
     """
-    cand = _candidates(totals, n, broadcast_limit, clients)
+    maxima = customer_max_spend(totals)
+    if clients is not None:
+        maxima = maxima.join(clients.select(S.CLIENT), S.CLIENT, "left_semi")
+    cand = _upsell_by_levels(maxima, product_stats(totals), n)
     w = Window.partitionBy(S.CLIENT).orderBy(*_ranking())
     ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
@@ -222,24 +196,11 @@ def products_above(maxima: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def upsell_status(totals: DataFrame, clients: DataFrame, broadcast_limit: int = BROADCAST_PRODUCT_LIMIT) -> DataFrame:
-    """For each distinct requested client: no_history, no_opportunity or ok, and the candidate count.
-
-    Candidates are counted against the broadcast catalogue when it is below
-    the checked bound, else by the two distributed rankings of
-    :func:`products_above`.
-    """
+def upsell_status(totals: DataFrame, clients: DataFrame) -> DataFrame:
+    """For each distinct requested client: no_history, no_opportunity or ok, and the candidate count."""
     wanted = clients.select(S.CLIENT).where(F.col(S.CLIENT).isNotNull()).distinct()
     maxima = customer_max_spend(totals).join(wanted, S.CLIENT, "left_semi")
-    stats = product_stats(totals)
-    if stats.count() <= broadcast_limit:
-        above = (
-            maxima.join(F.broadcast(stats), F.col("top_amount") > F.col("max_amount"), "left")
-            .groupBy(S.CLIENT, "max_amount")
-            .agg(F.count(S.PRODUCT).cast("long").alias("candidates"))
-        )
-    else:
-        above = products_above(maxima, stats)
+    above = products_above(maxima, product_stats(totals))
     counted = wanted.join(above, S.CLIENT, "left")
     status = (
         F.when(F.col("max_amount").isNull(), F.lit(NO_HISTORY))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schema as S
 from ledgerlens.functions.parsing import parse_amount
 from ledgerlens.operators import cleaning as C
-from ledgerlens.session import new_work_folder
+from ledgerlens.session import new_work_folder, reliable_checkpoint, staged_table
 from ledgerlens.sources.tables import read_workbook_files
 from ledgerlens.sources.workbooks import ingest_workbooks, stream_workbooks
 from ledgerlens.streaming import cleaning as SC
@@ -48,27 +48,27 @@ def workbook_report(files: DataFrame, labelled: DataFrame, log_missing: bool = F
 def clean_workbook_files(files: DataFrame, out_folder: str, log_missing: bool = False) -> dict:
     """Ingest, clean and write the clean table, the audit table and the per-file report.
 
-    Every workbook is parsed once: the labelled rows are written as a
-    staging table in the shared folder and read back for the checks and the
-    three outputs.  Fails before writing any output when a kept row's amount
+    Every workbook is parsed once: its rows, and then the labelled rows, are
+    staged as tables in the shared folder until the three outputs are written.  Fails before writing any output when a kept row's amount
     is not a number.
     """
-    spark = files.sparkSession
-    staging = new_work_folder(spark, "workbooks-labelled")
-    label_workbook_rows(ingest_workbooks(files), log_missing).write.parquet(staging)
-    labelled = spark.read.parquet(staging)
-    clean = SC.clean_projection(labelled, ROW_ID, log_missing)
-    q = F.col(S.QUANTITY)
-    kept = labelled.where(F.col(S.REASON).isNull() & ~(q.isNull() | F.isnan(q)))
-    bad = kept.where(F.col(S.AMOUNT).isNotNull() & parse_amount(S.AMOUNT).isNull()).limit(5).collect()
-    if bad:
-        raise C.BadAmountError(f"kept workbook rows have an amount that is not a number, e.g. {[r[S.AMOUNT] for r in bad]}")
-    paths = {name: f"{out_folder}/{name}" for name in ("clean", "rejected", "report")}
-    clean.write.mode("errorifexists").parquet(paths["clean"])
-    labelled.where(F.col(S.REASON).isNotNull()).select(*ROW_ID, *S.RAW_COLUMNS, S.REASON).write.mode(
-        "errorifexists"
-    ).parquet(paths["rejected"])
-    workbook_report(files, labelled, log_missing).write.mode("errorifexists").parquet(paths["report"])
+    # Ingested rows are staged before they are labelled: labelling reads them twice.
+    with (
+        staged_table(ingest_workbooks(files), "workbooks-ingested") as rows,
+        staged_table(label_workbook_rows(rows, log_missing), "workbooks-labelled") as labelled,
+    ):
+        clean = SC.clean_projection(labelled, ROW_ID, log_missing)
+        q = F.col(S.QUANTITY)
+        kept = labelled.where(F.col(S.REASON).isNull() & ~(q.isNull() | F.isnan(q)))
+        bad = kept.where(F.col(S.AMOUNT).isNotNull() & parse_amount(S.AMOUNT).isNull()).limit(5).collect()
+        if bad:
+            raise C.BadAmountError(f"kept workbook rows have an amount that is not a number, e.g. {[r[S.AMOUNT] for r in bad]}")
+        paths = {name: f"{out_folder}/{name}" for name in ("clean", "rejected", "report")}
+        clean.write.mode("errorifexists").parquet(paths["clean"])
+        labelled.where(F.col(S.REASON).isNotNull()).select(*ROW_ID, *S.RAW_COLUMNS, S.REASON).write.mode(
+            "errorifexists"
+        ).parquet(paths["rejected"])
+        workbook_report(files, labelled, log_missing).write.mode("errorifexists").parquet(paths["report"])
     return paths
 
 
@@ -93,7 +93,7 @@ def workbook_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per uploaded workbook: rows, kept, rejected per reason and dropped unlogged."""
     files = read_workbook_files(spark, folder)
-    return workbook_report(files, label_workbook_rows(ingest_workbooks(files)))
+    return workbook_report(files, label_workbook_rows(reliable_checkpoint(ingest_workbooks(files))))
 
 
 def load_new_workbooks(spark: SparkSession, landing: str, table_folder: str) -> None:

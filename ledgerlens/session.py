@@ -6,6 +6,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,3 +107,20 @@ def ship_library(spark: SparkSession) -> None:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def staged_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` written once to a fresh folder of the shared folder and read back.
+
+    The folder is deleted at the end of the ``with`` block, also when the job
+    inside fails, so results must be written elsewhere before.
+    """
+    spark = df.sparkSession
+    folder = new_work_folder(spark, label)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -63,7 +63,7 @@ def test_upsell_matches_hand_worked_lists(spark, sales):
     assert status == {"Ann Cafe": ("ok", 2), "Bay Thai": ("no_opportunity", 0), "Nobody": ("no_history", 0)}
 
 
-def test_upsell_bucketed_path_equals_broadcast_path(spark):
+def test_upsell_equals_brute_force(spark):
     # Many clients and products with spread-out spend (made-up numbers).
     import random
 
@@ -74,12 +74,8 @@ def test_upsell_bucketed_path_equals_broadcast_path(spark):
             rows.append((f"client {c:02d}", f"product {p:02d}", float(rng.randint(1, 5)), float(rng.randint(1, 500))))
     totals = spark.createDataFrame(rows, "client_name string, product string, quantity double, amount double")
     direct = sorted(tuple(r) for r in U.recommend_upsell(totals).collect())
-    bucketed = sorted(tuple(r) for r in U.recommend_upsell(totals, broadcast_limit=-1).collect())
-    assert direct == bucketed
     asked = totals.select("client_name").distinct().union(spark.createDataFrame([("nobody",)], "client_name string"))
-    status_small = sorted(tuple(r) for r in U.upsell_status(totals, asked).collect())
-    status_large = sorted(tuple(r) for r in U.upsell_status(totals, asked, broadcast_limit=-1).collect())
-    assert status_small == status_large
+    status = {r.client_name: (r.status, r.candidates) for r in U.upsell_status(totals, asked).collect()}
     # Brute force over the definition.
     stats = {}
     for c, p, _, a in rows:
@@ -93,6 +89,8 @@ def test_upsell_bucketed_path_equals_broadcast_path(spark):
         cands = sorted((-pop, -top, p) for p, (top, pop) in stats.items() if top > m)[:5]
         expected += [(c, i + 1, p, -nt, -npop) for i, (npop, nt, p) in enumerate(cands)]
     assert direct == sorted(expected)
+    counts = {c: sum(top > m for top, _ in stats.values()) for c, m in best.items()}
+    assert status == {c: ("ok" if k else "no_opportunity", k) for c, k in counts.items()} | {"nobody": ("no_history", 0)}
 
 
 def test_baskets_itemsets_rules_and_cross_sell(spark, sales):

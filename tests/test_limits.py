@@ -42,8 +42,7 @@ def test_rules_of_a_set_with_21_items(spark):
 def test_upsell_for_unknown_clients_has_no_rows(spark):
     totals = spark.createDataFrame([("a", "x", 1.0, 5.0), ("b", "y", 1.0, 9.0)], f"{S.CLIENT} string, {S.PRODUCT} string, {S.QUANTITY} double, {S.AMOUNT} double")
     nobody = spark.createDataFrame([("z",)], f"{S.CLIENT} string")
-    for limit in (-1, 100):
-        assert U.recommend_upsell(totals, broadcast_limit=limit, clients=nobody).count() == 0
+    assert U.recommend_upsell(totals, clients=nobody).count() == 0
 
 
 @pytest.mark.parametrize("months", [3, 4, 6, 12, 24])

@@ -1,4 +1,8 @@
-from ledgerlens.session import new_work_folder, reliable_checkpoint, shared_dir
+import os
+
+import pytest
+
+from ledgerlens.session import new_work_folder, reliable_checkpoint, shared_dir, staged_table
 
 
 def test_work_folders_are_fresh_and_under_the_shared_folder(spark):
@@ -12,3 +16,17 @@ def test_reliable_checkpoint_cuts_lineage(spark):
     saved = reliable_checkpoint(df)
     assert sorted(r.v for r in saved.collect()) == [i * 2 for i in range(10)]
     assert "Project" not in saved._jdf.queryExecution().analyzed().toString()
+
+
+def test_staged_table_is_deleted_after_success_and_failure(spark):
+    def folders():
+        return set(os.listdir(shared_dir(spark).removeprefix("file:")))
+
+    before = folders()
+    with staged_table(spark.range(5), "staged") as table:
+        assert table.count() == 5
+        assert len(folders() - before) == 1
+    with pytest.raises(RuntimeError):
+        with staged_table(spark.range(5), "staged"):
+            raise RuntimeError
+    assert folders() == before
