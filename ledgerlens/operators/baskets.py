@@ -28,8 +28,6 @@ TOP_N = 5
 # Splits of one frequent set that a row expands into at once; a set of k items has 2^k - 2.
 SPLIT_BITS = 12
 
-STABILITY_MEASURES = {"support": "double", "confidence": "double", "is_rule": "boolean", "years_found": "long"}
-
 
 def baskets(sales: DataFrame) -> DataFrame:
     """One row per invoice with at least one named product: sorted distinct items bought."""
@@ -248,13 +246,11 @@ def rule_stability(sales: DataFrame, min_support: float = MIN_SUPPORT) -> DataFr
     rules = rules.withColumn("together", F.array_sort(F.concat("antecedent", "consequent")))
     sets = rules.select(F.explode(F.array("antecedent", "together")).alias("items")).distinct()
     counts = reliable_checkpoint(_set_counts(basket_df, sets))
-    years = F.explode(F.create_map(*[F.lit(x) for pair in sorted(sizes.items()) for x in pair])) if sizes else None
-    if years is None:
-        return found.select("*", *[F.lit(None).cast(t).alias(c) for c, t in STABILITY_MEASURES.items()])
+    years = sales.sparkSession.createDataFrame(sorted(sizes.items()), "year int, baskets long")
     both = counts.select("year", F.col("items").alias("together"), F.col("count").alias("both"))
     first = counts.select("year", F.col("items").alias("antecedent"), F.col("count").alias("first"))
     return (
-        rules.select("*", years.alias("year", "baskets"))
+        rules.crossJoin(F.broadcast(years))
         .join(both, ["year", "together"], "left")
         .join(first, ["year", "antecedent"], "left")
         .select(

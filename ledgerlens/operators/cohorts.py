@@ -59,7 +59,8 @@ def customer_segments(features: DataFrame, segments: int = SEGMENTS, seed: int =
     """Customers in ``segments`` groups of like quantity, spend and frequency; group 1 spends most on average.
 
     Clusters are found by k-means on the standardised logarithms of the
-    features.  Customers with equal features share a segment.
+    features.  Customers with equal features share a segment; with fewer distinct
+    customers than segments, each is a segment of its own.
     """
     spark = features.sparkSession
     logs = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"log_{c}") for c in SEGMENT_FEATURES]
@@ -68,13 +69,15 @@ def customer_segments(features: DataFrame, segments: int = SEGMENTS, seed: int =
     placed = reliable_checkpoint(
         features.select(S.CLIENT, *SEGMENT_FEATURES, *logs).repartition(parts, S.CLIENT).sortWithinPartitions(S.CLIENT)
     )
-    if placed.isEmpty():
-        return features.select(S.CLIENT, F.lit(None).cast("int").alias("segment"), *SEGMENT_FEATURES)
-    vectors = VectorAssembler(inputCols=[f"log_{c}" for c in SEGMENT_FEATURES], outputCol="logs").transform(placed)
-    scaler = StandardScaler(inputCol="logs", outputCol="scaled", withMean=True).fit(vectors)
-    points = scaler.transform(vectors)
-    model = KMeans(k=segments, featuresCol="scaled", predictionCol="cluster", maxIter=200, tol=1e-6, seed=seed).fit(points)
-    found = model.transform(points).select(S.CLIENT, "cluster", *SEGMENT_FEATURES)
+    names = [f"log_{c}" for c in SEGMENT_FEATURES]
+    if placed.select(*names).distinct().limit(segments).count() < segments:
+        clustered = placed.withColumn("cluster", F.struct(*names))
+    else:
+        vectors = VectorAssembler(inputCols=names, outputCol="logs").transform(placed)
+        points = StandardScaler(inputCol="logs", outputCol="scaled", withMean=True).fit(vectors).transform(vectors)
+        means = KMeans(k=segments, featuresCol="scaled", predictionCol="cluster", maxIter=200, tol=1e-6, seed=seed)
+        clustered = means.fit(points).transform(points)
+    found = clustered.select(S.CLIENT, "cluster", *SEGMENT_FEATURES)
     spend = found.groupBy("cluster").agg(F.avg("total_amount").alias("mean_amount"))
     order = Window.orderBy(F.col("mean_amount").desc(), "cluster")
     numbers = spend.select("cluster", F.row_number().over(order).alias("segment"))

@@ -12,15 +12,16 @@ the first future date falls inside the last observed month; with
 
 Models:
 
-* ``"additive"`` (default): a piecewise-linear trend with changepoints in the
-  first 80% of the history and a shrinkage prior on the slope changes, plus
-  yearly Fourier terms (order 10) when the history spans two years, fitted by
-  maximum a posteriori estimation (Taylor and Letham, *Forecasting at Scale*,
-  2018).  80% intervals come from the residual noise plus simulated future
-  slope changes, seeded per series.  The fit runs in NumPy inside
-  ``mapInPandas``: each series is first collected into one row (its length is
-  bounded by the number of months, not by the number of lines), and many
-  series are fitted per Arrow batch.
+* ``"additive"`` (default): a level, a trend whose slope may bend at every month
+  and, with two years of history, a yearly season.  It is a Gaussian process
+  (Rasmussen and Williams, 2006): how strong trend and season are against the
+  noise is averaged over a grid of strengths, each weighted by how well it
+  explains the history.  Short or noisy series so stay near their mean instead of
+  running off along a chance slope.  The 80% interval is exact for this model and
+  covers noise, the error of the fit and future bends.  The fit runs in NumPy
+  inside ``mapInPandas``: each series is first collected into one row (its length
+  is bounded by the number of months, not by the number of lines), and many series
+  are fitted per Arrow batch.
 * ``"linear"``: least squares on the day number, computed with
   ``regr_slope`` / ``regr_intercept`` entirely in Spark SQL.
 """
@@ -37,17 +38,18 @@ from ledgerlens.session import ship_library
 
 PERIODS = 3
 MIN_MONTHS = 2
-INTERVAL_WIDTH = 0.8
-CHANGEPOINT_RANGE = 0.8
-MAX_CHANGEPOINTS = 25
-CHANGEPOINT_PRIOR_SCALE = 0.05
-SEASONALITY_PRIOR_SCALE = 10.0
-YEARLY_ORDER = 10
-YEARLY_PERIOD_DAYS = 365.25
-UNCERTAINTY_SAMPLES = 200
-MAP_ROUNDS = 5
+YEAR_DAYS = 365.25
+# Normal quantile at 0.9: the upper end of an 80% interval.
+QUANTILE = 1.2815515655446004
+# Monthly history tells at most six waves a year apart.
+YEARLY_WAVES = 6
+# Tried strengths of trend (per year) and season, in standard deviations of the noise.
+TREND_STRENGTHS = [0, 0.3, 1, 3, 10, 30, 100]
+SEASON_STRENGTHS = [0, 0.3, 1, 3, 10]
+# Variance that a year of bends adds to the slope, against that of the slope itself.
+BENDING = 0.1
 # Observations that the spread of a series counts for in its noise variance.
-SPREAD_WEIGHT = 2.0
+SPREAD_WEIGHT = 0.7
 
 FORECAST = "forecast"
 TOO_SHORT = "too_short"
@@ -105,116 +107,57 @@ def forecast_calendar(monthly: DataFrame, periods: int = PERIODS, anchor: str =
     return history.unionByName(future)
 
 
-def _series_seed(client: str, product: str) -> int:
-    import zlib
-
-    return zlib.crc32(f"{client}\x00{product}".encode("utf-8")) & 0x7FFFFFFF
-
-
-def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray, seed: int):
+def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray):
     """Fit one series and return (dates, trend, yhat, lower, upper) for history + future.
 
-    ``ds`` and ``future`` are numpy datetime64[D] arrays; ``y`` is float.
+    ``ds`` and ``future`` are numpy datetime64[D] arrays; ``y`` is float and has
+    two values or more.
     """
-    all_ds = np.concatenate([ds, future])
-    day0 = ds[0]
-    span = float((ds[-1] - day0).astype("int64")) or 1.0
-    t_hist = (ds - day0).astype("int64") / span
-    t_all = (all_ds - day0).astype("int64") / span
-    scale = float(np.max(np.abs(y))) or 1.0
-    yy = y / scale
-    n = len(yy)
-
-    # Changepoints: evenly spaced history dates within the first 80% of it.
-    hist_cp = int(np.floor(n * CHANGEPOINT_RANGE))
-    n_cp = min(MAX_CHANGEPOINTS, max(hist_cp - 1, 0))
-    if n_cp > 0:
-        idx = np.linspace(0, hist_cp - 1, n_cp + 1).round().astype(int)[1:]
-        cps = t_hist[idx]
-    else:
-        cps = np.zeros(0)
-
-    # Yearly terms only with two years of history, and never more of them
-    # than the observed calendar months can tell apart: monthly sampling
-    # aliases high orders onto the base level.
-    months_seen = len(set(((ds.astype("datetime64[M]").astype("int64")) % 12).tolist()))
-    order = min(YEARLY_ORDER, months_seen // 2)
-    yearly = float((ds[-1] - day0).astype("int64")) >= 2 * YEARLY_PERIOD_DAYS and order > 0
-
-    def design(t, days):
-        cols = [np.ones_like(t), t]
-        cols += [np.where(t >= c, t - c, 0.0) for c in cps]
-        if yearly:
-            for k in range(1, order + 1):
-                angle = 2 * np.pi * k * days / YEARLY_PERIOD_DAYS
-                cols += [np.sin(angle), np.cos(angle)]
-        return np.column_stack(cols)
-
-    days_hist = (ds - np.datetime64("1970-01-01")).astype("int64").astype(float)
-    days_all = (all_ds - np.datetime64("1970-01-01")).astype("int64").astype(float)
-    X = design(t_hist, days_hist)
-    p = X.shape[1]
-
-    # MAP by iteratively reweighted ridge: Laplace prior on slope changes
-    # (scale 0.05), Normal(0, 10) on seasonal terms and a nearly flat prior on
-    # the base level and slope; the noise variance is re-estimated each round.
-    var_y = float(np.var(yy))
-    sigma2 = max(var_y, 1e-4)
-    floor = 1e-4 * max(var_y, 1e-2)
-    delta = np.full(len(cps), CHANGEPOINT_PRIOR_SCALE)
-    XtX = X.T @ X
-    Xty = X.T @ yy
-    prec = np.zeros(p)
-    prec[0:2] = 1e-6
-    prec[2 + len(cps) :] = 1.0 / SEASONALITY_PRIOR_SCALE**2
-    beta = np.zeros(p)
-    for _ in range(MAP_ROUNDS):
-        prec[2 : 2 + len(cps)] = 1.0 / (CHANGEPOINT_PRIOR_SCALE * np.maximum(np.abs(delta), 1e-3))
-        beta = np.linalg.solve(XtX + sigma2 * np.diag(prec), Xty)
-        delta = beta[2 : 2 + len(cps)]
-        resid = yy - X @ beta
-        sigma2 = max(float(resid @ resid) / n, floor)
-
-    Xa = design(t_all, days_all)
-    trend_cols = 2 + len(cps)
-    trend = Xa[:, :trend_cols] @ beta[:trend_cols]
-    yhat = Xa @ beta
-
-    # Noise variance: the fit has used up most of the freedom of a short series,
-    # so residuals count against the degrees of freedom left, and two more
-    # observations stand for the spread of the series itself.
-    inverse = np.linalg.inv(XtX + sigma2 * np.diag(prec))
-    left = max(n - float(np.trace(inverse @ XtX)), 0.0)
-    resid = yy - X @ beta
-    freedom = left + SPREAD_WEIGHT
-    noise = max((float(resid @ resid) + SPREAD_WEIGHT * var_y * n / max(n - 1, 1)) / freedom, floor)
-
-    # Uncertainty: noise and the error of the fitted line everywhere, which grows
-    # away from the history, plus future slope changes drawn from a
-    # Laplace distribution with the fitted changes' mean size, occurring at
-    # the historical changepoint rate.
-    z = 1.2815515655446004  # standard normal quantile at 0.9
+    dates, n = np.concatenate([ds, future]), len(ds)
+    t = (dates - ds[0]).astype(float) / YEAR_DAYS
+
+    # Covariance of any two dates under a trend and a season of strength 1.
+    times = np.unique(t)
+    bends = np.maximum(t[:, None] - times[:-1], 0) * np.sqrt(BENDING * np.diff(times))
+    trend_cov = np.outer(t, t) + bends @ bends.T
+    waves = np.arange(1, YEARLY_WAVES + 1)
+    shares = 1 / waves**2
+    season_cov = np.cos(2 * np.pi * (t[:, None] - t)[..., None] * waves) @ (shares / shares.sum())
+
+    # One model per pair of strengths; all are fitted at once along the first axis.
+    seasons = SEASON_STRENGTHS if t[n - 1] >= 2 else [0]
+    trend, season = (g.reshape(-1, 1, 1) for g in np.meshgrid(TREND_STRENGTHS, seasons))
+    trend_part = trend**2 * trend_cov
+    cov = trend_part + season**2 * season_cov
+    observed = np.eye(n) + cov[:, :n, :n]
+    inverse = np.linalg.inv(observed)
+    total = inverse.sum(axis=(1, 2))
+    level = (inverse.sum(axis=2) @ y / total)[:, None]
+    resid = y - level
+    weights = (inverse @ resid[..., None])[..., 0]
+
+    spread = max(float(np.var(y, ddof=1)), 1e-8 * max(float(np.abs(y).max()), 1.0) ** 2)
+    freedom = SPREAD_WEIGHT + n - 1
+    noise = (SPREAD_WEIGHT * spread + (resid * weights).sum(axis=1)) / freedom
+
+    # Share of each model: its likelihood, with less trust in strong effects beforehand.
+    score = -0.5 * (np.linalg.slogdet(observed)[1] + np.log(total) + freedom * np.log(noise))
+    score -= np.log1p(trend).ravel() + np.log1p(season).ravel()
+    share = np.exp(score - score.max())
+    share /= share.sum()
+
+    cross = cov[:, :, :n]
+    fitted = level + (cross @ weights[..., None])[..., 0]
+    fitted_trend = level + (trend_part[:, :, :n] @ weights[..., None])[..., 0]
+    known = cross @ inverse
+    variance = 1 + np.diagonal(cov, axis1=1, axis2=2) - (known * cross).sum(axis=2)
+    variance += (1 - known.sum(axis=2)) ** 2 / total[:, None]
+    yhat = share @ fitted
+    sigma = np.sqrt(share @ (noise[:, None] * variance + (fitted - yhat) ** 2))
     # The noise is itself an estimate: widen to Student's t (its expansion in 1 / freedom).
-    wider = 1 + (z**2 + 1) / (4 * freedom) + (5 * z**4 + 16 * z**2 + 3) / (96 * freedom**2)
-    sigma = wider * np.sqrt(noise * (1.0 + np.sum((Xa @ inverse) * Xa, axis=1)))
-    m = len(all_ds)
-    mean_delta = float(np.mean(np.abs(delta))) if len(delta) else 0.0
-    rate = len(cps) / max(n, 1)
-    future_mask = t_all > 1.0
-    n_future = int(future_mask.sum())
-    if mean_delta <= 0 or not n_future:
-        # Noise only: the interval is exact, no simulation needed.
-        lower, upper = yhat - z * sigma, yhat + z * sigma
-    else:
-        rng = np.random.default_rng(seed)
-        extra = np.zeros((UNCERTAINTY_SAMPLES, m))
-        step = np.diff(np.concatenate([[1.0], t_all[future_mask]]))
-        jumps = rng.random((UNCERTAINTY_SAMPLES, n_future)) < rate
-        size = rng.laplace(0.0, mean_delta, (UNCERTAINTY_SAMPLES, n_future)) * jumps
-        extra[:, future_mask] = np.cumsum(np.cumsum(size, axis=1) * step, axis=1)
-        sims = yhat + extra + rng.normal(0.0, sigma, (UNCERTAINTY_SAMPLES, m))
-        lower, upper = np.quantile(sims, [(1 - INTERVAL_WIDTH) / 2, 1 - (1 - INTERVAL_WIDTH) / 2], axis=0)
-    return all_ds, trend * scale, yhat * scale, lower * scale, upper * scale
+    z = QUANTILE
+    half = z * sigma * (1 + (z**2 + 1) / (4 * freedom) + (5 * z**4 + 16 * z**2 + 3) / (96 * freedom**2))
+    return dates, share @ fitted_trend, yhat, yhat - half, yhat + half
 
 
 _EPOCH = "1970-01-01"
@@ -230,7 +173,7 @@ def _fit_batches(batches):
             ds = np.asarray(days, dtype="int64").astype("datetime64[D]")
             y = np.asarray(ys, dtype=float)
             fut = np.asarray(future, dtype="int64").astype("datetime64[D]")
-            dates, trend, yhat, lower, upper = fit_additive(ds, y, fut, _series_seed(client, product))
+            dates, trend, yhat, lower, upper = fit_additive(ds, y, fut)
             m, n_hist = len(dates), len(ds)
             parts["client"].append(np.full(m, client, dtype=object))
             parts["product"].append(np.full(m, product, dtype=object))
@@ -239,8 +182,8 @@ def _fit_batches(batches):
             parts["y"].append(np.concatenate([y, np.full(m - n_hist, np.nan)]))
             parts["trend"].append(trend)
             parts["yhat"].append(yhat)
-            parts["lower"].append(np.minimum(lower, yhat))
-            parts["upper"].append(np.maximum(upper, yhat))
+            parts["lower"].append(lower)
+            parts["upper"].append(upper)
         if not parts["client"]:
             continue
         joined = {k: np.concatenate(v) for k, v in parts.items()}
@@ -287,12 +230,11 @@ def _linear_forecast(arrays: DataFrame) -> DataFrame:
     resid = with_fit.where(F.col("kind") == "history").groupBy(S.CLIENT, S.PRODUCT).agg(
         F.sqrt(F.avg(F.pow(F.col("y") - F.col("yhat"), 2))).alias("_sd")
     )
-    z = 1.2815515655446004  # standard normal quantile at 0.9
     return with_fit.join(resid, [S.CLIENT, S.PRODUCT]).select(
         S.CLIENT, S.PRODUCT, "ds", "kind", "y",
         F.col("yhat").alias("trend"), "yhat",
-        (F.col("yhat") - F.lit(z) * F.col("_sd")).alias("yhat_lower"),
-        (F.col("yhat") + F.lit(z) * F.col("_sd")).alias("yhat_upper"),
+        (F.col("yhat") - F.lit(QUANTILE) * F.col("_sd")).alias("yhat_lower"),
+        (F.col("yhat") + F.lit(QUANTILE) * F.col("_sd")).alias("yhat_upper"),
     )
 
 

@@ -50,9 +50,9 @@ def test_forecast_interval_holds_the_next_month_about_eight_times_in_ten(months)
     rng = np.random.default_rng(months)
     days = np.arange(np.datetime64("2021-01"), np.datetime64("2021-01") + months + 1).astype("datetime64[D]")
     inside = 0
-    for i in range(400):
+    for _ in range(400):
         y = rng.poisson(20, months + 1).astype(float)
-        lower, upper = (bound[-1] for bound in fit_additive(days[:-1], y[:-1], days[-1:], i)[3:])
+        lower, upper = (bound[-1] for bound in fit_additive(days[:-1], y[:-1], days[-1:])[3:])
         inside += lower <= y[-1] <= upper
     assert 0.7 <= inside / 400 <= 0.9
 
