@@ -4,7 +4,7 @@ Model: estimate = global mean + client bias + product bias + the dot product
 of client and product factor vectors, clipped to the rating scale
 [0, scale_max] (Koren, Bell and Volinsky, 2009).  Biases are damped means of
 the residuals, computed by aggregation; the factors come from MLlib's ALS
-fitted on what the biases leave over.  A client or product missing from the
+fitted on what the biases leave over, averaged per client and product.  A client or product missing from the
 training rows contributes no bias and no factors.
 
 Names are mapped to compact 32-bit ids by their rank in sorted order
@@ -43,6 +43,12 @@ TOP_N = 5
 # at once; larger catalogues are scored block by block.
 PRODUCT_BLOCK = 50_000
 
+# Scores a task holds at once.
+SCORES_AT_ONCE = 5_000_000
+
+# Decimals of an estimate that are the same on every run.
+DECIMALS = 4
+
 
 def ratings(sales: DataFrame) -> DataFrame:
     """One row per line with both names: client, product, rating = quantity, and scale_max."""
@@ -102,40 +108,38 @@ def fit_factors(
 
     ``train`` has client_name, product, rating and scale_max.
     """
-    # Sums are exact decimals so that the biases do not depend on row order.
+    # One row per client and product from here on: however many lines a client
+    # has, it weighs no more than the catalogue.  Sums are exact decimals, so that
+    # the biases do not depend on row order.
     exact = "decimal(38,18)"
-    stats = train.agg(
-        F.sum(F.col("rating").cast(exact)).alias("total"),
-        F.count(F.lit(1)).alias("n"),
-        F.max("scale_max").alias("scale_max"),
-    ).first()
+    pairs = reliable_checkpoint(
+        train.groupBy(S.CLIENT, S.PRODUCT).agg(
+            F.sum(F.col("rating").cast(exact)).alias("total"),
+            F.count(F.lit(1)).alias("n"),
+            F.max("scale_max").alias("scale_max"),
+        )
+    )
+    stats = pairs.agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.max("scale_max").alias("scale_max")).first()
     mu = float(stats["total"] / stats["n"]) if stats["n"] else 0.0
     scale_max = float(stats["scale_max"]) if stats["scale_max"] is not None else 0.0
-    centred = train.withColumn("_r", F.col("rating") - F.lit(mu))
-    product_bias = train.groupBy(S.PRODUCT).agg(
-        (
-            (F.sum(F.col("rating").cast(exact)).cast("double") - F.count(F.lit(1)) * F.lit(mu))
-            / (F.lit(PRODUCT_BIAS_DAMPING) + F.count(F.lit(1)))
-        ).alias("b_product")
+    above_mean = F.sum("total").cast("double") - F.sum("n") * F.lit(mu)
+    product_bias = reliable_checkpoint(
+        pairs.groupBy(S.PRODUCT).agg((above_mean / (F.lit(PRODUCT_BIAS_DAMPING) + F.sum("n"))).alias("b_product"))
     )
-    with_pb = centred.join(product_bias, S.PRODUCT)
-    client_bias = with_pb.groupBy(S.CLIENT).agg(
-        (
-            (
-                F.sum(F.col("rating").cast(exact)).cast("double")
-                - F.count(F.lit(1)) * F.lit(mu)
-                - F.sum(F.col("b_product").cast(exact)).cast("double")
-            )
-            / (F.lit(CLIENT_BIAS_DAMPING) + F.count(F.lit(1)))
-        ).alias("b_client")
+    with_pb = pairs.join(product_bias, S.PRODUCT)
+    explained = F.sum((F.col("b_product") * F.col("n")).cast(exact)).cast("double")
+    client_bias = reliable_checkpoint(
+        with_pb.groupBy(S.CLIENT).agg(
+            ((above_mean - explained) / (F.lit(CLIENT_BIAS_DAMPING) + F.sum("n"))).alias("b_client")
+        )
     )
-    client_ids = reliable_checkpoint(name_ids(train, S.CLIENT))
-    product_ids = reliable_checkpoint(name_ids(train, S.PRODUCT))
+    client_ids = reliable_checkpoint(name_ids(client_bias, S.CLIENT))
+    product_ids = reliable_checkpoint(name_ids(product_bias, S.PRODUCT))
+    mean = F.col("total").cast("double") / F.col("n")
     residual = (
-        with_pb.join(client_bias, S.CLIENT)
-        .join(client_ids.withColumnRenamed("id", "cid"), S.CLIENT)
+        with_pb.join(client_bias.join(client_ids.withColumnRenamed("id", "cid"), S.CLIENT), S.CLIENT)
         .join(product_ids.withColumnRenamed("id", "pid"), S.PRODUCT)
-        .select("cid", "pid", (F.col("_r") - F.col("b_product") - F.col("b_client")).alias("residual"))
+        .select("cid", "pid", (mean - F.lit(mu) - F.col("b_product") - F.col("b_client")).alias("residual"))
     )
     als = ALS(
         rank=rank,
@@ -149,7 +153,9 @@ def fit_factors(
         implicitPrefs=False,
         coldStartStrategy="nan",
     )
-    model = als.fit(residual)
+    # In a fixed order, so that the solver adds up in the same order on every run.
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = als.fit(residual.repartition(parts, "cid").sortWithinPartitions("cid", "pid"))
     client_factors = model.userFactors.join(client_ids, model.userFactors["id"] == client_ids["id"]).select(
         S.CLIENT, F.col("features").alias("cf")
     )
@@ -160,23 +166,20 @@ def fit_factors(
 
 
 def _dot(a: str, b: str):
-    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
 def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Add ``estimate`` to rows holding client_name and product."""
-    joined = (
-        pairs.join(model.client_bias, S.CLIENT, "left")
-        .join(model.product_bias, S.PRODUCT, "left")
-        .join(model.client_factors, S.CLIENT, "left")
-        .join(model.product_factors, S.PRODUCT, "left")
-    )
+    clients = model.client_bias.join(model.client_factors, S.CLIENT, "left")
+    products = model.product_bias.join(model.product_factors, S.PRODUCT, "left")
+    joined = pairs.join(clients, S.CLIENT, "left").join(products, S.PRODUCT, "left")
     dot = F.when(F.col("cf").isNotNull() & F.col("pf").isNotNull(), _dot("cf", "pf")).otherwise(F.lit(0.0))
     raw = F.lit(model.mean) + F.coalesce(F.col("b_client"), F.lit(0.0)) + F.coalesce(F.col("b_product"), F.lit(0.0)) + dot
     clean = F.when(F.isnan(raw) | raw.isNull(), F.lit(model.mean)).otherwise(raw)
-    # Rounded to 9 decimals: the factor solver may add its contributions in
-    # a different order from run to run.
-    estimate = F.round(F.least(F.greatest(clean, F.lit(0.0)), F.lit(model.scale_max)), 9)
+    # The factors are 32-bit floats whose last digits depend on the order in
+    # which the solver adds its contributions, which may differ between runs.
+    estimate = F.round(F.least(F.greatest(clean, F.lit(0.0)), F.lit(model.scale_max)), DECIMALS)
     return joined.withColumn("estimate", estimate.cast("double")).drop("b_client", "b_product", "cf", "pf")
 
 
@@ -197,12 +200,12 @@ def rmse_report(split: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
+def recommend_products(model: FactorModel, n: int = TOP_N, block_size: int = PRODUCT_BLOCK) -> DataFrame:
     """Top n products per client with training rows, by clipped estimate, ties by product.
 
     Every client is scored against every trained product inside
     ``mapInPandas``: product factors are shipped to the tasks in blocks of at
-    most ``PRODUCT_BLOCK`` products, each task scores a batch of clients with
+    most ``block_size`` products, each task scores a batch of clients with
     one matrix product and keeps its top n, and the per-block top n lists are
     merged by a ranking window per client.
     """
@@ -218,8 +221,8 @@ def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
     n_products = positioned.count()
     mu, top = model.mean, model.scale_max
     partials = []
-    for start in range(0, max(n_products, 1), PRODUCT_BLOCK):
-        block = positioned.where((F.col("_pos") >= start) & (F.col("_pos") < start + PRODUCT_BLOCK)).orderBy("_pos")
+    for start in range(0, max(n_products, 1), block_size):
+        block = positioned.where((F.col("_pos") >= start) & (F.col("_pos") < start + block_size)).orderBy("_pos")
         rows = block.select(S.PRODUCT, "pf", "b_product").collect()
         if not rows:
             continue
@@ -231,23 +234,26 @@ def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
         def score(batches, shipped=shipped):
             names_b, factors_b, biases_b = shipped.value
             k = min(n, len(names_b))
+            step = max(1, SCORES_AT_ONCE // len(names_b))
             for pdf in batches:
-                if pdf.empty:
-                    continue
-                u = np.stack(pdf["cf"].to_numpy()).astype(np.float64)
-                est = mu + pdf["b_client"].to_numpy()[:, None] + biases_b[None, :] + u @ factors_b.T
-                est = np.round(np.clip(np.nan_to_num(est, nan=mu), 0.0, top), 9)
-                # Products are in name order, so a stable sort on -estimate
-                # breaks ties by name.
-                order = np.argsort(-est, axis=1, kind="stable")[:, :k]
-                picked = np.take_along_axis(est, order, axis=1)
-                yield pd.DataFrame(
-                    {
-                        S.CLIENT: np.repeat(pdf[S.CLIENT].to_numpy(), k),
-                        S.PRODUCT: names_b[order].ravel(),
-                        "estimate": picked.ravel(),
-                    }
-                )
+                for first in range(0, len(pdf), step):
+                    part = pdf.iloc[first : first + step]
+                    u = np.stack(part["cf"].to_numpy()).astype(np.float64)
+                    est = mu + part["b_client"].to_numpy()[:, None] + biases_b[None, :] + u @ factors_b.T
+                    est = np.round(np.clip(np.nan_to_num(est, nan=mu), 0.0, top), DECIMALS)
+                    least = np.partition(est, -k, axis=1)[:, -k]
+                    order = np.empty((len(part), k), dtype=int)
+                    for i, row in enumerate(est):
+                        # All that tie with the k-th best, in name order, which a stable sort keeps.
+                        near = np.flatnonzero(row >= least[i])
+                        order[i] = near[np.argsort(-row[near], kind="stable")[:k]]
+                    yield pd.DataFrame(
+                        {
+                            S.CLIENT: np.repeat(part[S.CLIENT].to_numpy(), k),
+                            S.PRODUCT: names_b[order].ravel(),
+                            "estimate": np.take_along_axis(est, order, axis=1).ravel(),
+                        }
+                    )
 
         spread = clients.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
         partials.append(spread.mapInPandas(score, "client_name string, product string, estimate double"))

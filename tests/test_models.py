@@ -147,3 +147,21 @@ def test_rating_split_spreads_equal_rows(spark):
     split = CF.rating_split(rated)
     t = split.where("is_test").count()
     assert split.count() == 400 and 0 < t < 400
+
+
+def test_recommendations_equal_brute_force_with_a_large_client_and_full_blocks(spark):
+    rng = random.Random(4)
+    rows = [("hot", f"p{rng.randrange(12):02}", float(rng.randint(1, 9)), 9.0) for _ in range(600)]
+    rows += [(f"c{i:02}", f"p{p:02}", float(rng.randint(1, 9)), 9.0) for i in range(40) for p in rng.sample(range(12), 4)]
+    train = spark.createDataFrame(rows, "client_name string, product string, rating double, scale_max double")
+    model = CF.fit_factors(train, rank=4)
+    got = sorted(map(tuple, CF.recommend_products(model, block_size=6).collect()))
+    pairs = train.select("client_name").distinct().crossJoin(train.select("product").distinct())
+    scores = {}
+    for r in CF.predict(model, pairs).collect():
+        scores.setdefault(r.client_name, []).append((-r.estimate, r["product"]))
+    expected = [(c, i + 1, p, -e) for c, found in scores.items() for i, (e, p) in enumerate(sorted(found)[:5])]
+    assert got == sorted(expected)
+    again = sorted(map(tuple, CF.recommend_products(CF.fit_factors(train.repartition(5), rank=4), block_size=6).collect()))
+    assert [r[:2] for r in again] == [r[:2] for r in got]
+    assert np.allclose([r[3] for r in again], [r[3] for r in got], atol=2e-4)
