@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators import cleaning as C
+from ledgerlens.operators import names as N
 from ledgerlens.session import new_work_folder
 from ledgerlens.sources.csv_io import read_csv, write_csv
 from ledgerlens.sources.tables import EXPORT_HEADERS, read_export_csv, read_raw_lines
@@ -36,6 +37,19 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(S.AUDIT_SCHEMA).parquet(result.audit_path)
 
 
+def name_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Master list of the customers and products in the cleaned raw lines.
+
+    Writes ``names`` and, with every line under its master names, ``lines``.
+    """
+    clean = clean_invoice_lines(spark, folder)
+    out = new_work_folder(spark, "name-master")
+    N.name_master(clean).write.parquet(f"{out}/names")
+    master = spark.read.parquet(f"{out}/names")
+    N.with_master_names(clean, master).write.parquet(f"{out}/lines")
+    return master
+
+
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the cleaning job: input, kept, each reason, unlogged."""
     return C.cleaning_report(C.label_rows(read_raw_lines(spark, folder)))
