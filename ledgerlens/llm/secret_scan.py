@@ -150,8 +150,13 @@ class _Layer:
 
 
 def find_hidden_secrets(text: str, known: list[Span]) -> list[Span]:
-    """Secrets that show only after decoding, as spans of ``text`` outside the ``known`` ones of their kind."""
-    found = list(known)
+    """Secrets that show only after decoding, as spans of ``text``.
+
+    A span is left out if a ``known`` or another hidden one of its kind holds all
+    of it.  One that reaches further than a known one is a secret that is encoded
+    in part, and stands beside it.
+    """
+    found = set(known)
     seen = {hash(text)}
     work = [_Layer(text)]
     while work:
@@ -162,11 +167,17 @@ def find_hidden_secrets(text: str, known: list[Span]) -> list[Span]:
                 continue
             seen.add(hash(below.text))
             work.append(below)
-            for start, end, kind in find_secrets(below.text):
-                low, high = below.origin(start, end)
-                if not any(k == kind and s < high and low < e for s, e, k in found):
-                    found.append((low, high, kind))
-    return found[len(known) :]
+            found.update((*below.origin(start, end), kind) for start, end, kind in find_secrets(below.text))
+    hidden = []
+    reached = [0] * len(KINDS)
+    readable = set(known)
+    for span in sorted(found, key=lambda s: (s[0], -s[1])):
+        _, end, kind = span
+        if end > reached[kind]:
+            reached[kind] = end
+            if span not in readable:
+                hidden.append(span)
+    return hidden
 
 
 def _join(spans: list[Span]) -> str:

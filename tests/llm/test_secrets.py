@@ -36,6 +36,15 @@ def test_encoded_secrets_map_to_their_place(encoded):
     assert secret_scan.mask_secrets(text) == f"né {secret_scan.MASK} end"
 
 
+def test_a_value_encoded_in_part_is_found_whole():
+    value = "secret=wJalrXUtnFEMI%2FK7MDENG%2FbPxRfiCY"
+    text = f"a {value} b"
+    known = secret_scan.find_secrets(text)
+    assert [text[s:e] for s, e, _ in known] == ["secret=wJalrXUtnFEMI"]
+    assert [text[s:e] for s, e, _ in secret_scan.find_hidden_secrets(text, known)] == [value]
+    assert secret_scan.mask_secrets(text) == f"a {secret_scan.MASK} b"
+
+
 def test_readable_secrets():
     text = "API_KEY: 'abcdefgh' token=short AKIAABCDEFGHIJKL " + "0f" * 16 + " AKIASHORT " + "0f" * 15
     assert [(text[s:e], k) for s, e, k in secret_scan.find_secrets(text)] == [
