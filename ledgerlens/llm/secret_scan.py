@@ -61,11 +61,11 @@ def find_secrets(text: str) -> list[Span]:
 
 
 def _readable(data: bytes) -> str | None:
+    """The data as text, whatever characters it holds; None if it is not UTF-8."""
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
 def _unpack(data: bytes) -> bytes | None:

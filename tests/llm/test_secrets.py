@@ -45,6 +45,13 @@ def test_a_value_encoded_in_part_is_found_whole():
     assert secret_scan.mask_secrets(text) == f"a {secret_scan.MASK} b"
 
 
+@pytest.mark.parametrize("odd", ["\u00a0", "\u3000", "\ufeff", "\f", "\0"])
+def test_unprintable_characters_hide_nothing(odd):
+    plain = f"{odd} {SECRET}".encode()
+    for encoded in (_base64(plain), _base64(gzip.compress(plain)), "".join(f"%{b:02x}" for b in plain)):
+        assert secret_scan.mask_secrets(f"see {encoded} end") == f"see {secret_scan.MASK} end"
+
+
 def test_readable_secrets():
     text = "API_KEY: 'abcdefgh' token=short AKIAABCDEFGHIJKL " + "0f" * 16 + " AKIASHORT " + "0f" * 15
     assert [(text[s:e], k) for s, e, k in secret_scan.find_secrets(text)] == [
