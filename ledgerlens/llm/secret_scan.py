@@ -14,10 +14,11 @@ from __future__ import annotations
 import base64
 import binascii
 import bisect
+import functools
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -40,6 +41,8 @@ MIN_ACCESS = 16
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# The first line of base64 that goes on in the next one.
+FIRST_LINE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?=\r?\n[A-Za-z0-9+/_-])")
 # Bytes that one compressed piece may unpack to; a longer one is left as it is,
 # so that a decompression bomb cannot take a task down.
 MAX_UNPACKED = 1 << 24
@@ -97,10 +100,45 @@ def _from_escapes(piece: str) -> str | None:
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+Piece = tuple[int, int, str | None]  # start, end, what it stands for
+
+
+def _pieces(pattern: re.Pattern, decode: Callable[[str], str | None]) -> Callable[[str], Iterator[Piece]]:
+    return lambda text: ((m.start(), m.end(), decode(m[0])) for m in pattern.finditer(text))
+
+
+@functools.lru_cache(maxsize=256)
+def _lines_of(width: int) -> re.Pattern:
+    """Lines of base64 that are ``width`` long, and the shorter one that may end them, unless a PEM footer begins there."""
+    char = "[A-Za-z0-9+/_-]"
+    full = f"{char}{{{width}}}(?!{char})"
+    last = f"(?!-----)(?:{char}{{1,{width - 1}}}+(?!{char})={{0,2}}|={{1,2}})"
+    return re.compile(f"({full}(?:\\r?\\n{full})*+={{0,2}})((?<!=)\\r?\\n{last})?")
+
+
+def _wrapped_base64(text: str) -> Iterator[Piece]:
+    """Base64 over several lines of equal length; the last may be shorter.
+
+    A shorter line that spoils the data is text that follows them.
+    """
+    at = 0
+    while first := FIRST_LINE.search(text, at):
+        lines = _lines_of(len(first[0])).match(text, first.start())
+        at = lines.end(1)
+        for end in dict.fromkeys((lines.end(), lines.end(1))):
+            piece = text[lines.start() : end]
+            if "\n" in piece and (plain := _from_base64("".join(piece.split()))):
+                yield lines.start(), end, plain
+                at = end
+                break
+
+
+# Lines are also decoded one by one, as each may be a piece of its own.
 DECODERS = (
-    ("%", PERCENT, lambda piece: _readable(unquote_to_bytes(piece))),
-    ("\\", ESCAPE, _from_escapes),
-    ("", BASE64, _from_base64),
+    ("%", _pieces(PERCENT, lambda piece: _readable(unquote_to_bytes(piece)))),
+    ("\\", _pieces(ESCAPE, _from_escapes)),
+    ("", _pieces(BASE64, _from_base64)),
+    ("\n", _wrapped_base64),
 )
 
 
@@ -122,25 +160,24 @@ class _Layer:
         here, low, high, decoded = self.segments[bisect.bisect_left(self.starts, end) - 1]
         return self.above.origin(first, high if decoded else low + end - here)
 
-    def unwrap(self, marker: str, pattern: re.Pattern, decode) -> _Layer | None:
-        """The next layer: every piece that ``decode`` can read replaced in place; None if there is none."""
+    def unwrap(self, marker: str, pieces: Callable[[str], Iterator[Piece]]) -> _Layer | None:
+        """The next layer: every piece that can be decoded replaced in place; None if there is none."""
         if marker not in self.text:
             return None
         out: list[str] = []
         segments: list[tuple[int, int, int, bool]] = []
         at = size = 0
-        for m in pattern.finditer(self.text):
-            plain = decode(m[0])
-            if not plain or plain == m[0]:
+        for start, end, plain in pieces(self.text):
+            if not plain or plain == self.text[start:end]:
                 continue
-            if m.start() > at:
-                segments.append((size, at, m.start(), False))
-                out.append(self.text[at : m.start()])
-                size += m.start() - at
-            segments.append((size, m.start(), m.end(), True))
+            if start > at:
+                segments.append((size, at, start, False))
+                out.append(self.text[at:start])
+                size += start - at
+            segments.append((size, start, end, True))
             out.append(plain)
             size += len(plain)
-            at = m.end()
+            at = end
         if not out:
             return None
         if at < len(self.text):
@@ -161,8 +198,8 @@ def find_hidden_secrets(text: str, known: list[Span]) -> list[Span]:
     work = [_Layer(text)]
     while work:
         layer = work.pop()
-        for marker, pattern, decode in DECODERS:
-            below = layer.unwrap(marker, pattern, decode)
+        for marker, pieces in DECODERS:
+            below = layer.unwrap(marker, pieces)
             if below is None or hash(below.text) in seen:
                 continue
             seen.add(hash(below.text))

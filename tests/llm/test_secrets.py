@@ -52,6 +52,22 @@ def test_unprintable_characters_hide_nothing(odd):
         assert secret_scan.mask_secrets(f"see {encoded} end") == f"see {secret_scan.MASK} end"
 
 
+@pytest.mark.parametrize("width", [64, 75, 76])
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_wrapped_base64_is_one_piece(width, newline):
+    noise = hashlib.sha512(b"noise").hexdigest().upper()
+    for length in range(100, 128):
+        # The secret lies across the first line end.
+        plain = f"{noise[:40]} {SECRET} {noise[:length]}".encode()
+        for data in (plain, gzip.compress(plain), zlib.compress(plain)):
+            encoded = _base64(data)
+            encoded = newline.join(encoded[i : i + width] for i in range(0, len(encoded), width))
+            for before, after in [("", ""), ("-----BEGIN CERTIFICATE-----", "-----END CERTIFICATE-----"), ("see", "Regards, A")]:
+                masked = secret_scan.mask_secrets(newline.join([before, encoded, after]))
+                assert masked.startswith(f"{before}{newline}{secret_scan.MASK}")
+                assert masked.removesuffix(after).endswith((secret_scan.MASK, secret_scan.MASK + newline, ", A"))
+
+
 def test_readable_secrets():
     text = "API_KEY: 'abcdefgh' token=short AKIAABCDEFGHIJKL " + "0f" * 16 + " AKIASHORT " + "0f" * 15
     assert [(text[s:e], k) for s, e, k in secret_scan.find_secrets(text)] == [
