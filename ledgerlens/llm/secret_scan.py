@@ -14,8 +14,10 @@ from __future__ import annotations
 import base64
 import binascii
 import bisect
+import contextlib
 import functools
 import hashlib
+import itertools
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -43,9 +45,12 @@ ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 # The first line of base64 that goes on in the next one.
 FIRST_LINE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?=\r?\n[A-Za-z0-9+/_-])")
-# Bytes that one compressed piece may unpack to; a longer one is left as it is,
-# so that a decompression bomb cannot take a task down.
-MAX_UNPACKED = 1 << 24
+# Bytes that compressed pieces may add to a layer.  What does not fit is scanned by
+# itself, in parts of this size that overlap by half, so that a decompression bomb
+# cannot take a task down.
+PART = 1 << 24
+# Bytes that are unpacked at a time.
+BLOCK = 1 << 16
 
 MASK = "[SECRET]"
 
@@ -63,47 +68,93 @@ def find_secrets(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
-def _readable(data: bytes) -> str | None:
-    """The data as text, whatever characters it holds; None if it is not UTF-8."""
-    try:
-        return data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
+def _readable(data: bytes) -> Iterator[str]:
+    """The data as text, whatever characters it holds; nothing if it is not UTF-8."""
+    with contextlib.suppress(UnicodeDecodeError):
+        yield data.decode("utf-8")
+
+
+def _has_header(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"x" and int.from_bytes(data[:2], "big") % 31 == 0)
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Contents of gzip or zlib data."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"x" and int.from_bytes(data[:2], "big") % 31 == 0):
-        return None
+def _is_packed(data: bytes) -> bool:
+    """Whether this is gzip or zlib data: its first block can be unpacked, or all if it is shorter."""
+    if not _has_header(data):
+        return False
+    unpacker = zlib.decompressobj(wbits=47)
     try:
-        unpacker = zlib.decompressobj(wbits=47)
-        out = unpacker.decompress(data, MAX_UNPACKED)
-        return out if unpacker.eof else None
+        return len(unpacker.decompress(data, BLOCK)) == BLOCK or unpacker.eof
     except zlib.error:
-        return None
+        return False
 
 
-def _from_base64(piece: str) -> str | None:
+def _unpack(source: Iterator[bytes]) -> Iterator[bytes]:
+    """Contents of gzip or zlib data, member after member, up to a damaged place; then what follows the last one."""
+    data = next(source, b"")
+    while _has_header(data):
+        unpacker = zlib.decompressobj(wbits=47)
+        while not unpacker.eof:
+            try:
+                out = unpacker.decompress(data, BLOCK)
+            except zlib.error:
+                return
+            data = unpacker.unused_data if unpacker.eof else unpacker.unconsumed_tail
+            if out:
+                yield out
+            elif not data and not unpacker.eof:
+                data = next(source, b"")
+                if not data:
+                    return
+        if len(data) < 2:
+            data += next(source, b"")
+    yield data
+    yield from source
+
+
+def _gather(source: Iterator[bytes], size: int) -> tuple[bytes, Iterator[bytes]]:
+    """The next ``size`` bytes, or up to a block more, and what is left."""
+    blocks, found = [], 0
+    for block in source:
+        blocks.append(block)
+        found += len(block)
+        if found >= size:
+            return b"".join(blocks), source
+    return b"".join(blocks), iter(())
+
+
+def _from_base64(piece: str) -> Iterator[str]:
+    """The text that base64 stands for, unpacked; in overlapping parts if it is long."""
     body = piece.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except binascii.Error:
-        return None
-    while (inner := _unpack(data)) is not None and inner != data:
-        data = inner
-    return _readable(data)
-
-
-def _from_escapes(piece: str) -> str | None:
+        return
+    if not _is_packed(data):
+        yield from _readable(data)
+        return
+    rest: Iterator[bytes] = iter(())
+    seen: set[int] = set()  # some data unpack to themselves
+    while _is_packed(data) and hash(data) not in seen:
+        seen.add(hash(data))
+        blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+        data, rest = _gather(_unpack(itertools.chain(blocks, rest)), PART)
+    while data:
+        yield data.decode("utf-8", "replace")
+        more, rest = _gather(rest, PART // 2)
+        data = more and data[-PART // 2 :] + more
+
+
+def _from_escapes(piece: str) -> Iterator[str]:
     # Surrogate pairs are joined by the round trip through UTF-16.
     units = piece.encode("ascii").decode("unicode_escape")
-    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    yield units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-Piece = tuple[int, int, str | None]  # start, end, what it stands for
+Piece = tuple[int, int, Iterator[str]]  # start, end, parts of what it stands for
 
 
-def _pieces(pattern: re.Pattern, decode: Callable[[str], str | None]) -> Callable[[str], Iterator[Piece]]:
+def _pieces(pattern: re.Pattern, decode: Callable[[str], Iterator[str]]) -> Callable[[str], Iterator[Piece]]:
     return lambda text: ((m.start(), m.end(), decode(m[0])) for m in pattern.finditer(text))
 
 
@@ -127,8 +178,9 @@ def _wrapped_base64(text: str) -> Iterator[Piece]:
         at = lines.end(1)
         for end in dict.fromkeys((lines.end(), lines.end(1))):
             piece = text[lines.start() : end]
-            if "\n" in piece and (plain := _from_base64("".join(piece.split()))):
-                yield lines.start(), end, plain
+            parts = _from_base64("".join(piece.split())) if "\n" in piece else iter(())
+            if plain := next(parts, None):
+                yield lines.start(), end, itertools.chain([plain], parts)
                 at = end
                 break
 
@@ -160,15 +212,31 @@ class _Layer:
         here, low, high, decoded = self.segments[bisect.bisect_left(self.starts, end) - 1]
         return self.above.origin(first, high if decoded else low + end - here)
 
-    def unwrap(self, marker: str, pieces: Callable[[str], Iterator[Piece]]) -> _Layer | None:
-        """The next layer: every piece that can be decoded replaced in place; None if there is none."""
+    def unwrap(
+        self, marker: str, pieces: Callable[[str], Iterator[Piece]], large: dict[str, set[int]]
+    ) -> tuple[_Layer | None, list[Span]]:
+        """The next layer, with every piece that can be decoded replaced in place, or None if there is none.
+
+        Pieces too large for that stay, and come back as spans of the original text
+        for the kinds of secrets in them, which ``large`` remembers.
+        """
+        apart: list[Span] = []
         if marker not in self.text:
-            return None
+            return None, apart
         out: list[str] = []
         segments: list[tuple[int, int, int, bool]] = []
         at = size = 0
-        for start, end, plain in pieces(self.text):
-            if not plain or plain == self.text[start:end]:
+        for start, end, parts in pieces(self.text):
+            piece = self.text[start:end]
+            if piece not in large:
+                plain = next(parts, None)
+                if not plain or plain == piece:
+                    continue
+                more = next(parts, None)
+                if more or size + len(plain) > len(self.text) + PART:
+                    large[piece] = _kinds_within(itertools.chain([plain, more or ""], parts))
+            if piece in large:
+                apart += [(*self.origin(start, end), kind) for kind in large[piece]]
                 continue
             if start > at:
                 segments.append((size, at, start, False))
@@ -179,11 +247,26 @@ class _Layer:
             size += len(plain)
             at = end
         if not out:
-            return None
+            return None, apart
         if at < len(self.text):
             segments.append((size, at, len(self.text), False))
             out.append(self.text[at:])
-        return _Layer("".join(out), self, segments)
+        return _Layer("".join(out), self, segments), apart
+
+
+def _kinds_within(parts: Iterator[str]) -> set[int]:
+    """Kinds of the secrets in any part, readable or encoded."""
+    kinds: set[int] = set()
+    seen: set[int] = set()
+    for text in parts:
+        if hash(text) in seen:
+            continue
+        seen.add(hash(text))
+        known = find_secrets(text)
+        kinds.update(kind for _, _, kind in known + find_hidden_secrets(text, known))
+        if len(kinds) == len(KINDS):
+            break
+    return kinds
 
 
 def find_hidden_secrets(text: str, known: list[Span]) -> list[Span]:
@@ -196,10 +279,12 @@ def find_hidden_secrets(text: str, known: list[Span]) -> list[Span]:
     found = set(known)
     seen = {hash(text)}
     work = [_Layer(text)]
+    large: dict[str, set[int]] = {}
     while work:
         layer = work.pop()
         for marker, pieces in DECODERS:
-            below = layer.unwrap(marker, pieces)
+            below, apart = layer.unwrap(marker, pieces, large)
+            found.update(apart)
             if below is None or hash(below.text) in seen:
                 continue
             seen.add(hash(below.text))

@@ -68,6 +68,30 @@ def test_wrapped_base64_is_one_piece(width, newline):
                 assert masked.removesuffix(after).endswith((secret_scan.MASK, secret_scan.MASK + newline, ", A"))
 
 
+LINES = "".join(f"{i} nothing here\n" for i in range(1_100_000)).encode()
+
+
+@pytest.mark.parametrize(
+    "data",
+    [
+        gzip.compress(LINES + SECRET.encode(), 1),
+        gzip.compress(gzip.compress(LINES + SECRET.encode(), 1)),
+        zlib.compress(bytes(100 << 20) + _base64(SECRET.encode()).encode() + bytes(1 << 20)),
+        gzip.compress(b"first ") + gzip.compress(b"") + gzip.compress(SECRET.encode()),
+    ],
+    ids=["long", "long, packed twice", "bomb", "members"],
+)
+def test_all_of_a_compressed_piece_is_scanned(data):
+    encoded = _base64(data)
+    text = f"a {encoded} b {encoded} c"
+    assert secret_scan.mask_secrets(text) == f"a {secret_scan.MASK} b {secret_scan.MASK} c"
+
+
+def test_many_large_pieces_in_one_text():
+    pieces = [_base64(zlib.compress(b" " * (10 << 20) + f"{SECRET}{i}".encode())) for i in range(4)]
+    assert secret_scan.mask_secrets(" ".join(pieces)) == " ".join([secret_scan.MASK] * 4)
+
+
 def test_readable_secrets():
     text = "API_KEY: 'abcdefgh' token=short AKIAABCDEFGHIJKL " + "0f" * 16 + " AKIASHORT " + "0f" * 15
     assert [(text[s:e], k) for s, e, k in secret_scan.find_secrets(text)] == [
