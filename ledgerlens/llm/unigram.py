@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from dataclasses import dataclass
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # How much less likely a character without a piece is than the rarest piece.
 UNKNOWN_PENALTY = 10.0
+# A run of spaces and the word after it, a word without spaces in front, or a line break.
+WORD = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,7 +32,10 @@ class Vocabulary:
 
     def split(self, text: str) -> list[str]:
         """The text in words that can be segmented apart, spaces marked; no piece spans two of them."""
-        marked = (SPACE + text.replace(" ", SPACE)).replace(SPACE, " " + SPACE).replace("\n", " \n ")
+        marked = SPACE + text.replace(" ", SPACE)
+        if SPACE + SPACE in marked:
+            return WORD.findall(marked)
+        marked = marked.replace(SPACE, " " + SPACE).replace("\n", " \n ")
         return [word for word in marked.split(" ") if word]
 
 
@@ -39,8 +45,9 @@ def load_vocabulary(path: str | None = None, ranked: bool = True) -> Vocabulary:
     A merge-based (BPE) model stores ranks, not probabilities.  With ``ranked``,
     they are turned into probabilities by Zipf's law: the r-th piece is 1/r as
     likely as the first.  Pass False for a unigram model, whose scores are
-    probabilities already.  Pieces with a space or line break after their first
-    character are left out, so that words can be segmented one by one.
+    probabilities already.  Pieces that join a line break to anything, or a space
+    to a character before it that is none, are left out, so that words can be
+    segmented one by one, each with the run of spaces in front of it.
     """
     from sentencepiece import SentencePieceProcessor
 
@@ -51,7 +58,7 @@ def load_vocabulary(path: str | None = None, ranked: bool = True) -> Vocabulary:
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
     ]
     named = [(model.id_to_piece(i), i) for i in normal]
-    named = [(p, i) for p, i in named if SPACE not in p[1:] and ("\n" not in p or p == "\n")]
+    named = [(p, i) for p, i in named if SPACE not in p.lstrip(SPACE) and ("\n" not in p or p == "\n")]
     if ranked:
         named.sort(key=lambda piece: (-model.get_score(piece[1]), piece[1]))
         total = math.log(sum(1 / r for r in range(1, len(named) + 1)))

@@ -41,6 +41,20 @@ def test_best_segmentations_equal_enumeration(vocabulary):
     assert np.allclose([score for score, _ in text], sums)
 
 
+def test_runs_of_spaces_are_segmented_with_the_word_after_them(vocabulary):
+    assert vocabulary.split("a  b\n   c ") == ["▁a", "▁▁b", "\n", "▁▁▁c", "▁"]
+    counter, segmenter = token_counts.TokenCounter(vocabulary), nbest_segmentation.Segmenter(vocabulary, 3)
+    for spaces in (2, 7, 12):
+        word = "▁" * spaces + "on"
+        ways = sorted(_all_ways(word, vocabulary), reverse=True)[:3]
+        (found,) = segmenter.encode(["a" + " " * spaces + "on"])
+        assert np.isclose(found[0][0], vocabulary.pieces["▁a"][0] + ways[0][0])
+        assert counter.count(["a" + " " * spaces + "on"]) == [1 + len(ways[0][1])]
+    assert counter.count(["a" + " " * 16 + "b"])[0] <= 4
+    text = "x" + " " * 3000 + "y"
+    assert len(next(segmenter.encode([text]))[0][1]) == 4 * counter.count([text])[0] < 4 * 200
+
+
 def test_segmentations_decode_to_their_text(vocabulary):
     segmenter, decoder = nbest_segmentation.Segmenter(vocabulary, 3), nbest_segmentation.Decoder(vocabulary)
     counts = token_counts.TokenCounter(vocabulary).count(TEXTS)
