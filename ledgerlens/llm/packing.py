@@ -36,8 +36,9 @@ CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0
 
-# Words whose ids a Python worker remembers; past that it starts afresh.
+# Words whose ids a Python worker remembers, and their characters; past either it starts afresh.
 REMEMBERED_WORDS = 800_000
+REMEMBERED_CHARACTERS = 20 * REMEMBERED_WORDS
 _BREAK = "|"
 
 
@@ -57,8 +58,8 @@ def _folded(text: str) -> str:
 class WordEncoder:
     """Encodes whole texts with a ``tokenizers`` tokenizer, each distinct word once.
 
-    For tokenizers that fold case, drop white space and split letters from
-    punctuation, where the ids of a text are those of its words one after the other.
+    For tokenizers that drop white space and split letters from punctuation, where
+    the ids of a text are those of its words one after the other; others are refused.
     """
 
     def __init__(self, definition: str):
@@ -66,7 +67,12 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        self.characters = 0
         (self.break_id,) = self._ids(_BREAK)
+        apart, folded = (self._ids(t).tolist() for t in ("Ab, cD", "ab, cd"))
+        if folded != [i for word in ("ab", ",", "cd") for i in self._ids(word).tolist()]:
+            raise ValueError("this tokenizer does not encode texts word by word")
+        self.fold = _folded if apart == folded else str
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -97,10 +103,12 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of every text as little-endian 32-bit numbers; null counts as empty."""
         for i in range(0, len(texts), 64):
-            split = [_folded(text or "").replace("\n", " ").split(" ") for text in texts[i : i + 64]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-            self._learn(list(set().union(*split).difference(self.known)))
+            split = [self.fold(text or "").replace("\n", " ").split(" ") for text in texts[i : i + 64]]
+            if len(self.known) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
+                self.known, self.characters = {"": b""}, 0
+            new = list(set().union(*split).difference(self.known))
+            self.characters += sum(map(len, new))
+            self._learn(new)
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 

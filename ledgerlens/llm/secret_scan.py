@@ -194,23 +194,30 @@ DECODERS = (
 )
 
 
+Segment = tuple[int, int, int, bool]  # start here, start and end in the original text, whether decoded
+
+
 class _Layer:
-    """A decoded text and, for each of its segments, where in the layer above it came from."""
+    """A decoded text and, for each of its segments, where in the original text it came from."""
 
-    def __init__(self, text: str, above: _Layer | None = None, segments: list[tuple[int, int, int, bool]] | None = None):
+    def __init__(self, text: str, segments: list[Segment]):
         self.text = text
-        self.above = above
-        self.segments = segments or []  # start here, start and end above, whether decoded
-        self.starts = [s[0] for s in self.segments]
+        self.segments = segments
+        self.starts = [s[0] for s in segments]
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """Span of the original text that holds this span."""
-        if self.above is None:
-            return start, end
         here, low, _, decoded = self.segments[bisect.bisect_right(self.starts, start) - 1]
         first = low if decoded else low + start - here
         here, low, high, decoded = self.segments[bisect.bisect_left(self.starts, end) - 1]
-        return self.above.origin(first, high if decoded else low + end - here)
+        return first, high if decoded else low + end - here
+
+    def moved(self, start: int, end: int, to: int) -> Iterator[Segment]:
+        """Segments of a span that stands at ``to`` in the next layer."""
+        for i in range(bisect.bisect_right(self.starts, start) - 1, bisect.bisect_left(self.starts, end)):
+            here, low, high, decoded = self.segments[i]
+            skipped = max(start - here, 0)
+            yield to + here + skipped - start, low if decoded else low + skipped, high, decoded
 
     def unwrap(
         self, marker: str, pieces: Callable[[str], Iterator[Piece]], large: dict[str, set[int]]
@@ -224,7 +231,7 @@ class _Layer:
         if marker not in self.text:
             return None, apart
         out: list[str] = []
-        segments: list[tuple[int, int, int, bool]] = []
+        segments: list[Segment] = []
         at = size = 0
         for start, end, parts in pieces(self.text):
             piece = self.text[start:end]
@@ -239,19 +246,19 @@ class _Layer:
                 apart += [(*self.origin(start, end), kind) for kind in large[piece]]
                 continue
             if start > at:
-                segments.append((size, at, start, False))
+                segments += self.moved(at, start, size)
                 out.append(self.text[at:start])
                 size += start - at
-            segments.append((size, start, end, True))
+            segments.append((size, *self.origin(start, end), True))
             out.append(plain)
             size += len(plain)
             at = end
         if not out:
             return None, apart
         if at < len(self.text):
-            segments.append((size, at, len(self.text), False))
+            segments += self.moved(at, len(self.text), size)
             out.append(self.text[at:])
-        return _Layer("".join(out), self, segments), apart
+        return _Layer("".join(out), segments), apart
 
 
 def _kinds_within(parts: Iterator[str]) -> set[int]:
@@ -278,7 +285,7 @@ def find_hidden_secrets(text: str, known: list[Span]) -> list[Span]:
     """
     found = set(known)
     seen = {hash(text)}
-    work = [_Layer(text)]
+    work = [_Layer(text, [(0, 0, len(text), False)])]
     large: dict[str, set[int]] = {}
     while work:
         layer = work.pop()
@@ -327,7 +334,8 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
     Spans are ``kind:start:end`` in characters, by start, joined by commas; the
     end is exclusive.  The counts and ``base_sha256`` cover the readable secrets,
-    ``spans`` also those found by decoding.  A null text has none.
+    ``spans`` also those found by decoding.  A null text has none.  Rows are
+    scanned one by one, so ids may repeat or be null.
     """
     ship_library(documents.sparkSession)
 

@@ -20,8 +20,9 @@ from ledgerlens.llm.unigram import Vocabulary, load_vocabulary
 from ledgerlens.session import ship_library
 from ledgerlens.sources.tables import read_table
 
-# Words whose counts a Python worker remembers; past that it starts afresh.
+# Words whose counts a Python worker remembers, and their characters; past either it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_CHARACTERS = 20 * REMEMBERED_WORDS
 
 
 def count_words(words: Iterable[str], vocabulary: Vocabulary) -> Iterator[tuple[str, int]]:
@@ -68,11 +69,13 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, int] = {}
+        self.characters = 0
 
     def _learn(self, words: set[str]) -> None:
         # A last character that no piece joins to the one before, such as a full
         # stop, is counted apart, and the rest is shared with the bare word.
         joined, known = self.vocabulary.joined, self.known
+        self.characters += sum(map(len, words))
         ended = [w for w in words if len(w) > 1 and w[-2:] not in joined]
         parts = {p for w in ended for p in (w[:-1], w[-1])}
         whole = words.difference(ended) | parts.difference(known)
@@ -85,8 +88,8 @@ class TokenCounter:
         counts = []
         for i in range(0, len(texts), 256):
             split = [self.vocabulary.split(text) if text else [] for text in texts[i : i + 256]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {}
+            if len(self.known) > REMEMBERED_WORDS or self.characters > REMEMBERED_CHARACTERS:
+                self.known, self.characters = {}, 0
             self._learn({word for words in split for word in words if word not in self.known})
             counts += [sum(map(self.known.__getitem__, words)) for words in split]
         return counts
@@ -99,7 +102,7 @@ def token_counter(vocabulary: Vocabulary) -> TokenCounter:
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every document."""
+    """``doc_id`` and ``n_tokens`` of every row of ``documents``; null and empty texts have none."""
     spark = documents.sparkSession
     ship_library(spark)
     shared = spark.sparkContext.broadcast(vocabulary)

@@ -13,6 +13,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
 # A run of spaces and the word after it, a word without spaces in front, or a line break.
 WORD = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
+# Longer words are cut wherever no piece joins two characters.  Scripts without
+# spaces write whole texts as one word.
+LONG_WORD = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,9 +37,18 @@ class Vocabulary:
         """The text in words that can be segmented apart, spaces marked; no piece spans two of them."""
         marked = SPACE + text.replace(" ", SPACE)
         if SPACE + SPACE in marked:
-            return WORD.findall(marked)
-        marked = marked.replace(SPACE, " " + SPACE).replace("\n", " \n ")
-        return [word for word in marked.split(" ") if word]
+            words = WORD.findall(marked)
+        else:
+            marked = marked.replace(SPACE, " " + SPACE).replace("\n", " \n ")
+            words = [word for word in marked.split(" ") if word]
+        if max(map(len, words)) <= LONG_WORD:
+            return words
+        return [part for word in words for part in (self._cut(word) if len(word) > LONG_WORD else [word])]
+
+    def _cut(self, word: str) -> list[str]:
+        """The word in parts that no piece joins."""
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
 
 def load_vocabulary(path: str | None = None, ranked: bool = True) -> Vocabulary:

@@ -115,3 +115,11 @@ def test_scan_of_a_table(spark):
         (3, 1, 0, 0, hashlib.sha256(spans.encode()).hexdigest(), spans)
     ] * 2
     assert secret_scan.scan_secrets(rows.limit(0)).count() == 0
+
+
+def test_thousands_of_layers():
+    encoded = "password%" + "25" * 5_000 + "3Dhunter2hunter2"
+    text = f"née {encoded} end %41%42"
+    # The long run of digits is readable as a key of its own.
+    (found,) = secret_scan.find_hidden_secrets(text, secret_scan.find_secrets(text))
+    assert text[found[0] : found[1]] == encoded

@@ -55,6 +55,25 @@ def test_runs_of_spaces_are_segmented_with_the_word_after_them(vocabulary):
     assert len(next(segmenter.encode([text]))[0][1]) == 4 * counter.count([text])[0] < 4 * 200
 
 
+def test_texts_without_spaces(spark, vocabulary):
+    rng = random.Random(1)
+    scripts = [("一", 20000), ("ก", 46), ("0", 10), ("あ", 80)]
+    texts = ["".join(chr(ord(first) + rng.randrange(size)) for _ in range(100_000)) for first, size in scripts]
+    texts += ["on" * 50_000, "a" + "-" * 5_000, None, "", *["一二三" * 10] * 3]
+    rows = spark.createDataFrame([(i % 9, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string").repartition(2)
+    counts = token_counts.count_tokens(rows, vocabulary)
+    ways = nbest_segmentation.segment_documents(rows, vocabulary, 3)
+    assert all(r.restored for r in ways.collect())
+    assert sorted(map(tuple, counts.collect())) == sorted((r.doc_id, r.n_tokens) for r in ways.collect())
+    assert token_counts.count_tokens(rows.limit(0), vocabulary).count() == 0
+    assert nbest_segmentation.segment_documents(rows.limit(0), vocabulary).count() == 0
+    # Cut words are segmented as whole ones are.
+    word = "▁" + "".join(rng.choices("abcde0123一二,.", k=60))
+    whole = nbest_segmentation.segment_word(word, vocabulary, 4)
+    (found,) = nbest_segmentation.Segmenter(vocabulary, 4).encode([word[1:]])
+    assert np.allclose([score for score, _ in whole], [score for score, _ in found])
+
+
 def test_segmentations_decode_to_their_text(vocabulary):
     segmenter, decoder = nbest_segmentation.Segmenter(vocabulary, 3), nbest_segmentation.Decoder(vocabulary)
     counts = token_counts.TokenCounter(vocabulary).count(TEXTS)
@@ -81,6 +100,19 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack_documents(rows.limit(0), definition).count() == 0
 
 
+def test_case_matters_to_some_tokenizers():
+    import json
+
+    definition = json.loads(packing.tokenizer_definition())
+    definition["normalizer"] = None
+    encoder = packing.WordEncoder(json.dumps(definition))
+    ids = encoder.tokenizer.encode("The CAT", add_special_tokens=False).ids
+    assert list(encoder.encode(["The CAT"])) == [np.array(ids, "<u4").tobytes()]
+    definition["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    with pytest.raises(ValueError, match="word by word"):
+        packing.WordEncoder(json.dumps(definition))
+
+
 def test_plan_fills_sequences():
     rng = np.random.default_rng(1)
     counts = np.append(0, rng.integers(0, 50, 512))
