@@ -138,14 +138,24 @@ def count_terms(texts: list[str | None], terms: Terms, chosen: np.ndarray, fold_
 
 
 def associated_terms(
-    texts: list[str | None], labels: np.ndarray, terms: Terms, size: int, deviations: float, fold_case: bool = True
+    texts: list[str | None],
+    labels: np.ndarray,
+    terms: Terms,
+    size: int,
+    deviations: float,
+    fold_case: bool = True,
+    both_ways: bool = False,
 ) -> np.ndarray:
     """For every bucket, whether texts labelled 1 hold it more often than chance explains.
 
+    With ``both_ways``, also whether they hold it less often.
+
     Most terms of a text say nothing about its label, and a model that sees
     them all learns its sample by heart.  ``deviations`` is the distance from
-    the expected number of texts, in standard deviations.
+    the expected number of texts, in standard deviations.  A few texts labelled 1
+    can't lie that far from chance, so less is asked of them.
     """
+    deviations = min(deviations, 1.5 * float(labels.sum()) ** 0.5)
     holding = np.zeros((2, size))
     for i in range(0, len(texts), 256):
         owner, bucket, _ = count_terms(texts[i : i + 256], terms, np.ones(size, bool), fold_case)
@@ -154,4 +164,5 @@ def associated_terms(
             holding[k] += np.bincount(bucket[label == k], minlength=size)
     share = labels.mean()
     expected = holding.sum(0) * share
-    return holding[1] - expected > deviations * np.sqrt(expected * (1 - share) + 0.5)
+    surplus = holding[1] - expected
+    return (np.abs(surplus) if both_ways else surplus) > deviations * np.sqrt(expected * (1 - share) + 0.5)

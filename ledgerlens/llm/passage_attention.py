@@ -189,7 +189,8 @@ def quality_score(model: Arrays, text: Column | str, spark) -> Column:
 def score_quality(documents: DataFrame, model: Arrays, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1, good, from ``threshold`` on) of every document.
 
-    Every row of ``documents`` gives one row, repeated ids included.
+    Every row of ``documents`` gives one row, repeated ids included.  Null and
+    empty texts get the score of a text without evidence.
     """
     scored = documents.select("doc_id", quality_score(model, "text", documents.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -71,6 +71,21 @@ def _output(model: Arrays, text: np.ndarray, feature: np.ndarray, value: np.ndar
     return model["bias"][0] + linear + 0.5 * ((sums**2).sum(0) - squares), sums
 
 
+def _choose_terms(texts: list[str | None], labels: np.ndarray) -> np.ndarray:
+    """Terms typical of toxic texts, and those that tell toxic from harmless among the texts that hold one.
+
+    The second kind may say nothing by itself: it is the context of the first.
+    """
+    typical = hashed_text.associated_terms(texts, labels, _terms, 1 << BITS, ASSOCIATION)
+    holding = np.zeros(len(texts), bool)
+    for i in range(0, len(texts), 256):
+        holding[i + hashed_text.count_terms(texts[i : i + 256], _terms, typical)[0]] = True
+    if len(np.unique(labels[holding])) < 2:
+        return typical
+    near = [text for text, held in zip(texts, holding) if held]
+    return typical | hashed_text.associated_terms(near, labels[holding], _terms, 1 << BITS, ASSOCIATION, both_ways=True)
+
+
 def fit(texts: list[str | None], labels: np.ndarray, epochs: int = 20, rate: float = 0.1, decay: float = 1e-3) -> Arrays:
     """Learn the machine with Adagrad, and calibrate it on a quarter of the rows kept apart.
 
@@ -89,9 +104,7 @@ def fit(texts: list[str | None], labels: np.ndarray, epochs: int = 20, rate: flo
     rng = np.random.default_rng(7)
     order = rng.permutation(len(texts))
     apart, used = order[: len(order) // 4], order[len(order) // 4 :]
-    model["chosen"] = hashed_text.associated_terms(
-        [texts[i] for i in used], labels[used], _terms, 1 << BITS, ASSOCIATION
-    )
+    model["chosen"] = _choose_terms([texts[i] for i in used], labels[used])
     text, feature, value = _features(texts, model["chosen"])
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
     weight, factor = model["weight"], model["factor"]

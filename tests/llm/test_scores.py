@@ -45,6 +45,37 @@ def test_toxicity_is_found_in_unseen_texts():
     assert (predicted == labels[600:]).mean() > 0.97
 
 
+def test_context_makes_an_insult_harmless_or_worse():
+    rng = random.Random(9)
+    for harmless in (True, False):
+        texts, labels = [], []
+        for _ in range(3000):
+            words = _words(rng, rng.randint(20, 120)).split()
+            insult, context = rng.random() < 0.4, rng.random() < 0.5
+            for word in ["nitwit"] * insult + ["quoted"] * context:
+                words.insert(rng.randint(0, len(words)), word)
+            texts.append(" ".join(words))
+            labels.append(insult and context != harmless)
+        labels = np.array(labels, int)
+        model = toxicity.fit(texts[:2000], labels[:2000])
+        predicted = toxicity.score_texts(texts[2000:], model) >= toxicity.THRESHOLD
+        assert predicted[labels[2000:] == 1].mean() > 0.9
+        assert predicted[labels[2000:] == 0].mean() < 0.02
+
+
+@pytest.mark.parametrize("module", [quality_rules, passage_attention])
+def test_few_bad_texts_are_enough(module):
+    rng = random.Random(2)
+    texts, good = [], []
+    for i in range(1000):
+        good.append(i % 25 != 0)
+        texts.append(_words(rng, rng.randint(50, 200)) if good[-1] else " ".join(w + "%%%" for w in _words(rng, 100).split()))
+    good = np.array(good, int)
+    model = module.fit(texts[:200], good[:200])
+    kept = module.score_texts(texts[200:], model) >= 0.5
+    assert (kept == good[200:]).mean() > 0.99
+
+
 @pytest.mark.parametrize("module", [quality_rules, passage_attention])
 def test_junk_is_told_from_prose(module):
     texts, junk = _corpus(_junk)
@@ -108,4 +139,7 @@ def test_operators_keep_every_row(spark):
     assert passage_attention.score_quality(rows, passage_attention.train_quality(rows, labels)).count() == 4
     ruled = quality_rules.apply_quality_rules(rows, quality_rules.train_quality_rules(rows, labels))
     assert [r.kept for r in ruled.collect()] == [False] * 4
-    assert toxicity.score_toxicity(rows.limit(0), toxicity.train_toxicity(rows.limit(0), labels)).count() == 0
+    none = rows.limit(0)
+    assert toxicity.score_toxicity(none, toxicity.train_toxicity(none, labels)).count() == 0
+    assert passage_attention.score_quality(none, passage_attention.train_quality(none, labels)).count() == 0
+    assert quality_rules.apply_quality_rules(none, quality_rules.train_quality_rules(none, labels)).count() == 0
