@@ -23,6 +23,7 @@ that are spread over tasks, so no single task emits a hot group's copies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -220,6 +221,21 @@ def run_cleaning_job(
     return CleaningResult(clean_path, audit_path, report)
 
 
+def read_dates_again(audit: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """The Invalid Date rejects of an audit table, judged anew with more date formats.
+
+    Gives labelled rows as :func:`label_rows` does, ready for :func:`clean_rows`,
+    with a readable ``sold_on`` in the standard format.  A date that no format
+    fits stays invalid; a row with a readable date whose amount is no number, or
+    too large for the money type, becomes an Invalid Amount.
+    """
+    date = parse_sale_date(S.SOLD_ON, formats)
+    usable = F.col(S.AMOUNT).isNull() | parse_amount(S.AMOUNT).isNotNull()
+    reason = F.when(date.isNull(), F.lit(S.INVALID_DATE)).when(~usable, F.lit(S.INVALID_AMOUNT))
+    rows = audit.where(F.col(S.REASON) == S.INVALID_DATE).withColumn(KEPT_REASON, reason)
+    return rows.withColumn(S.SOLD_ON, F.when(F.col(KEPT_REASON).isNull(), date.cast("string")).otherwise(F.col(S.SOLD_ON)))
+
+
 # Narrow views of the raw table used to inspect one rule at a time.
 
 

@@ -106,7 +106,8 @@ def fit_factors(
 ) -> FactorModel:
     """Fit biases by aggregation and factors by ALS on the residual ratings.
 
-    ``train`` has client_name, product, rating and scale_max.
+    ``train`` has client_name, product, rating and scale_max.  Without ratings
+    every estimate is 0.
     """
     # One row per client and product from here on: however many lines a client
     # has, it weighs no more than the catalogue.  Sums are exact decimals, so that
@@ -133,6 +134,9 @@ def fit_factors(
             ((above_mean - explained) / (F.lit(CLIENT_BIAS_DAMPING) + F.sum("n"))).alias("b_client")
         )
     )
+    if not stats["n"]:
+        factors = [train.sparkSession.createDataFrame([], f"{c} string, {f} array<float>") for c, f in ((S.CLIENT, "cf"), (S.PRODUCT, "pf"))]
+        return FactorModel(mu, scale_max, client_bias, product_bias, *factors)
     client_ids = reliable_checkpoint(name_ids(client_bias, S.CLIENT))
     product_ids = reliable_checkpoint(name_ids(product_bias, S.PRODUCT))
     mean = F.col("total").cast("double") / F.col("n")

@@ -15,6 +15,7 @@ from ledgerlens.operators import baskets as B
 from ledgerlens.operators import customers as C
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import upsell as U
+from ledgerlens.session import reliable_checkpoint
 from ledgerlens.sources.tables import read_sales
 
 
@@ -166,9 +167,9 @@ def basket_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mine_rules(sales: DataFrame, min_support: float = B.MIN_SUPPORT) -> tuple[DataFrame, DataFrame, int]:
     """Baskets, frequent itemsets and rules of some clean lines: (itemsets, rules, n)."""
-    basket_df = B.baskets(sales).persist()
+    basket_df = reliable_checkpoint(B.baskets(sales))
     n = basket_df.count()
-    itemsets = B.frequent_itemsets(basket_df, min_support, n_baskets=n).persist()
+    itemsets = reliable_checkpoint(B.frequent_itemsets(basket_df, min_support, n_baskets=n))
     rules = B.association_rules(itemsets, n)
     return itemsets, rules, n
 

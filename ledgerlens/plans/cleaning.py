@@ -15,8 +15,12 @@ from ledgerlens.operators import cleaning as C
 from ledgerlens.operators import names as N
 from ledgerlens.session import new_work_folder
 from ledgerlens.sources.csv_io import read_csv, write_csv
+from ledgerlens.sources.publishing import published_together
 from ledgerlens.sources.tables import EXPORT_HEADERS, read_export_csv, read_raw_lines
 
+# Formats that branches type dates in besides the standard one; the day comes first.
+OTHER_DATE_FORMATS = ("D/M/YYYY", "YYYY-M-D", "YYYY.M.D", "YYYYMMDD")
+
 
 def run_cleaning(spark: SparkSession, folder: str, **options) -> C.CleaningResult:
     """Run the cleaning job on ``raw_lines`` and write both tables to a new work folder."""
@@ -37,6 +41,26 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(S.AUDIT_SCHEMA).parquet(result.audit_path)
 
 
+def recovered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the cleaning rejected only because their date was typed in another format.
+
+    Publishes them as ``recovered``, the clean table with them as ``clean``, and
+    every reject that is left as ``rejected``.
+    """
+    result = run_cleaning(spark, folder)
+    audit = spark.read.schema(S.AUDIT_SCHEMA).parquet(result.audit_path)
+    out = new_work_folder(spark, "recovered")
+    with published_together(spark, out) as staging:
+        again = C.read_dates_again(audit, OTHER_DATE_FORMATS)
+        C.clean_rows(again).write.parquet(f"{staging}/recovered")
+        recovered = spark.read.schema(S.CLEAN_SCHEMA).parquet(f"{staging}/recovered")
+        clean = spark.read.schema(S.CLEAN_SCHEMA).parquet(result.clean_path)
+        clean.unionByName(recovered).write.parquet(f"{staging}/clean")
+        left = again.where(F.col(C.KEPT_REASON).isNotNull()).withColumn(S.REASON, F.col(C.KEPT_REASON)).drop(C.KEPT_REASON)
+        audit.where(F.col(S.REASON) != S.INVALID_DATE).unionByName(left).write.parquet(f"{staging}/rejected")
+    return spark.read.schema(S.CLEAN_SCHEMA).parquet(f"{out}/recovered")
+
+
 def name_master(spark: SparkSession, folder: str) -> DataFrame:
     """Master list of the customers and products in the cleaned raw lines.
 

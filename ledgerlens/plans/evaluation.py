@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import aggregates as A
+from ledgerlens.operators import backtest as BT
 from ledgerlens.operators import baskets as B
 from ledgerlens.operators import cohorts as CO
 from ledgerlens.operators import forecast as FC
@@ -50,6 +51,29 @@ def rule_stability(spark: SparkSession, folder: str) -> DataFrame:
     return B.rule_stability(read_sales(spark, folder))
 
 
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether customers bought in the last three months what earlier lines would have recommended.
+
+    Writes ``lists`` (the recommendations), ``customers`` and ``hit_rates``.
+    """
+    out = new_work_folder(spark, "recommendation-backtest")
+    past, later = BT.split_by_time(read_sales(spark, folder))
+    BT.past_recommendations(past).write.parquet(f"{out}/lists")
+    BT.score_lists(past, later, spark.read.parquet(f"{out}/lists")).write.parquet(f"{out}/customers")
+    scored = spark.read.parquet(f"{out}/customers")
+    BT.hit_rates(scored).write.parquet(f"{out}/hit_rates")
+    return scored.select(
+        "client_name",
+        "later_products",
+        "popular_hits",
+        "upsell_size",
+        "upsell_hits",
+        "cross_sell_size",
+        "cross_sell_hits",
+        "collaborative_hits",
+    )
+
+
 # Retention stated in SQL (DuckDB dialect) over the cleaned_lines view.
 COHORT_RETENTION_SQL = """
 WITH l AS (SELECT client_name, CAST(date_trunc('month', sold_at) AS DATE) AS m, CAST(amount AS DECIMAL(18,4)) AS amount
