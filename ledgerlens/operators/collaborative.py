@@ -14,12 +14,13 @@ collides, unlike a hash.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
@@ -39,9 +40,8 @@ CLIENT_BIAS_DAMPING = 15.0
 PRODUCT_BIAS_DAMPING = 10.0
 TOP_N = 5
 
-# Largest number of products whose factors are shipped to every scoring task
-# at once; larger catalogues are scored block by block.
-PRODUCT_BLOCK = 50_000
+# Clients that meet the catalogue together in one task.
+GROUP_CLIENTS = 50_000
 
 # Scores a task holds at once.
 SCORES_AT_ONCE = 5_000_000
@@ -204,68 +204,116 @@ def rmse_report(split: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def recommend_products(model: FactorModel, n: int = TOP_N, block_size: int = PRODUCT_BLOCK) -> DataFrame:
+class _TopProducts:
+    """The best products so far of a group of clients, who meet the products in order of falling norm."""
+
+    def __init__(self, model_mean: float, scale_max: float, n: int):
+        self.mean, self.top, self.n = model_mean, scale_max, n
+        self.names: list[np.ndarray] = []
+        self.parts: list[np.ndarray] = []
+
+    def add_clients(self, names: np.ndarray, factors: np.ndarray, biases: np.ndarray) -> None:
+        self.names.append(names)
+        self.parts.append(np.column_stack([factors, biases]))
+
+    def start(self) -> None:
+        """All clients are here: prepare for products."""
+        stacked = np.concatenate(self.parts)
+        self.clients = np.concatenate(self.names)
+        self.factors, self.base = stacked[:, :-1], self.mean + stacked[:, -1]
+        self.norm = np.sqrt((self.factors**2).sum(1) + 1)
+        self.floor = np.full(len(self.clients), -np.inf)
+        self.best = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, object)
+        self.width = 16
+
+    def _estimate(self, raw: np.ndarray) -> np.ndarray:
+        return np.round(np.clip(np.nan_to_num(raw, nan=self.mean), 0.0, self.top), DECIMALS)
+
+    def add_products(self, names: np.ndarray, factors: np.ndarray, biases: np.ndarray) -> None:
+        norm = np.sqrt((factors**2).sum(1) + biases**2)
+        at = 0
+        while at < len(names):
+            part = slice(at, at + self.width)
+            # No product from here on scores above this, by the norms; ties still count.
+            reachable = self._estimate(self.base + self.norm * norm[at] * (1 + 1e-9) + 1e-9) >= self.floor
+            open_clients = np.flatnonzero(reachable)
+            if not len(open_clients):
+                return
+            raw = self.base[open_clients, None] + biases[None, part] + self.factors[open_clients] @ factors[part].T
+            estimate = self._estimate(raw)
+            row, column = np.nonzero(estimate >= self.floor[open_clients, None])
+            self._merge(open_clients[row], estimate[row, column], names[part][column])
+            at += self.width
+            self.width = min(2 * self.width, max(16, SCORES_AT_ONCE // len(self.clients)))
+
+    def _merge(self, client: np.ndarray, estimate: np.ndarray, product: np.ndarray) -> None:
+        client, estimate, product = (np.concatenate(x) for x in zip(self.best, (client, estimate, product)))
+        _, name_order = np.unique(product, return_inverse=True)
+        order = np.lexsort((name_order, -estimate, client))
+        client, estimate, product = client[order], estimate[order], product[order]
+        place = np.arange(len(client)) - np.searchsorted(client, client)
+        last = place == self.n - 1
+        self.floor[client[last]] = estimate[last]
+        self.best = tuple(x[place < self.n] for x in (client, estimate, product))
+
+    def result(self) -> pa.RecordBatch:
+        client, estimate, product = self.best
+        rank = np.arange(len(client)) - np.searchsorted(client, client) + 1
+        columns = {S.CLIENT: pa.array(self.clients[client], pa.string()), "rank": pa.array(rank, pa.int64())}
+        return pa.RecordBatch.from_pydict({**columns, S.PRODUCT: pa.array(product, pa.string()), "estimate": pa.array(estimate, pa.float64())})
+
+
+def recommend_products(model: FactorModel, n: int = TOP_N) -> DataFrame:
     """Top n products per client with training rows, by clipped estimate, ties by product.
 
-    Every client is scored against every trained product inside
-    ``mapInPandas``: product factors are shipped to the tasks in blocks of at
-    most ``block_size`` products, each task scores a batch of clients with
-    one matrix product and keeps its top n, and the per-block top n lists are
-    merged by a ranking window per client.
+    Clients are dealt into groups of bounded size, and every group meets the whole
+    catalogue in one task, as a stream sorted by falling norm.  A dot product is at
+    most the product of the norms, so once a client's n-th best estimate is out of
+    reach for the next product, it is for all that follow.  Neither clients nor
+    products pass through Spark's driver.
     """
     spark = model.client_factors.sparkSession
     ship_library(spark)
-    clients = model.client_factors.join(model.client_bias, S.CLIENT, "left").select(
-        S.CLIENT, "cf", F.coalesce(F.col("b_client"), F.lit(0.0)).alias("b_client")
+    clients = model.client_factors.join(model.client_bias, S.CLIENT, "left")
+    products = model.product_factors.join(model.product_bias, S.PRODUCT, "left")
+    bias = {name: F.coalesce(F.col(name), F.lit(0.0)) for name in ("b_client", "b_product")}
+    n_clients = clients.count()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(-(-n_clients // GROUP_CLIENTS), min(tasks, -(-n_clients // 1000)), 1)
+    group = F.pmod(F.xxhash64(S.CLIENT), F.lit(groups)).cast("int")
+    squares = F.aggregate("pf", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    norm = F.sqrt(squares + bias["b_product"] * bias["b_product"])
+    asking = clients.select(group.alias("group"), F.lit(float("-inf")).alias("place"), F.col(S.CLIENT).alias("name"), F.col("cf").alias("factors"), bias["b_client"].alias("bias"))
+    offered = products.select(
+        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), (-norm).alias("place"), F.col(S.PRODUCT).alias("name"), F.col("pf").alias("factors"), bias["b_product"].alias("bias")
     )
-    products = model.product_factors.join(model.product_bias, S.PRODUCT, "left").select(
-        S.PRODUCT, "pf", F.coalesce(F.col("b_product"), F.lit(0.0)).alias("b_product")
-    )
-    positioned = reliable_checkpoint(global_positions(products, [S.PRODUCT], position="_pos"))
-    n_products = positioned.count()
-    mu, top = model.mean, model.scale_max
-    partials = []
-    for start in range(0, max(n_products, 1), block_size):
-        block = positioned.where((F.col("_pos") >= start) & (F.col("_pos") < start + block_size)).orderBy("_pos")
-        rows = block.select(S.PRODUCT, "pf", "b_product").collect()
-        if not rows:
-            continue
-        names = np.array([r[S.PRODUCT] for r in rows], dtype=object)
-        factors = np.array([r["pf"] for r in rows], dtype=np.float64)
-        biases = np.array([r["b_product"] for r in rows], dtype=np.float64)
-        shipped = spark.sparkContext.broadcast((names, factors, biases))
-
-        def score(batches, shipped=shipped):
-            names_b, factors_b, biases_b = shipped.value
-            k = min(n, len(names_b))
-            step = max(1, SCORES_AT_ONCE // len(names_b))
-            for pdf in batches:
-                for first in range(0, len(pdf), step):
-                    part = pdf.iloc[first : first + step]
-                    u = np.stack(part["cf"].to_numpy()).astype(np.float64)
-                    est = mu + part["b_client"].to_numpy()[:, None] + biases_b[None, :] + u @ factors_b.T
-                    est = np.round(np.clip(np.nan_to_num(est, nan=mu), 0.0, top), DECIMALS)
-                    least = np.partition(est, -k, axis=1)[:, -k]
-                    order = np.empty((len(part), k), dtype=int)
-                    for i, row in enumerate(est):
-                        # All that tie with the k-th best, in name order, which a stable sort keeps.
-                        near = np.flatnonzero(row >= least[i])
-                        order[i] = near[np.argsort(-row[near], kind="stable")[:k]]
-                    yield pd.DataFrame(
-                        {
-                            S.CLIENT: np.repeat(part[S.CLIENT].to_numpy(), k),
-                            S.PRODUCT: names_b[order].ravel(),
-                            "estimate": np.take_along_axis(est, order, axis=1).ravel(),
-                        }
-                    )
-
-        spread = clients.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        partials.append(spread.mapInPandas(score, "client_name string, product string, estimate double"))
-    if not partials:
-        return spark.createDataFrame([], "client_name string, rank bigint, product string, estimate double")
-    merged = partials[0]
-    for extra in partials[1:]:
-        merged = merged.unionByName(extra)
-    w = Window.partitionBy(S.CLIENT).orderBy(F.col("estimate").desc(), F.col(S.PRODUCT).asc())
-    ranked = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select(S.CLIENT, F.col("rank").cast("long").alias("rank"), S.PRODUCT, "estimate")
+    dealt = asking.unionByName(offered).repartition(groups, "group").sortWithinPartitions("group", "place", "name")
+    mean, scale_max = model.mean, model.scale_max
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, found, started = None, None, False
+        for batch in batches:
+            keys = np.stack([batch.column("group").to_numpy(), ~np.isneginf(batch.column("place").to_numpy())], 1)
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), len(keys)]
+            for first, end in zip(edges, edges[1:]):
+                if first == end:
+                    continue
+                part = batch.slice(first, end - first)
+                names = part.column("name").to_numpy(zero_copy_only=False)
+                factors = part.column("factors").flatten().to_numpy().astype(np.float64).reshape(len(part), -1)
+                biases = part.column("bias").to_numpy()
+                if keys[first, 0] != current:
+                    if started:
+                        yield found.result()
+                    current, found, started = keys[first, 0], _TopProducts(mean, scale_max, n), False
+                if not keys[first, 1]:
+                    found.add_clients(names, factors, biases)
+                elif found.names:
+                    if not started:
+                        found.start()
+                        started = True
+                    found.add_products(names, factors, biases)
+        if started:
+            yield found.result()
+
+    return dealt.mapInArrow(rank, f"{S.CLIENT} string, rank long, {S.PRODUCT} string, estimate double")

@@ -155,13 +155,36 @@ def test_recommendations_equal_brute_force_with_a_large_client_and_full_blocks(s
     rows += [(f"c{i:02}", f"p{p:02}", float(rng.randint(1, 9)), 9.0) for i in range(40) for p in rng.sample(range(12), 4)]
     train = spark.createDataFrame(rows, "client_name string, product string, rating double, scale_max double")
     model = CF.fit_factors(train, rank=4)
-    got = sorted(map(tuple, CF.recommend_products(model, block_size=6).collect()))
+    got = sorted(map(tuple, CF.recommend_products(model).collect()))
     pairs = train.select("client_name").distinct().crossJoin(train.select("product").distinct())
     scores = {}
     for r in CF.predict(model, pairs).collect():
         scores.setdefault(r.client_name, []).append((-r.estimate, r["product"]))
     expected = [(c, i + 1, p, -e) for c, found in scores.items() for i, (e, p) in enumerate(sorted(found)[:5])]
     assert got == sorted(expected)
-    again = sorted(map(tuple, CF.recommend_products(CF.fit_factors(train.repartition(5), rank=4), block_size=6).collect()))
+    again = sorted(map(tuple, CF.recommend_products(CF.fit_factors(train.repartition(5), rank=4)).collect()))
     assert [r[:2] for r in again] == [r[:2] for r in got]
     assert np.allclose([r[3] for r in again], [r[3] for r in got], atol=2e-4)
+
+
+def test_top_products_equal_brute_force_over_many_groups(spark, monkeypatch):
+    # Small groups, many ties at both ends of the scale, and clients without a bias.
+    monkeypatch.setattr(CF, "GROUP_CLIENTS", 30)
+    rng = np.random.default_rng(2)
+    clients, products = rng.normal(size=(200, 6)).astype("f4"), (rng.normal(size=(300, 6)) * rng.gamma(1, 1, (300, 1))).astype("f4")
+    bias = rng.normal(size=300)
+    frames = [
+        spark.createDataFrame([(f"c{i}", float(i % 3)) for i in range(0, 200, 2)], "client_name string, b_client double"),
+        spark.createDataFrame([(f"p{i}é", float(b)) for i, b in enumerate(bias)], "product string, b_product double"),
+        spark.createDataFrame([(f"c{i}", v.tolist()) for i, v in enumerate(clients)], "client_name string, cf array<float>"),
+        spark.createDataFrame([(f"p{i}é", v.tolist()) for i, v in enumerate(products)], "product string, pf array<float>"),
+    ]
+    for mean, top in ((1.0, 4.0), (-2.0, 50.0)):
+        got = CF.recommend_products(CF.FactorModel(mean, top, *frames), 7).collect()
+        raw = mean + np.where(np.arange(200) % 2, 0, np.arange(200) % 3)[:, None] + bias + clients.astype(float) @ products.T.astype(float)
+        estimate = np.round(np.clip(raw, 0, top), 4)
+        want = []
+        for i, row in enumerate(estimate):
+            best = sorted((-e, f"p{j}é") for j, e in enumerate(row))[:7]
+            want += [(f"c{i}", r, name, -e) for r, (e, name) in enumerate(best, 1)]
+        assert sorted(map(tuple, got)) == sorted(want)
