@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import customer_features
-from ledgerlens.operators.ranking import global_positions
 from ledgerlens.session import reliable_checkpoint
 
 AVG_MARGIN = 0.3
 RETENTION_RATE = 0.5
 HIGH_VALUE_QUANTILE = 0.8
+# Intervals that values are counted in at once, and so few values that they are simply sorted.
+HISTOGRAM_BUCKETS = 500
+SMALL = 10_000
 
 
 def _one_row_key(df: DataFrame) -> DataFrame:
@@ -62,39 +65,60 @@ def segmentation(features: DataFrame) -> DataFrame:
     return joined.select(S.CLIENT, "total_amount", "purchase_frequency", "total_quantity", weight.alias("weight"))
 
 
-def exact_quantile(values: DataFrame, value: str, q: float, tie_key: str) -> DataFrame:
-    """Exact quantile with linear interpolation (numpy's default), distributed.
+def _narrow(values: DataFrame, value: str, rank: int) -> tuple[float, float, int] | float:
+    """The value with ``rank`` rows below it, or the open interval it lies in and the rank within that."""
+    shares = [i / HISTOGRAM_BUCKETS for i in range(1, HISTOGRAM_BUCKETS)]
+    (cuts,) = values.agg(F.percentile_approx(value, shares, 10 * HISTOGRAM_BUCKETS)).first()
+    edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    bucket = Bucketizer(splits=edges, inputCol=value, outputCol="_bucket").transform(values)
+    on_edge = F.col(value) == F.element_at(F.lit(edges), F.col("_bucket").cast("int") + 1)
+    counts = bucket.groupBy(F.col("_bucket").cast("int").alias("i"), (~on_edge).alias("inside")).count().collect()
+    for i, inside, count in sorted(map(tuple, counts)):
+        if rank < count:
+            return (edges[i], edges[i + 1], rank) if inside else edges[i]
+        rank -= count
+    raise ValueError("fewer rows than the rank asked for")
 
-    One row: ``customers`` (n) and ``threshold``.  The two order statistics
-    around position q * (n - 1) are found by global positions, so no task holds
-    more than its range slice of the values.
+
+def order_statistic(values: DataFrame, value: str, rank: int) -> float:
+    """The value with exactly ``rank`` rows before it in ascending order, without sorting them.
+
+    Every round counts the rows between approximate quantiles, which leaves a
+    small part of them to look at.
     """
-    n_df = values.agg(F.count(F.lit(1)).alias("customers"))
-    ranked = global_positions(values.select(value, tie_key), [value, tie_key])
-    h = F.lit(q) * (F.col("customers") - 1)
-    lo = F.floor(h).cast("long")
-    picked = attach_scalars(ranked, n_df).where(
-        (F.col("position") == lo) | (F.col("position") == lo + 1)
-    )
-    stats = picked.agg(
-        F.first("customers").alias("customers"),
-        F.max(F.when(F.col("position") == lo, F.col(value))).alias("_v0"),
-        F.max(F.when(F.col("position") == lo + 1, F.col(value))).alias("_v1"),
-        F.first(h - lo).alias("_frac"),
-    )
-    threshold = F.when(F.col("_v1").isNull() | (F.col("_frac") == 0), F.col("_v0")).otherwise(
-        F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))
-    )
-    # An empty input has no positions; report zero customers and no threshold.
-    out = attach_scalars(n_df, stats.drop("customers")).select(
-        F.col("customers").cast("long").alias("customers"), threshold.cast("double").alias("threshold")
-    )
-    return out
+    left = values.select(F.col(value).cast("double").alias(value))
+    while left.limit(SMALL + 1).count() > SMALL:
+        found = _narrow(left, value, rank)
+        if isinstance(found, float):
+            return found
+        low, high, rank = found
+        left = left.where((F.col(value) > low) & (F.col(value) < high))
+    return sorted(row[0] for row in left.collect())[rank]
+
+
+def exact_quantile(values: DataFrame, value: str, q: float) -> DataFrame:
+    """Exact quantile with linear interpolation (numpy's default): one row of ``customers`` and ``threshold``.
+
+    ``values`` is read several times, so it should be a stored table.  Without
+    rows the threshold is null.
+    """
+    n = values.count()
+    threshold = None
+    if n:
+        place = q * (n - 1)
+        rank = int(place)
+        threshold = order_statistic(values, value, rank)
+        if place > rank:
+            above = F.col(value) > threshold
+            not_above, following = values.agg(F.count_if(~above), F.min(F.when(above, F.col(value)))).first()
+            upper = threshold if not_above > rank + 1 else following
+            threshold += (place - rank) * (upper - threshold)
+    return values.sparkSession.createDataFrame([(n, threshold)], "customers long, threshold double")
 
 
 def spend_threshold(features: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataFrame:
     """Exact interpolated quantile of customer total spend."""
-    return exact_quantile(features, "total_amount", quantile, S.CLIENT)
+    return exact_quantile(reliable_checkpoint(features.select("total_amount")), "total_amount", quantile)
 
 
 def label_high_value(features: DataFrame, quantile: float = HIGH_VALUE_QUANTILE) -> DataFrame:
@@ -104,7 +128,7 @@ def label_high_value(features: DataFrame, quantile: float = HIGH_VALUE_QUANTILE)
     them are read once for the threshold, the labels and whatever follows.
     """
     features = reliable_checkpoint(features)
-    threshold = spend_threshold(features, quantile).select("threshold")
+    threshold = exact_quantile(features, "total_amount", quantile).select("threshold")
     joined = attach_scalars(features, threshold)
     label = F.when(F.col("total_amount") > F.col("threshold"), F.lit(1)).otherwise(F.lit(0)).cast("int")
     return joined.withColumn("high_value", label).drop("threshold")

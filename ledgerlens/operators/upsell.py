@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import customer_max_spend, product_stats
-from ledgerlens.operators.ranking import global_positions
 from ledgerlens.session import reliable_checkpoint, ship_library
 
 TOP_N = 5
+# Distinct amounts in an interval that candidates are counted in.
+LEVELS = 1000
 
 NO_HISTORY = "no_history"
 NO_OPPORTUNITY = "no_opportunity"
@@ -176,24 +177,29 @@ def upsell_lists(recommendations: DataFrame) -> DataFrame:
 def products_above(maxima: DataFrame, stats: DataFrame) -> DataFrame:
     """Per client: how many products have ``top_amount`` strictly above its ``max_amount``.
 
-    Clients and products are ranked together by amount (descending; at equal
-    amounts clients first, so only strictly larger products precede a
-    client).  A client's rank among all rows minus its rank among clients is
-    the number of products ahead of it.  Two distributed rankings, no
-    client x product comparison.
+    The distinct amounts are packed into intervals of about ``LEVELS`` each, with
+    the number of products in all higher intervals.  A client looks up its own
+    interval and counts there; neither clients nor products are ranked.
     """
-    clients = maxima.where(F.col("max_amount").isNotNull()).select(
-        F.col(S.CLIENT).alias("_name"), F.col("max_amount").alias("_v"), F.lit(0).alias("_kind")
-    )
-    products = stats.select(F.col(S.PRODUCT).alias("_name"), F.col("top_amount").alias("_v"), F.lit(1).alias("_kind"))
-    order = [F.col("_v").desc(), F.col("_kind").asc(), F.col("_name").asc()]
-    among_all = global_positions(clients.unionByName(products), order, "_pos_all").where(F.col("_kind") == 0)
-    among_clients = global_positions(clients, order, "_pos_clients")
-    return among_all.join(among_clients.select("_name", "_pos_clients"), "_name").select(
-        F.col("_name").alias(S.CLIENT),
-        F.col("_v").alias("max_amount"),
-        (F.col("_pos_all") - F.col("_pos_clients")).cast("long").alias("candidates"),
+    levels = reliable_checkpoint(stats.groupBy("top_amount").agg(F.count(F.lit(1)).alias("n")))
+    intervals = levels.count() // LEVELS + 1
+    shares = [i / intervals for i in range(1, intervals)] or [0.5]
+    edges = [float("-inf"), *sorted(set(levels.approxQuantile("top_amount", shares, 0.1 / intervals)) or [0.0]), float("inf")]
+
+    def place(df: DataFrame, amount: str) -> DataFrame:
+        return Bucketizer(splits=edges, inputCol=amount, outputCol="_i").transform(df).withColumn("_i", F.col("_i").cast("int"))
+
+    packed = place(levels, "top_amount").groupBy("_i").agg(F.sum("n").alias("_n"), F.collect_list(F.struct("top_amount", "n")).alias("_levels"))
+    every = maxima.sparkSession.range(len(edges) - 1).select(F.col("id").cast("int").alias("_i")).join(packed, "_i", "left")
+    higher = Window.orderBy(F.desc("_i")).rowsBetween(Window.unboundedPreceding, -1)
+    table = every.select("_i", "_levels", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_higher"))
+    here = F.aggregate(
+        F.coalesce("_levels", F.array()),
+        F.lit(0).cast("long"),
+        lambda total, level: total + F.when(level["top_amount"] > F.col("max_amount"), level["n"]).otherwise(F.lit(0)),
     )
+    clients = place(maxima.where(F.col("max_amount").isNotNull()), "max_amount")
+    return clients.join(table, "_i").select(S.CLIENT, "max_amount", (F.col("_higher") + here).cast("long").alias("candidates"))
 
 
 def upsell_status(totals: DataFrame, clients: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Results that must not depend on the size or spelling of what the data holds."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators import baskets as B
+from ledgerlens.operators import customers as C
 from ledgerlens.operators import upsell as U
 from ledgerlens.operators.forecast import fit_additive
 from ledgerlens.sources.csv_io import write_csv
@@ -72,3 +74,28 @@ def test_export_is_loaded_typed_without_losing_rows(spark, scratch):
         ("INV-2", None, "x", "y", "kg", None, None, None),
         (None, None, None, None, None, None, -1e20, None),
     }
+
+
+@pytest.mark.parametrize("small", [3, 10_000])
+def test_exact_quantile_without_sorting(spark, monkeypatch, small):
+    monkeypatch.setattr(C, "SMALL", small)
+    monkeypatch.setattr(C, "HISTOGRAM_BUCKETS", 7)
+    rng = np.random.default_rng(small)
+    for values in ([5.0], [1.0, 2.0], [3.0] * 40, rng.lognormal(3, 4, 500), np.repeat(rng.normal(size=9), 50), [-1e300, 0.0, 1e300] * 3):
+        table = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(3)
+        for q in (0.31, 1.0):
+            n, threshold = C.exact_quantile(table, "v", q).first()
+            assert n == len(values) and threshold == pytest.approx(np.quantile(values, q), rel=1e-12)
+    assert tuple(C.exact_quantile(table.limit(0), "v", 0.8).first()) == (0, None)
+
+
+def test_candidates_are_counted_over_many_intervals(spark, monkeypatch):
+    monkeypatch.setattr(U, "LEVELS", 5)
+    rng = random.Random(1)
+    tops = [(f"p{i}", float(rng.choice([-3, 0, 7, rng.randint(0, 90)])), 1) for i in range(150)]
+    maxima = [(f"c{i}", float(rng.choice([-9, 0, 7, 200, rng.randint(0, 90)]))) for i in range(80)]
+    stats = spark.createDataFrame(tops, "product string, top_amount double, popularity long")
+    clients = spark.createDataFrame(maxima, "client_name string, max_amount double")
+    got = {r.client_name: r.candidates for r in U.products_above(clients, stats).collect()}
+    assert got == {c: sum(t > m for _, t, _ in tops) for c, m in maxima}
+    assert {r.candidates for r in U.products_above(clients, stats.limit(0)).collect()} == {0}

@@ -33,14 +33,17 @@ def test_top_customers_is_a_top_k_not_a_sort(spark, folder):
 
 
 def test_no_python_in_core_aggregates(spark, folder):
-    for fn in (analytics.customer_features, analytics.customer_scorecard, analytics.upsell_recommendations, cleaning.cleaning_report):
+    for fn in (analytics.customer_features, analytics.customer_scorecard, cleaning.cleaning_report):
         plan = _plan(fn(spark, folder))
-        assert "Python" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+        assert "Python" not in plan and "MapIn" not in plan
 
 
-def test_upsell_theta_join_broadcasts_the_catalogue(spark, folder):
+def test_upsell_never_compares_customers_with_all_products(spark, folder):
     plan = _plan(analytics.upsell_recommendations(spark, folder))
-    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    # Python sees the catalogue only, never a row per customer.
+    assert "EvalPython" not in plan
+    assert all("client_name" not in line for line in plan.splitlines() if "MapIn" in line)
 
 
 def test_requested_lines_are_narrowed_by_a_semi_join(spark, folder):
