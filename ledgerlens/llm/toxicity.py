@@ -33,6 +33,8 @@ THRESHOLD = 0.7
 LENGTH_CLASSES = 32
 # Standard deviations from chance at which a term takes part.
 ASSOCIATION = 4.0
+# The same for context, which must be plainer: words that merely go with the subject would blur the model.
+CONTEXT = 8.0
 
 
 def _terms(block: hashed_text.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ def _choose_terms(texts: list[str | None], labels: np.ndarray) -> np.ndarray:
     if len(np.unique(labels[holding])) < 2:
         return typical
     near = [text for text, held in zip(texts, holding) if held]
-    return typical | hashed_text.associated_terms(near, labels[holding], _terms, 1 << BITS, ASSOCIATION, both_ways=True)
+    return typical | hashed_text.associated_terms(near, labels[holding], _terms, 1 << BITS, CONTEXT, both_ways=True)
 
 
 def fit(texts: list[str | None], labels: np.ndarray, epochs: int = 20, rate: float = 0.1, decay: float = 1e-3) -> Arrays:
