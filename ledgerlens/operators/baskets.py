@@ -183,6 +183,23 @@ def cross_sell(rules: DataFrame, n: int = TOP_N, distinct_products: bool = False
     )
 
 
+def basket_suggestions(basket_df: DataFrame, rules: DataFrame, n: int = TOP_N) -> DataFrame:
+    """For every basket, the n products that rules suggest adding, by confidence, ties by product.
+
+    A rule applies to a basket that holds its whole antecedent and lacks its one
+    consequent.  Rules meet the baskets through one item of their antecedent.
+    """
+    single = rules.where(F.size("consequent") == 1).select(
+        "antecedent", F.col("antecedent")[0].alias("_item"), F.col("consequent")[0].alias(S.PRODUCT), "confidence"
+    )
+    met = basket_df.select(S.INVOICE, "items", F.explode("items").alias("_item")).join(single, "_item")
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col(S.PRODUCT))
+    best = met.where(applies).groupBy(S.INVOICE, S.PRODUCT).agg(F.max("confidence").alias("confidence"))
+    order = Window.partitionBy(S.INVOICE).orderBy(F.desc("confidence"), S.PRODUCT)
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= n)
+    return ranked.select(S.INVOICE, "rank", S.PRODUCT, "confidence")
+
+
 def cross_sell_labels(recommendations: DataFrame) -> DataFrame:
     """Display label ``<product>: Confidence = 0.67`` per recommendation."""
     label = F.concat(F.col("recommended"), F.lit(": Confidence = "), F.format_number(F.col("confidence"), 2))

@@ -14,6 +14,7 @@ from ledgerlens.operators import aggregates as A
 from ledgerlens.operators import baskets as B
 from ledgerlens.operators import customers as C
 from ledgerlens.operators import forecast as FC
+from ledgerlens.operators import outliers as O
 from ledgerlens.operators import upsell as U
 from ledgerlens.session import reliable_checkpoint
 from ledgerlens.sources.tables import read_sales
@@ -192,6 +193,18 @@ def cross_sell(spark: SparkSession, folder: str) -> DataFrame:
     return B.cross_sell(rules)
 
 
+def basket_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every invoice, the five products most worth offering with what is on it."""
+    sales = read_sales(spark, folder)
+    _, rules, _ = mine_rules(sales)
+    return B.basket_suggestions(B.baskets(sales), rules)
+
+
+def outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose unit price is below half or above twice what the product usually costs."""
+    return O.price_outliers(read_sales(spark, folder))
+
+
 def cross_sell_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Display labels of the cross-sell recommendations, confidence to two decimals."""
     _, rules, _ = mine_rules(read_sales(spark, folder))
@@ -524,3 +537,24 @@ SELECT s.client_name, s.product, CAST(last_day(s.last_month + to_months(CAST(i A
        'future' AS kind, CAST(NULL AS DOUBLE) AS y
 FROM s, range(0, 3) AS r(i)
 """
+
+BASKET_SUGGESTIONS_SQL = f"""
+WITH best AS (
+  SELECT b.invoice_no, r.consequent[1] AS product, max(r.confidence) AS confidence
+  FROM ({BASKETS_SQL}) b
+  JOIN ({ASSOCIATION_RULES_SQL}) r
+    ON len(r.consequent) = 1 AND list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent[1])
+  GROUP BY 1, 2)
+SELECT invoice_no, row_number() OVER (PARTITION BY invoice_no ORDER BY confidence DESC, product) AS rank, product, confidence
+FROM best
+QUALIFY rank <= 5
+"""
+
+OUTLIER_LINES_SQL = """
+WITH l AS (SELECT *, amount / quantity AS unit_price FROM cleaned_lines
+           WHERE product IS NOT NULL AND unit IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)),
+  t AS (SELECT product, unit, median(unit_price) AS typical_price FROM l WHERE amount > 0 GROUP BY 1, 2)
+SELECT invoice_no, sold_at, client_name, product, unit, quantity, amount, unit_price, typical_price
+FROM l JOIN t USING (product, unit)
+WHERE unit_price < 0.5 * typical_price OR unit_price > 2 * typical_price
+"""
