@@ -13,7 +13,8 @@ from ledgerlens.operators import backtest as BT
 from ledgerlens.operators import baskets as B
 from ledgerlens.operators import cohorts as CO
 from ledgerlens.operators import forecast as FC
-from ledgerlens.session import new_work_folder
+from ledgerlens.operators import outlook as O
+from ledgerlens.session import new_work_folder, reliable_checkpoint
 from ledgerlens.sources.tables import read_sales
 
 
@@ -74,6 +75,21 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Who buys again within three months and for how much, predicted for the latest three months from earlier ones.
+
+    Writes this test as ``tested`` and, learned from all lines, the predictions for
+    the three months after the latest line as ``outlook``.
+    """
+    out = new_work_folder(spark, "customer-outlook")
+    sales = read_sales(spark, folder)
+    activity = reliable_checkpoint(O.monthly_activity(sales))
+    month = O.next_month(sales)
+    O.predict(activity, month).select("client_name", "probability", "expected_amount").write.parquet(f"{out}/outlook")
+    O.predict(activity, month - O.HORIZON).write.parquet(f"{out}/tested")
+    return spark.read.parquet(f"{out}/tested")
+
+
 # Retention stated in SQL (DuckDB dialect) over the cleaned_lines view.
 COHORT_RETENTION_SQL = """
 WITH l AS (SELECT client_name, CAST(date_trunc('month', sold_at) AS DATE) AS m, CAST(amount AS DECIMAL(18,4)) AS amount

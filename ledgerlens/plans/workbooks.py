@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 from ledgerlens import schema as S
 from ledgerlens.functions.parsing import parse_amount
 from ledgerlens.operators import cleaning as C
+from ledgerlens.operators import workbook_ledger as WL
 from ledgerlens.session import new_work_folder, reliable_checkpoint, staged_table
 from ledgerlens.sources.tables import read_workbook_files
 from ledgerlens.sources.workbooks import ingest_workbooks, stream_workbooks
 from ledgerlens.streaming import cleaning as SC
 
-ROW_ID = ["path", "row_number"]
-ORDER = ["modified_at", "path", "row_number"]
+ROW_ID = WL.ROW_ID
+WITHDRAWN_DAYS = 90
 
 
 def label_workbook_rows(rows: DataFrame, log_missing: bool = False) -> DataFrame:
     """Ingested rows with ``reason`` (null when clean)."""
-    firsts = rows.groupBy(*S.RAW_COLUMNS).agg(F.min(F.struct(*ORDER)).alias("_first")).select(
-        F.col("_first.path").alias("path"), F.col("_first.row_number").alias("row_number"), F.lit(True).alias("_kept")
-    )
+    firsts = WL.first_copies(rows).select(*ROW_ID, F.lit(True).alias("_kept"))
     marked = rows.join(firsts, ROW_ID, "left").withColumn("_kept", F.coalesce(F.col("_kept"), F.lit(False)))
     return SC.label_marked(marked, log_missing)
 
@@ -99,25 +98,32 @@ def workbook_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 def load_new_workbooks(spark: SparkSession, landing: str, table_folder: str) -> None:
     """One incremental run: load every workbook in ``landing`` not loaded by an earlier run.
 
-    The run is a Structured Streaming query with an available-now trigger.
-    Its checkpoint (inside ``table_folder``) records which files were read
-    and which seven-value rows were seen, so a file offered again is not read
-    twice, a row equal to one loaded in any earlier run is a Duplicate, and a
-    run stopped midway resumes where it stopped.  Clean rows, rejects and the
-    per-file report are appended under ``table_folder``.
+    A file stream with an available-now trigger finds the new files, so no run reads
+    an old one again; its checkpoint lies inside ``table_folder``.  Each batch of files
+    becomes one change of the workbook ledger.  A batch repeated after a stop finds its
+    files loaded and changes nothing.
     """
-    rows = ingest_workbooks(stream_workbooks(spark, landing))
-    query = SC.start_cleaning_stream(
-        rows,
-        table_folder,
-        f"{table_folder}/_checkpoint",
-        id_columns=ROW_ID,
-        order_columns=ORDER,
-        report_by=["path"],
+    query = (
+        stream_workbooks(spark, landing)
+        .writeStream.foreachBatch(lambda files, _: WL.load_workbooks(files, table_folder))
+        .option("checkpointLocation", f"{table_folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
     query.awaitTermination()
 
 
 def read_loaded_table(spark: SparkSession, table_folder: str) -> DataFrame:
     """The clean table built by the incremental runs so far."""
-    return SC.read_clean_sink(spark, table_folder)
+    return WL.clean_table(spark, table_folder)
+
+
+def workbook_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table after the uploads of the latest 90 days were loaded and then taken back."""
+    files = read_workbook_files(spark, folder)
+    table = new_work_folder(spark, "workbook-withdrawal")
+    WL.load_workbooks(files, table)
+    latest = F.broadcast(files.agg(F.max("modified_at").alias("latest")))
+    recent = F.col("modified_at") > F.col("latest") - F.make_dt_interval(F.lit(WITHDRAWN_DAYS))
+    WL.withdraw_workbooks(files.select("path", "modified_at").join(latest, recent), table)
+    return WL.clean_table(spark, table)
