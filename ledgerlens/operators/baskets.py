@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import invoice_product_quantity
-from ledgerlens.session import reliable_checkpoint
+from ledgerlens.operators.ranking import global_positions
+from ledgerlens.session import reliable_checkpoint, staged_table
+from ledgerlens.sources.publishing import published_together
 
 MIN_SUPPORT = 0.05
 MIN_LIFT = 1.0
@@ -28,6 +30,9 @@ TOP_N = 5
 # Splits of one frequent set that a row expands into at once; a set of k items has 2^k - 2.
 SPLIT_BITS = 12
 
+# Products in one table of the basket matrix; a plan with many more columns takes long to compile.
+BLOCK_PRODUCTS = 1000
+
 
 def baskets(sales: DataFrame) -> DataFrame:
     """One row per invoice with at least one named product: sorted distinct items bought."""
@@ -67,6 +72,33 @@ def basket_matrix(sales: DataFrame, products: list[str] | None = None) -> DataFr
     return baskets(sales).select(S.INVOICE, *columns)
 
 
+def write_basket_matrix(sales: DataFrame, folder: str, block_products: int = BLOCK_PRODUCTS) -> int:
+    """Write the basket matrix of a catalogue of any size to a new folder, in tables of at most ``block_products`` columns.
+
+    Every table ``block_00000``, ``block_00001``, ... has one row per invoice, as
+    :func:`basket_matrix` for that block's products.  The table ``products`` tells each
+    product's ``block``.  All tables appear together.  Returns the number of blocks; no
+    more than one block's names are on Spark's driver at a time.
+    """
+    spark = sales.sparkSession
+    catalogue = global_positions(sales.where(F.col(S.PRODUCT).isNotNull()).select(S.PRODUCT).distinct(), [S.PRODUCT])
+    with published_together(spark, folder) as tables, staged_table(baskets(sales).select(S.INVOICE, "items"), "baskets") as all_baskets:
+        catalogue.select(S.PRODUCT, F.floor(F.col("position") / block_products).alias("block")).write.parquet(f"{tables}/products")
+        products = spark.read.parquet(f"{tables}/products")
+        blocks = products.agg(F.coalesce(F.max("block") + 1, F.lit(0))).first()[0]
+        bought = all_baskets.select(S.INVOICE, F.explode("items").alias(S.PRODUCT)).join(products, S.PRODUCT)
+        parts = bought.groupBy("block", S.INVOICE).agg(F.collect_list(S.PRODUCT).alias("items"))
+        # In order of blocks, so that each block reads its own files only.
+        with staged_table(parts.repartitionByRange("block", S.INVOICE), "basket-blocks") as ordered:
+            for block in range(blocks):
+                names = [row[0] for row in products.where(F.col("block") == block).select(S.PRODUCT).collect()]
+                items = F.coalesce("items", F.array().cast("array<string>"))
+                rows = all_baskets.select(S.INVOICE).join(ordered.where(F.col("block") == block).drop("block"), S.INVOICE, "left")
+                columns = [F.array_contains("items", name).cast("int").alias(column) for name, column in matrix_columns(names).items()]
+                rows.withColumn("items", items).select(S.INVOICE, *columns).write.parquet(f"{tables}/block_{block:05d}")
+    return blocks
+
+
 def frequent_itemsets(basket_df: DataFrame, min_support: float = MIN_SUPPORT, n_baskets: int | None = None) -> DataFrame:
     """All item sets in at least ``min_support`` of the baskets (exact count test).
 

@@ -33,6 +33,28 @@ def test_basket_matrix_takes_every_product_name(spark):
         assert {p for p in names if got[str(i)][columns[p]]} == ({name, "a.b"} if i == 0 else {name})
 
 
+@pytest.mark.parametrize("products, block", [(0, 10), (7, 3), (2500, 1000)])
+def test_basket_matrix_in_blocks(spark, scratch, products, block):
+    rng = random.Random(1)
+    names = [f"Product {i}" if i % 3 else f"PRODUCT {i - 1}, (a.b)" for i in range(products)]
+    wanted = {f"I{i}": set(names[i::30]) | set(rng.sample(names, 2)) for i in range(30)} if names else {}
+    rows = [(invoice, "c", name, 1.0, 1.0) for invoice, items in wanted.items() for name in items]
+    rows += [("returned", "c", names[0], -1.0, 1.0)] if names else []
+    wanted |= {"returned": set()} if names else {}
+    count = B.write_basket_matrix(_sales(spark, rows), f"{scratch}/matrix", block)
+    assert count == -(-products // block)
+    found, seen = {invoice: set() for invoice in wanted}, 0
+    for i in range(count):
+        members = [r.product for r in spark.read.parquet(f"{scratch}/matrix/products").where(f"block = {i}").collect()]
+        table = spark.read.parquet(f"{scratch}/matrix/block_{i:05d}").toPandas().set_index(S.INVOICE)
+        assert set(table.index) == set(wanted) and len(table) == len(wanted) and len(members) <= block
+        seen += len(members)
+        for name, column in B.matrix_columns(members).items():
+            for invoice in table.index[table[column] == 1]:
+                found[invoice].add(name)
+    assert (found, seen) == (wanted, products)
+
+
 def test_rules_of_a_set_with_21_items(spark):
     items = [f"p{i:02}" for i in range(21)]
     sets = [(items, 21, 5, 0.5), (items[:1], 1, 5, 0.5), (items[1:], 20, 5, 0.5)]
