@@ -30,6 +30,9 @@ TOP_N = 5
 # Splits of one frequent set that a row expands into at once; a set of k items has 2^k - 2.
 SPLIT_BITS = 12
 
+# Up to so many item sets are sent to every task that counts them in the baskets; more are met by a shuffle.
+SENT_SETS = 100_000
+
 # Products in one table of the basket matrix; a plan with many more columns takes long to compile.
 BLOCK_PRODUCTS = 1000
 
@@ -250,7 +253,8 @@ def product_rule_counts(rules: DataFrame) -> DataFrame:
 def _set_counts(basket_df: DataFrame, sets: DataFrame) -> DataFrame:
     """``year``, ``items`` and how many of the year's baskets hold all of ``items``, where any does.
 
-    A basket is compared only with the sets whose rarest item it holds.
+    A basket is compared only with the sets whose rarest item it holds.  The baskets
+    are never the side that is broadcast, however small Spark takes them to be.
     """
     per_item = basket_df.select("year", "items", F.explode("items").alias("item"))
     frequency = per_item.groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
@@ -260,7 +264,9 @@ def _set_counts(basket_df: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("wanted")
         .agg(F.min_by("item", F.struct("frequency", "item")).alias("item"))
     )
-    held = per_item.join(rarest, "item").where(F.size(F.array_except("wanted", "items")) == 0)
+    few = sets.limit(SENT_SETS + 1).count() <= SENT_SETS
+    met = per_item.join(F.broadcast(rarest), "item") if few else per_item.hint("merge").join(rarest, "item")
+    held = met.where(F.size(F.array_except("wanted", "items")) == 0)
     return held.groupBy("year", F.col("wanted").alias("items")).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -293,7 +299,7 @@ def rule_stability(sales: DataFrame, min_support: float = MIN_SUPPORT) -> DataFr
         F.count(F.lit(1)).alias("years_found"), F.collect_set("year").alias("years")
     )
     rules = rules.withColumn("together", F.array_sort(F.concat("antecedent", "consequent")))
-    sets = rules.select(F.explode(F.array("antecedent", "together")).alias("items")).distinct()
+    sets = reliable_checkpoint(rules.select(F.explode(F.array("antecedent", "together")).alias("items")).distinct())
     counts = reliable_checkpoint(_set_counts(basket_df, sets))
     years = sales.sparkSession.createDataFrame(sorted(sizes.items()), "year int, baskets long")
     both = counts.select("year", F.col("items").alias("together"), F.col("count").alias("both"))

@@ -66,6 +66,18 @@ def test_rule_stability_equals_brute_force(spark):
     assert B.rule_stability(sales_frame(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("sent", [100, 0])
+def test_baskets_are_not_broadcast_to_count_sets(spark, scratch, monkeypatch, sent):
+    # Equal baskets make a tiny file, which Spark takes for a tiny table.
+    monkeypatch.setattr(B, "SENT_SETS", sent, raising=False)
+    spark.range(50_000).selectExpr("2024 AS year", "array('a', 'b') AS items").coalesce(1).write.parquet(scratch + "/baskets")
+    sets = spark.createDataFrame([(["a", "b"],), (["a"],), (["b", "c"],)] + [([f"{i}" * 200],) for i in range(300)], "items array<string>")
+    counts = B._set_counts(spark.read.parquet(scratch + "/baskets"), sets)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" not in plan
+    assert {tuple(r["items"]): r["count"] for r in counts.collect()} == {("a", "b"): 50_000, ("a",): 50_000}
+
+
 def test_forecast_accuracy_uses_only_earlier_months(spark):
     def monthly(later):
         series = {"steady": [10.0] * 9 + later, "short": [1.0] * 4}
