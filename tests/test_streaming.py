@@ -36,6 +36,22 @@ def test_raw_cleaning_stream_equals_batch_with_restarts(spark, scratch):
     assert SC.read_raw_report_sink(spark, out).first().asDict() == C.cleaning_report(labelled).first().asDict()
 
 
+def test_stream_state_is_kept_on_disk(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, in_memory)
+    try:
+        raw_frame(spark).coalesce(1).write.parquet(f"{scratch}/landing")
+        stream = SC.read_raw_stream(spark, f"{scratch}/landing")
+        query = SC.start_raw_cleaning_stream(stream, f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert any("rocksdb" in name for name in query.recentProgress[0].stateOperators[0].customMetrics)
+        assert spark.conf.get(key) == in_memory
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_monthly_stream_equals_batch_with_late_lines(spark, scratch):
     # A late line for January arrives after February's lines.
     late = [("I9", dt.datetime(2024, 1, 2), "Ann Cafe", "Rice", "Each", 1.0, None)]
