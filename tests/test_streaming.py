@@ -50,6 +50,9 @@ def test_stream_state_is_kept_on_disk(spark, scratch):
         assert spark.conf.get(key) == in_memory
     finally:
         spark.conf.set(key, before)
+    # Rows without copies are not logged a second time.
+    copies = spark.read.parquet(f"{scratch}/out/copies")
+    assert copies.count() == copies.where("total_copies > 1").count() == 2
 
 
 def test_monthly_stream_equals_batch_with_late_lines(spark, scratch):
