@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens import schema as S
 from ledgerlens.operators.aggregates import EXACT, with_month
+from ledgerlens.session import state_on_disk
 from ledgerlens.streaming.cleaning import BATCH, write_batch
 
 KEYS = [S.CLIENT, S.PRODUCT, S.YEAR_MONTH]
@@ -52,7 +53,8 @@ def start_monthly_stream(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_on_disk(lines.sparkSession):
+        return writer.start()
 
 
 def read_monthly_sink(spark: SparkSession, out_folder: str) -> DataFrame:
