@@ -43,9 +43,13 @@ READ_OPTIONS = {
 }
 
 
+# Texts can hold line breaks, so a file is read by one task as a whole.
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a CSV folder with a header row and no index column."""
-    writer = df.write.mode(mode)
+    """Write ``df`` as a CSV folder with a header row and no index column, in files of bounded length."""
+    writer = df.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_FILE)
     for key, value in CSV_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
