@@ -64,7 +64,7 @@ def test_texts_without_spaces(spark, vocabulary):
     counts = token_counts.count_tokens(rows, vocabulary)
     ways = nbest_segmentation.segment_documents(rows, vocabulary, 3)
     assert all(r.restored for r in ways.collect())
-    assert sorted(map(tuple, counts.collect())) == sorted((r.doc_id, r.n_tokens) for r in ways.collect())
+    assert sorted(map(tuple, counts.collect())) == sorted((r.doc_id, len(r.ids[0]) // 4) for r in ways.collect())
     assert token_counts.count_tokens(rows.limit(0), vocabulary).count() == 0
     assert nbest_segmentation.segment_documents(rows.limit(0), vocabulary).count() == 0
     # Cut words are segmented as whole ones are.
@@ -82,6 +82,14 @@ def test_segmentations_decode_to_their_text(vocabulary):
         assert len(ways[0][1]) == 4 * count
 
 
+def test_documents_come_with_all_their_segmentations(spark, vocabulary):
+    rows = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    decoder = nbest_segmentation.Decoder(vocabulary)
+    for r in nbest_segmentation.segment_documents(rows, vocabulary, 3).collect():
+        assert len(set(map(bytes, r.ids))) == len(r.ids) == len(r.scores) and r.restored
+        assert {decoder.decode(ids) for ids in r.ids} == {TEXTS[r.doc_id] or ""}
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
