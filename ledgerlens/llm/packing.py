@@ -19,7 +19,6 @@ from __future__ import annotations
 import functools
 import os
 import unicodedata
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,9 +125,9 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` of every piece of every document.
+    """``doc_id``, ``piece``, ``start``, ``length`` and token ``ids`` of every piece of every document.
 
-    A document is its token ids followed by one end id.  Only a document longer
+    The ids are little-endian 32-bit numbers.  A document is its token ids followed by one end id.  Only a document longer
     than ``capacity`` is cut, and only its last piece may be shorter than that.
     """
     spark = documents.sparkSession
@@ -136,26 +135,20 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
     shared = spark.sparkContext.broadcast(definition)
     end = np.array([END_ID], np.uint32).tobytes()
 
-    @arrow_udf("array<struct<length: bigint, ids_crc32: bigint>>")
+    @arrow_udf("array<binary>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = word_encoder(shared.value)
         for texts in batches:
-            lengths, sums, offsets = [], [], [0]
+            pieces = []
             for ids in encoder.encode(texts.to_pylist()):
-                ids = memoryview(ids + end)
-                for at in range(0, len(ids), 4 * capacity):
-                    piece = ids[at : at + 4 * capacity]
-                    lengths.append(len(piece) // 4)
-                    sums.append(zlib.crc32(piece))
-                offsets.append(len(lengths))
-            pieces = pa.StructArray.from_arrays(
-                [pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())], ["length", "ids_crc32"]
-            )
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces)
-
-    pieces = documents.select("doc_id", F.posexplode(cut("text")).alias("piece", "p"))
+                ids += end
+                pieces.append([ids[at : at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)])
+            yield pa.array(pieces, pa.list_(pa.binary()))
+
+    pieces = documents.select("doc_id", F.posexplode(cut("text")).alias("piece", "ids"))
     start = (F.col("piece") * F.lit(capacity)).cast("long")
-    return pieces.select("doc_id", "piece", start.alias("start"), "p.length", "p.ids_crc32")
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
 
 def plan_sequences(counts: np.ndarray) -> np.ndarray:
@@ -235,13 +228,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(documents: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset``.  Null and empty texts are a
+    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, its token
+    ``ids``, ``sequence_id`` and ``offset``.  Null and empty texts are a
     single end id.  Pieces of a sequence lie end to end from offset 0.
     """
-    return pack_pieces(token_pieces(documents, definition, capacity), capacity)
+    # The ids stay where they are while lengths are sorted and placed.
+    pieces = reliable_checkpoint(token_pieces(documents, definition, capacity).withColumn("_key", F.monotonically_increasing_id()))
+    placed = pack_pieces(pieces.drop("ids"), capacity).select("_key", "sequence_id", "offset")
+    return pieces.join(placed, "_key").drop("_key")
 
 
 def packed_sequences(spark, folder: str) -> DataFrame:
-    """Pack all documents with the default tokenizer."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_definition())
+    """Pack all documents with the default tokenizer; pieces have a checksum ``ids_crc32`` in place of their ids."""
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_definition())
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -3,7 +3,6 @@
 import itertools
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -101,7 +100,7 @@ def test_packing_keeps_every_token(spark):
         ids = tokenizer.encode((TEXTS * 5)[doc_id] or "", add_special_tokens=False).ids + [0]
         cut = [np.array(ids[i : i + 64], "<u4") for i in range(0, len(ids), 64)]
         assert pieces["length"].tolist() == list(map(len, cut))
-        assert pieces["ids_crc32"].tolist() == [zlib.crc32(c.tobytes()) for c in cut]
+        assert list(map(bytes, pieces["ids"])) == [c.tobytes() for c in cut]
     for _, pieces in got.sort_values("offset").groupby("sequence_id"):
         assert pieces["offset"].tolist() == [0, *np.cumsum(pieces["length"])[:-1]]
         assert pieces["length"].sum() <= 64
