@@ -13,10 +13,10 @@ Rules, in order (the first that applies wins):
    whose amount is not a number fails the job (``on_bad_amount="reject"``
    logs it as ``Invalid Amount`` instead).
 
-Plan: one aggregation over all raw columns turns every set of equal rows into
-one row with its number of copies (written once as a staging table).  It is a partial + final aggregate, so a
-group of copies holding a large share of the table collapses map-side before
-the shuffle.  Every later rule is a projection over the distinct rows.
+Plan: every set of equal rows becomes one row with its number of copies (written
+once as a staging table).  A shuffle of row hashes tells which rows may have
+copies, and only those are grouped by all columns; a group of copies holding a
+large share of the table collapses map-side.  Every later rule is a projection over the distinct rows.
 Duplicate audit rows are re-expanded from the copy counts in bounded chunks
 that are spread over tasks, so no single task emits a hot group's copies.
 """
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerlens import schema as S
 from ledgerlens.functions.parsing import is_number, parse_amount, parse_sale_date
 from ledgerlens.functions.text import standardize_text
-from ledgerlens.operators.copies import COPIES, COPY_INDEX, count_copies, expand_copies
+from ledgerlens.operators.copies import COPIES, COPY_INDEX, count_rare_copies, expand_copies
 from ledgerlens.session import staged_table
 
 KEPT_REASON = "kept_reason"
@@ -54,9 +54,10 @@ def _missing_quantity(q: Column) -> Column:
 def distinct_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct raw row with ``copies``, its number of occurrences.
 
-    Grouping treats nulls as equal and NaN as equal to NaN.
+    Grouping treats nulls as equal and NaN as equal to NaN.  ``raw`` is read
+    three times, so it should be a stored table.
     """
-    return count_copies(raw, columns or S.RAW_COLUMNS)
+    return count_rare_copies(raw, columns or S.RAW_COLUMNS)
 
 
 def kept_reason(log_missing: bool = False, on_bad_amount: str = "error") -> Column:

@@ -83,6 +83,26 @@ def test_duplicates_are_a_bag_difference(spark):
     assert _bag(C.deduplicated_rows(raw)) == _bag(raw.distinct())
 
 
+@pytest.mark.parametrize("bits", [1, 64, 1 << 27])
+def test_rare_copies_are_counted_without_shuffling_all_rows(spark, scratch, monkeypatch, bits):
+    from ledgerlens.operators import copies
+
+    monkeypatch.setattr(copies, "FILTER_BITS", bits, raising=False)
+    # Made-up rows with nulls in different places, both zeros and NaN.
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("b", "", float("nan")), ("b", "", float("nan")), (None, None, None)]
+    odd = spark.createDataFrame(rows * 2 + [(f"k{i}", "x", 1.0) for i in range(300)], "k string, v string, q double")
+    counts = sorted(r.copies for r in C.distinct_rows(odd, ["k", "v", "q"]).collect())
+    assert counts == [1] * 300 + [2, 2, 4, 4]
+
+    # Distinct rows stay where they were read.
+    spark.range(4000, numPartitions=4).selectExpr("id AS k", "spark_partition_id() AS file").write.parquet(f"{scratch}/rows")
+    kept = C.distinct_rows(spark.read.parquet(f"{scratch}/rows"), ["k", "file"])
+    order = [r.k for r in kept.collect()]
+    assert sorted(order) == list(range(4000))
+    if bits > 4000:
+        assert sum(a + 1 != b for a, b in zip(order, order[1:])) < 20
+
+
 def test_rows_are_conserved(spark):
     raw = raw_frame(spark, RAW_ROWS * 2)
     labelled = C.label_rows(raw)
@@ -121,6 +141,18 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
     assert sorted(map(norm, back.collect()), key=repr) == sorted(map(norm, raw.collect()), key=repr)
 
 
+def test_csv_files_are_bounded(spark, scratch, monkeypatch):
+    # Texts can hold line breaks, so one task reads a whole file.
+    from ledgerlens.sources import csv_io
+
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 100, raising=False)
+    rows = spark.range(1000, numPartitions=1).selectExpr("CAST(id AS STRING) AS id")
+    write_csv(rows, f"{scratch}/many")
+    back = read_csv(spark, f"{scratch}/many", rows.schema)
+    assert len(back.inputFiles()) == 10
+    assert sorted(r.id for r in back.collect()) == sorted(map(str, range(1000)))
+
+
 def test_sales_csv_typed_load_keeps_rows_with_bad_values(spark, scratch):
     from ledgerlens.sources.tables import read_sales_csv
 
