@@ -125,7 +125,7 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 
 def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and token ``ids`` of every piece of every document.
+    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and token ``ids`` of every piece of every document.
 
     The ids are little-endian 32-bit numbers.  A document is its token ids followed by one end id.  Only a document longer
     than ``capacity`` is cut, and only its last piece may be shorter than that.
@@ -148,7 +148,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
     pieces = documents.select("doc_id", F.posexplode(cut("text")).alias("piece", "ids"))
     start = (F.col("piece") * F.lit(capacity)).cast("long")
     length = (F.octet_length("ids") / 4).cast("long")
-    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
+    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def plan_sequences(counts: np.ndarray) -> np.ndarray:
@@ -228,8 +228,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(documents: DataFrame, definition: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, its token
-    ``ids``, ``sequence_id`` and ``offset``.  Null and empty texts are a
+    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``,
+    ``ids_crc32``, its token ``ids``, ``sequence_id`` and ``offset``.  Null and empty texts are a
     single end id.  Pieces of a sequence lie end to end from offset 0.
     """
     # The ids stay where they are while lengths are sorted and placed.
@@ -239,6 +239,5 @@ def pack_documents(documents: DataFrame, definition: str, capacity: int = CAPACI
 
 
 def packed_sequences(spark, folder: str) -> DataFrame:
-    """Pack all documents with the default tokenizer; pieces have a checksum ``ids_crc32`` in place of their ids."""
-    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_definition())
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Pack all documents with the default tokenizer; the pieces come without their ids."""
+    return pack_pieces(token_pieces(read_table(spark, folder, "documents"), tokenizer_definition()).drop("ids"))
