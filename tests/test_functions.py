@@ -30,6 +30,11 @@ def _standardize(spark, values):
     return [r.t for r in df.select(standardize_text("s").alias("t")).collect()]
 
 
+def test_standardize_keeps_repeated_and_missing_texts_in_place(spark):
+    values = [" a\xa0", None, "b 2c", " a\xa0", "", None, "b 2c", "a"] * 50
+    assert _standardize(spark, values) == ["A", None, "B 2C", "A", "", None, "B 2C", "A"] * 50
+
+
 def test_standardize_matches_python_strip_title(spark):
     got = _standardize(spark, EDGE_TEXTS)
     assert got == [v.strip().title() for v in EDGE_TEXTS]
