@@ -2,8 +2,10 @@
 
 A report request names a client and a product.  Names match the clean lines
 exactly (case and spaces count); an unknown name simply finds no history.
-The clean lines are first narrowed to the requested clients (or pairs) with a
-semi join, so only their lines are aggregated and shuffled.
+The clean lines are first narrowed to the requested clients (or pairs) where
+these are few enough to be sent to every task.  Otherwise the lines are grouped
+before they meet the requests, so that a client with a large share of all lines
+is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ from ledgerlens.plans.analytics import (
 from ledgerlens.sources.tables import read_report_requests, read_sales
 
 
+# Up to so many requested names are sent to every task that reads the lines.
+SENT_NAMES = 100_000
+
+
 def _requested_clients(requests: DataFrame) -> DataFrame:
     return requests.select(S.CLIENT).where(F.col(S.CLIENT).isNotNull()).distinct()
 
@@ -35,11 +41,19 @@ def _requested_pairs(requests: DataFrame) -> DataFrame:
     return requests.select(S.CLIENT, S.PRODUCT).where(F.col(S.CLIENT).isNotNull() & F.col(S.PRODUCT).isNotNull()).distinct()
 
 
+def _narrowed(sales: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines of the ``wanted`` names, or all lines if the names are too many to be sent to every task.
+
+    Whoever groups the lines joins the groups with the requests, which drops the rest.
+    """
+    few = wanted.limit(SENT_NAMES + 1).count() <= SENT_NAMES
+    return sales.join(F.broadcast(wanted), wanted.columns, "left_semi") if few else sales
+
+
 def request_profiles_of(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Profile, lifetime value and pair totals for every request."""
-    lines = sales.join(_requested_clients(requests), S.CLIENT, "left_semi")
-    profiles = C.lifetime_value(A.customer_features(lines))
-    pair_lines = A.with_month(lines.join(_requested_pairs(requests), [S.CLIENT, S.PRODUCT], "left_semi"))
+    profiles = C.lifetime_value(A.customer_features(_narrowed(sales, _requested_clients(requests))))
+    pair_lines = A.with_month(_narrowed(sales, _requested_pairs(requests)))
     pairs = pair_lines.groupBy(S.CLIENT, S.PRODUCT).agg(
         A.quantity_sum().alias("pair_quantity"),
         A.money_sum().alias("pair_amount"),
@@ -75,8 +89,7 @@ def requested_customer_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def requested_series_of(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Monthly quantity history of each request's customer-product pair."""
-    pair_lines = sales.join(_requested_pairs(requests), [S.CLIENT, S.PRODUCT], "left_semi")
-    monthly = A.monthly_totals(pair_lines)
+    monthly = A.monthly_totals(_narrowed(sales, _requested_pairs(requests)))
     return requests.join(monthly, [S.CLIENT, S.PRODUCT]).select(
         "request_id", F.col(S.YEAR_MONTH).alias("ds"), F.col(S.QUANTITY).alias("y")
     )

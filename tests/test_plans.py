@@ -5,6 +5,7 @@ import os
 import pytest
 
 from ledgerlens.plans import analytics, cleaning, reports
+from ledgerlens.sources.tables import read_report_requests
 
 
 def _plan(df):
@@ -49,3 +50,15 @@ def test_upsell_never_compares_customers_with_all_products(spark, folder):
 def test_requested_lines_are_narrowed_by_a_semi_join(spark, folder):
     plan = _plan(reports.requested_customer_lines(spark, folder))
     assert "LeftSemi" in plan
+
+
+@pytest.mark.parametrize("sent", [0, 100_000])
+def test_lines_of_a_large_client_are_grouped_before_they_meet_many_requests(spark, folder, monkeypatch, sent):
+    expected = {tuple(r) for r in reports.request_profiles(spark, folder).collect()}
+    monkeypatch.setattr(reports, "SENT_NAMES", sent)
+    monkeypatch.setattr(reports, "read_report_requests", lambda *a: read_report_requests(*a).repartition(2))
+    found = reports.request_profiles(spark, folder)
+    # The only semi joins are those that send the names to the tasks reading the lines.
+    semi = [line for line in _plan(found).splitlines() if "LeftSemi" in line]
+    assert all("BroadcastHashJoin" in line for line in semi) and bool(semi) == bool(sent)
+    assert {tuple(r) for r in found.collect()} == expected
