@@ -139,8 +139,9 @@ def insight_report_of(sales: DataFrame, requests: DataFrame, model: str = "addit
     """
     profiles = request_profiles_of(sales, requests)
 
-    pair_lines = sales.join(_requested_pairs(requests), [S.CLIENT, S.PRODUCT], "left_semi")
-    forecast = FC.forecast_demand(A.monthly_totals(pair_lines), model=model)
+    pairs = _requested_pairs(requests)
+    monthly = A.monthly_totals(_narrowed(sales, pairs)).join(pairs, [S.CLIENT, S.PRODUCT], "left_semi")
+    forecast = FC.forecast_demand(monthly, model=model)
     forecast_lists = forecast.groupBy(S.CLIENT, S.PRODUCT).agg(
         F.sort_array(
             F.collect_list(F.struct("ds", "kind", "y", "yhat", "yhat_lower", "yhat_upper"))
