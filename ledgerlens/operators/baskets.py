@@ -62,6 +62,21 @@ def matrix_columns(products: list[str]) -> dict[str, str]:
     return names
 
 
+def _marked(bought: DataFrame, products: list[str]) -> DataFrame:
+    """One row per invoice of ``bought`` with a 0/1 column for each of ``products``.
+
+    A row of ``bought`` is a product on an invoice, or null to name the invoice only.
+    Every row sets one bit of its invoice, so its products are not searched for each column.
+    """
+    columns = matrix_columns(products)
+    places = bought.sparkSession.createDataFrame([(name, i // 64, i % 64) for i, name in enumerate(columns)], f"{S.PRODUCT} string, _word int, _bit int")
+    flag = F.expr("shiftleft(1L, _bit)")
+    words = [F.bit_or(F.when(F.col("_word") == k, flag)).alias(f"_word_{k}") for k in range(-(-len(columns) // 64))]
+    marks = bought.join(F.broadcast(places), S.PRODUCT, "left").groupBy(S.INVOICE).agg(F.count(F.lit(1)).alias("_rows"), *words)
+    bits = [F.shiftrightunsigned(F.coalesce(f"_word_{i // 64}", F.lit(0)), i % 64).bitwiseAND(F.lit(1)) for i in range(len(columns))]
+    return marks.select(S.INVOICE, *[bit.cast("int").alias(column) for bit, column in zip(bits, columns.values())])
+
+
 def basket_matrix(sales: DataFrame, products: list[str] | None = None) -> DataFrame:
     """The wide invoice x product 0/1 matrix, one integer column per product, by product name.
 
@@ -71,8 +86,8 @@ def basket_matrix(sales: DataFrame, products: list[str] | None = None) -> DataFr
     if products is None:
         named = sales.where(F.col(S.PRODUCT).isNotNull()).select(S.PRODUCT).distinct()
         products = [row[0] for row in named.collect()]
-    columns = [F.array_contains("items", name).cast("int").alias(column) for name, column in matrix_columns(products).items()]
-    return baskets(sales).select(S.INVOICE, *columns)
+    bought = F.when(F.col(S.QUANTITY) > 0, F.col(S.PRODUCT)).alias(S.PRODUCT)
+    return _marked(invoice_product_quantity(sales).select(S.INVOICE, bought), products)
 
 
 def write_basket_matrix(sales: DataFrame, folder: str, block_products: int = BLOCK_PRODUCTS) -> int:
@@ -95,10 +110,9 @@ def write_basket_matrix(sales: DataFrame, folder: str, block_products: int = BLO
         with staged_table(parts.repartitionByRange("block", S.INVOICE), "basket-blocks") as ordered:
             for block in range(blocks):
                 names = [row[0] for row in products.where(F.col("block") == block).select(S.PRODUCT).collect()]
-                items = F.coalesce("items", F.array().cast("array<string>"))
-                rows = all_baskets.select(S.INVOICE).join(ordered.where(F.col("block") == block).drop("block"), S.INVOICE, "left")
-                columns = [F.array_contains("items", name).cast("int").alias(column) for name, column in matrix_columns(names).items()]
-                rows.withColumn("items", items).select(S.INVOICE, *columns).write.parquet(f"{tables}/block_{block:05d}")
+                rows = ordered.where(F.col("block") == block).select(S.INVOICE, F.explode("items").alias(S.PRODUCT))
+                every = all_baskets.select(S.INVOICE, F.lit(None).cast("string").alias(S.PRODUCT))
+                _marked(rows.unionByName(every), names).write.parquet(f"{tables}/block_{block:05d}")
     return blocks
 
 

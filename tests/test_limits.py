@@ -121,3 +121,10 @@ def test_candidates_are_counted_over_many_intervals(spark, monkeypatch):
     got = {r.client_name: r.candidates for r in U.products_above(clients, stats).collect()}
     assert got == {c: sum(t > m for _, t, _ in tops) for c, m in maxima}
     assert {r.candidates for r in U.products_above(clients, stats.limit(0)).collect()} == {0}
+
+
+def test_products_of_an_invoice_are_not_searched_for_every_matrix_column(spark):
+    sales = _sales(spark, [("1", "c", f"p{i:03}", float(i % 5 - 1), 1.0) for i in range(130)] + [("2", "c", "p000", -1.0, 1.0)])
+    matrix = B.basket_matrix(sales)
+    assert "array_contains" not in matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in matrix.collect()} == {("1", *[int(i % 5 > 1) for i in range(130)]), ("2", *[0] * 130)}
