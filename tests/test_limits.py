@@ -128,3 +128,13 @@ def test_products_of_an_invoice_are_not_searched_for_every_matrix_column(spark):
     matrix = B.basket_matrix(sales)
     assert "array_contains" not in matrix._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in matrix.collect()} == {("1", *[int(i % 5 > 1) for i in range(130)]), ("2", *[0] * 130)}
+
+
+def test_only_clients_with_many_invoices_get_a_sketch(spark):
+    sizes = {"none": 0, "one": 1, "some": 700, "below": 11_000, "above": 13_000, "many": 60_000}
+    numbers = spark.createDataFrame(list(sizes.items()), "client string, n long").select("client", F.explode(F.expr("sequence(0, n)")).alias("i"))
+    sales = numbers.select(F.col("client").alias(S.CLIENT), F.when(F.col("i") > 0, F.concat("client", F.col("i").cast("string"))).alias(S.INVOICE))
+    sketches = sales.groupBy(S.CLIENT).agg(F.approx_count_distinct(S.INVOICE, C.APPROX_RELATIVE_SD))
+    found = C.approx_purchase_frequency(sales)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in sketches.collect()}
+    assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
