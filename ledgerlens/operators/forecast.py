@@ -19,17 +19,19 @@ Models:
   explains the history.  Short or noisy series so stay near their mean instead of
   running off along a chance slope.  The 80% interval is exact for this model and
   covers noise, the error of the fit and future bends.  The fit runs in NumPy
-  inside ``mapInPandas``: each series is first collected into one row (its length
-  is bounded by the number of months, not by the number of lines), and many series
-  are fitted per Arrow batch.
+  inside ``mapInArrow``: each series is first collected into one row (its length
+  is bounded by the number of months, not by the number of lines), and the series
+  of equal length in an Arrow batch are fitted together.
 * ``"linear"``: least squares on the day number, computed with
   ``regr_slope`` / ``regr_intercept`` entirely in Spark SQL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,8 @@ SEASON_STRENGTHS = [0, 0.3, 1, 3, 10]
 BENDING = 0.1
 # Observations that the spread of a series counts for in its noise variance.
 SPREAD_WEIGHT = 0.7
+# Covariances that a task holds at once, over all series and models fitted together.
+VALUES_AT_ONCE = 250_000
 
 FORECAST = "forecast"
 TOO_SHORT = "too_short"
@@ -107,99 +111,116 @@ def forecast_calendar(monthly: DataFrame, periods: int = PERIODS, anchor: str =
     return history.unionByName(future)
 
 
-def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray):
-    """Fit one series and return (dates, trend, yhat, lower, upper) for history + future.
+def _has_season(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether a history between two day numbers is long enough to tell a yearly season."""
+    return (last - first) / YEAR_DAYS >= 2
 
-    ``ds`` and ``future`` are numpy datetime64[D] arrays; ``y`` is float and has
-    two values or more.
+
+def fit_alike(days: np.ndarray, y: np.ndarray, future: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Fit many series of equal length at once: (trend, yhat, lower, upper) for history + future.
+
+    Every array has one row per series.  ``days`` and ``future`` are day numbers, ``y``
+    has two values or more.  Either all of the series can have a season or none.
     """
-    dates, n = np.concatenate([ds, future]), len(ds)
-    t = (dates - ds[0]).astype(float) / YEAR_DAYS
+    dates, n = np.concatenate([days, future], axis=1), days.shape[1]
+    t = (dates - days[:, :1]) / YEAR_DAYS
 
     # Covariance of any two dates under a trend and a season of strength 1.
-    times = np.unique(t)
-    bends = np.maximum(t[:, None] - times[:-1], 0) * np.sqrt(BENDING * np.diff(times))
-    trend_cov = np.outer(t, t) + bends @ bends.T
-    waves = np.arange(1, YEARLY_WAVES + 1)
-    shares = 1 / waves**2
-    season_cov = np.cos(2 * np.pi * (t[:, None] - t)[..., None] * waves) @ (shares / shares.sum())
-
-    # One model per pair of strengths; all are fitted at once along the first axis.
-    seasons = SEASON_STRENGTHS if t[n - 1] >= 2 else [0]
+    times = np.sort(t, axis=1)
+    bends = np.maximum(t[:, :, None] - times[:, None, :-1], 0) * np.sqrt(BENDING * np.diff(times))[:, None]
+    trend_cov = (t[:, :, None] * t[:, None] + bends @ bends.transpose(0, 2, 1))[:, None]
+    seasons = SEASON_STRENGTHS if _has_season(days[0, 0], days[0, -1]) else [0]
+
+    # One model per pair of strengths; all are fitted at once along the second axis.
     trend, season = (g.reshape(-1, 1, 1) for g in np.meshgrid(TREND_STRENGTHS, seasons))
-    trend_part = trend**2 * trend_cov
-    cov = trend_part + season**2 * season_cov
-    observed = np.eye(n) + cov[:, :n, :n]
+    cov = trend**2 * trend_cov
+    if len(seasons) > 1:
+        waves = np.arange(1, YEARLY_WAVES + 1)
+        angles = 2 * np.pi * t[..., None] * waves
+        swings = np.concatenate([np.cos(angles), np.sin(angles)], axis=2) * np.tile(1 / waves, 2) / np.sqrt((1 / waves**2).sum())
+        cov = cov + season**2 * (swings @ swings.transpose(0, 2, 1))[:, None]
+    observed = np.eye(n) + cov[..., :n, :n]
     inverse = np.linalg.inv(observed)
-    total = inverse.sum(axis=(1, 2))
-    level = (inverse.sum(axis=2) @ y / total)[:, None]
-    resid = y - level
-    weights = (inverse @ resid[..., None])[..., 0]
+    total = inverse.sum(axis=(2, 3))
+    level = (inverse.sum(axis=3) @ y[..., None])[..., 0] / total
+    resid = y[:, None] - level[..., None]
+    weights = inverse @ resid[..., None]
 
-    spread = max(float(np.var(y, ddof=1)), 1e-8 * max(float(np.abs(y).max()), 1.0) ** 2)
+    spread = np.maximum(np.var(y, axis=1, ddof=1), 1e-8 * np.maximum(np.abs(y).max(axis=1), 1.0) ** 2)
     freedom = SPREAD_WEIGHT + n - 1
-    noise = (SPREAD_WEIGHT * spread + (resid * weights).sum(axis=1)) / freedom
+    noise = (SPREAD_WEIGHT * spread[:, None] + (resid * weights[..., 0]).sum(axis=2)) / freedom
 
     # Share of each model: its likelihood, with less trust in strong effects beforehand.
     score = -0.5 * (np.linalg.slogdet(observed)[1] + np.log(total) + freedom * np.log(noise))
     score -= np.log1p(trend).ravel() + np.log1p(season).ravel()
-    share = np.exp(score - score.max())
-    share /= share.sum()
+    share = np.exp(score - score.max(axis=1, keepdims=True))
+    share = (share / share.sum(axis=1, keepdims=True))[:, None]
 
-    cross = cov[:, :, :n]
-    fitted = level + (cross @ weights[..., None])[..., 0]
-    fitted_trend = level + (trend_part[:, :, :n] @ weights[..., None])[..., 0]
+    cross = cov[..., :n]
+    fitted = level[..., None] + (cross @ weights)[..., 0]
+    fitted_trend = level[..., None] + (trend**2 * (trend_cov[..., :n] @ weights))[..., 0]
     known = cross @ inverse
-    variance = 1 + np.diagonal(cov, axis1=1, axis2=2) - (known * cross).sum(axis=2)
-    variance += (1 - known.sum(axis=2)) ** 2 / total[:, None]
+    variance = 1 + np.diagonal(cov, axis1=2, axis2=3) - (known * cross).sum(axis=3)
+    variance += (1 - known.sum(axis=3)) ** 2 / total[..., None]
     yhat = share @ fitted
-    sigma = np.sqrt(share @ (noise[:, None] * variance + (fitted - yhat) ** 2))
+    sigma = np.sqrt(share @ (noise[..., None] * variance + (fitted - yhat) ** 2))[:, 0]
     # The noise is itself an estimate: widen to Student's t (its expansion in 1 / freedom).
     z = QUANTILE
     half = z * sigma * (1 + (z**2 + 1) / (4 * freedom) + (5 * z**4 + 16 * z**2 + 3) / (96 * freedom**2))
-    return dates, share @ fitted_trend, yhat, yhat - half, yhat + half
+    return (share @ fitted_trend)[:, 0], yhat[:, 0], yhat[:, 0] - half, yhat[:, 0] + half
+
+
+def fit_additive(ds: np.ndarray, y: np.ndarray, future: np.ndarray):
+    """Fit one series and return (dates, trend, yhat, lower, upper) for history + future.
+
+    ``ds`` and ``future`` are numpy datetime64[D] arrays; ``y`` is float and has
+    two values or more.
+    """
+    fitted = fit_alike(ds.astype("int64")[None], y[None], future.astype("int64")[None])
+    return np.concatenate([ds, future]), *(values[0] for values in fitted)
 
 
 _EPOCH = "1970-01-01"
 
 
-def _fit_batches(batches):
-    """Fit every series of each Arrow batch; dates travel as day numbers."""
-    for pdf in batches:
-        parts = {k: [] for k in ("client", "product", "day", "history", "y", "trend", "yhat", "lower", "upper")}
-        for client, product, days, ys, future in zip(
-            pdf[S.CLIENT], pdf[S.PRODUCT], pdf["days"], pdf["ys"], pdf["future_days"]
-        ):
-            ds = np.asarray(days, dtype="int64").astype("datetime64[D]")
-            y = np.asarray(ys, dtype=float)
-            fut = np.asarray(future, dtype="int64").astype("datetime64[D]")
-            dates, trend, yhat, lower, upper = fit_additive(ds, y, fut)
-            m, n_hist = len(dates), len(ds)
-            parts["client"].append(np.full(m, client, dtype=object))
-            parts["product"].append(np.full(m, product, dtype=object))
-            parts["day"].append(dates.astype("int64"))
-            parts["history"].append(np.arange(m) < n_hist)
-            parts["y"].append(np.concatenate([y, np.full(m - n_hist, np.nan)]))
-            parts["trend"].append(trend)
-            parts["yhat"].append(yhat)
-            parts["lower"].append(lower)
-            parts["upper"].append(upper)
-        if not parts["client"]:
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Values of a list column, and where each row's begin and how many they are."""
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths, lengths
+
+
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the series of each Arrow batch, those of equal length together; dates travel as day numbers."""
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        joined = {k: np.concatenate(v) for k, v in parts.items()}
-        yield pd.DataFrame(
-            {
-                S.CLIENT: joined["client"],
-                S.PRODUCT: joined["product"],
-                "day": joined["day"],
-                "is_history": joined["history"],
-                "y": joined["y"],
-                "trend": joined["trend"],
-                "yhat": joined["yhat"],
-                "yhat_lower": joined["lower"],
-                "yhat_upper": joined["upper"],
-            }
-        )
+        days, start, months = _lists(batch.column("days"))
+        ys = _lists(batch.column("ys"))[0]
+        future, future_start, periods = _lists(batch.column("future_days"))
+        shapes = np.stack([months, periods, _has_season(days[start], days[start + months - 1])], axis=1)
+        kinds, kind = np.unique(shapes, axis=0, return_inverse=True)
+        for k, (n, ahead, season) in enumerate(kinds):
+            alike = np.flatnonzero(kind.ravel() == k)
+            models = len(TREND_STRENGTHS) * (len(SEASON_STRENGTHS) if season else 1)
+            at_once = max(1, VALUES_AT_ONCE // (models * (n + ahead) ** 2))
+            for first in range(0, len(alike), at_once):
+                rows = alike[first : first + at_once]
+                at = start[rows, None] + np.arange(n)
+                later = future[future_start[rows, None] + np.arange(ahead)]
+                y = np.concatenate([ys[at], np.full(later.shape, np.nan)], axis=1)
+                fitted = fit_alike(days[at], ys[at], later)
+                series = pa.array(np.repeat(rows, n + ahead))
+                values = dict(zip(("y", "trend", "yhat", "yhat_lower", "yhat_upper"), (y, *fitted)))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        S.CLIENT: batch.column(S.CLIENT).take(series),
+                        S.PRODUCT: batch.column(S.PRODUCT).take(series),
+                        "day": pa.array(np.concatenate([days[at], later], axis=1).ravel().astype("int64")),
+                        "is_history": pa.array(np.tile(np.arange(n + ahead) < n, len(rows))),
+                        # What cannot be computed is null.
+                        **{name: pa.array(v.ravel(), from_pandas=True) for name, v in values.items()},
+                    }
+                )
 
 
 FIT_SCHEMA = (
@@ -270,7 +291,7 @@ def fit_series(arrays: DataFrame) -> DataFrame:
         F.transform("history", lambda h: h.getField("y").cast("double")).alias("ys"),
         F.transform("future", lambda d: F.datediff(d, epoch)).alias("future_days"),
     )
-    fitted = compact.repartition(tasks).mapInPandas(_fit_batches, FIT_SCHEMA)
+    fitted = compact.repartition(tasks).mapInArrow(_fit_batches, FIT_SCHEMA)
     return fitted.select(
         S.CLIENT,
         S.PRODUCT,

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.operators import baskets as B
@@ -103,3 +104,34 @@ def test_short_series_do_not_run_off_along_a_chance_slope():
         errors.append((np.abs(yhat - y[5:]).mean(), np.abs(y[:5].mean() - y[5:]).mean()))
     model, baseline = np.mean(errors, axis=0)
     assert model <= 1.3 * baseline
+
+
+def test_series_of_equal_length_are_fitted_together(monkeypatch):
+    rng = np.random.default_rng(4)
+    months = np.arange("2021-01", "2025-01", dtype="datetime64[M]").astype("datetime64[D]")
+    days = [np.sort(rng.choice(months, 2 + i % 4, replace=False)) for i in range(400)]
+    ys = [rng.lognormal(2, 1, len(d)) for d in days]
+    future = [d[-1] + np.array([30, 61, 91]) for d in days]
+    expected = [FC.fit_additive(*series) for series in zip(days, ys, future)]
+    columns = {
+        "client_name": [f"c{i}" for i in range(400)],
+        "product": ["p"] * 400,
+        "days": [d.astype(int).tolist() for d in days],
+        "ys": [y.tolist() for y in ys],
+        "future_days": [d.astype(int).tolist() for d in future],
+    }
+    calls, fit = [], FC.fit_alike
+    monkeypatch.setattr(FC, "fit_alike", lambda *series: calls.append(len(series[0])) or fit(*series))
+    found = {}
+    for batch in FC._fit_batches([pa.RecordBatch.from_pydict(columns)]):
+        for r in batch.to_pylist():
+            found.setdefault(r["client_name"], []).append(r)
+    # Four lengths, each with and without two years of history.
+    assert sum(calls) == len(found) == 400 and len(calls) == 8
+    for i, (dates, trend, yhat, lower, upper) in enumerate(expected):
+        rows = found[f"c{i}"]
+        assert [r["day"] for r in rows] == dates.astype(int).tolist()
+        assert [r["y"] for r in rows] == [*ys[i], None, None, None]
+        assert [r["is_history"] for r in rows] == [True] * len(ys[i]) + [False] * 3
+        for name, values in (("trend", trend), ("yhat", yhat), ("yhat_lower", lower), ("yhat_upper", upper)):
+            assert [r[name] for r in rows] == pytest.approx(values.tolist())
