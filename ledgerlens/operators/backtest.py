@@ -12,6 +12,7 @@ from ledgerlens.operators import aggregates as A
 from ledgerlens.operators import baskets as B
 from ledgerlens.operators import collaborative as CF
 from ledgerlens.operators import upsell as U
+from ledgerlens.operators.customers import attach_scalars
 from ledgerlens.session import reliable_checkpoint
 
 LATER_MONTHS = 3
@@ -28,16 +29,26 @@ def split_by_time(sales: DataFrame, months: int = LATER_MONTHS) -> tuple[DataFra
     return sales.where(F.col(S.SOLD_AT) < cutoff), sales.where(F.col(S.SOLD_AT) >= cutoff)
 
 
-def recommendation_lists(past: DataFrame, rules: DataFrame) -> DataFrame:
+def purchase_totals(past: DataFrame) -> DataFrame:
+    """All that the lists need to know of past lines, summed and stored once: a row per client and product.
+
+    Lines without a client count as one more client, so that no product is missing.
+    """
+    scale = past.agg(F.max(S.QUANTITY).cast("double").alias("scale_max"))
+    bought = past.where(F.col(S.PRODUCT).isNotNull()).groupBy(S.CLIENT, S.PRODUCT)
+    return reliable_checkpoint(attach_scalars(bought.agg(A.money_sum().alias(S.AMOUNT), *CF.rating_sums(S.QUANTITY)), scale))
+
+
+def recommendation_lists(totals: DataFrame, rules: DataFrame) -> DataFrame:
     """``client_name``, ``kind`` and ``product`` of every personal recommendation made from past lines.
 
-    ``rules`` are the association rules of the same lines.  Products bought before
-    may be recommended again.
+    ``totals`` are their :func:`purchase_totals`, ``rules`` the association rules of the
+    same lines.  Products bought before may be recommended again.
     """
-    totals = A.customer_product_totals(past)
+    totals = totals.where(F.col(S.CLIENT).isNotNull())
     upsell = U.recommend_upsell(totals, TOP_N)
-    cross_sell = A.customer_products(past).join(B.cross_sell(rules, TOP_N), S.PRODUCT).select(S.CLIENT, F.col("recommended").alias(S.PRODUCT))
-    collaborative = CF.recommend_products(CF.fit_factors(CF.ratings(past)), TOP_N)
+    cross_sell = totals.join(B.cross_sell(rules, TOP_N), S.PRODUCT).select(S.CLIENT, F.col("recommended").alias(S.PRODUCT))
+    collaborative = CF.recommend_products(CF.fit_totals(totals), TOP_N)
     lists = ((UPSELL, upsell), (CROSS_SELL, cross_sell.distinct()), (COLLABORATIVE, collaborative))
     return reduce(DataFrame.unionByName, [df.select(S.CLIENT, F.lit(kind).alias("kind"), S.PRODUCT) for kind, df in lists])
 
@@ -45,7 +56,8 @@ def recommendation_lists(past: DataFrame, rules: DataFrame) -> DataFrame:
 def score_lists(past: DataFrame, later: DataFrame, lists: DataFrame) -> DataFrame:
     """Per customer seen on both sides: products bought later, and size and hits of every kind of list.
 
-    The best-sellers of the past are the same list for everyone.
+    The best-sellers of the past are the same list for everyone.  ``past`` may be the
+    past lines or their :func:`purchase_totals`.
     """
     bought = A.customer_products(later).join(A.customer_products(past).select(S.CLIENT).distinct(), S.CLIENT, "left_semi")
     popular = A.product_popularity(past).orderBy(F.desc("popularity"), S.PRODUCT).limit(TOP_N)
@@ -80,9 +92,9 @@ def hit_rates(scored: DataFrame) -> DataFrame:
     )
 
 
-def past_recommendations(past: DataFrame) -> DataFrame:
-    """The personal lists of past lines, written once."""
+def past_recommendations(past: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The personal lists of past lines, written once; ``totals`` are their :func:`purchase_totals`, if at hand."""
     baskets = reliable_checkpoint(B.baskets(past))
     n = baskets.count()
     rules = B.association_rules(reliable_checkpoint(B.frequent_itemsets(baskets, n_baskets=n)), n)
-    return reliable_checkpoint(recommendation_lists(past, rules))
+    return reliable_checkpoint(recommendation_lists(purchase_totals(past) if totals is None else totals, rules))

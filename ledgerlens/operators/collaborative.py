@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
@@ -39,6 +39,7 @@ REG_PARAM = 0.5
 CLIENT_BIAS_DAMPING = 15.0
 PRODUCT_BIAS_DAMPING = 10.0
 TOP_N = 5
+EXACT_RATING = "decimal(38,18)"
 
 # Clients that meet the catalogue together in one task.
 GROUP_CLIENTS = 50_000
@@ -97,8 +98,24 @@ class FactorModel:
     product_factors: DataFrame  # product, pf (array<float>)
 
 
-def fit_factors(
-    train: DataFrame,
+def rating_sums(rating: str = "rating") -> list[Column]:
+    """Aggregates that a client and product need for the model: the ``total`` of their ratings and how many (``n``).
+
+    Sums are exact decimals, so that the biases do not depend on row order.
+    """
+    return [F.sum(F.col(rating).cast("double").cast(EXACT_RATING)).alias("total"), F.count(F.lit(1)).alias("n")]
+
+
+def fit_factors(train: DataFrame, **options) -> FactorModel:
+    """The model of single ratings: client_name, product, rating and scale_max.  See :func:`fit_totals`."""
+    # One row per client and product from here on: however many lines a client
+    # has, it weighs no more than the catalogue.
+    pairs = train.groupBy(S.CLIENT, S.PRODUCT).agg(*rating_sums(), F.max("scale_max").alias("scale_max"))
+    return fit_totals(reliable_checkpoint(pairs), **options)
+
+
+def fit_totals(
+    pairs: DataFrame,
     rank: int = RANK,
     reg_param: float = REG_PARAM,
     max_iter: int = MAX_ITER,
@@ -106,20 +123,9 @@ def fit_factors(
 ) -> FactorModel:
     """Fit biases by aggregation and factors by ALS on the residual ratings.
 
-    ``train`` has client_name, product, rating and scale_max.  Without ratings
-    every estimate is 0.
+    ``pairs`` is a stored table with a row per client_name and product, the sums of
+    :func:`rating_sums` and scale_max.  Without ratings every estimate is 0.
     """
-    # One row per client and product from here on: however many lines a client
-    # has, it weighs no more than the catalogue.  Sums are exact decimals, so that
-    # the biases do not depend on row order.
-    exact = "decimal(38,18)"
-    pairs = reliable_checkpoint(
-        train.groupBy(S.CLIENT, S.PRODUCT).agg(
-            F.sum(F.col("rating").cast(exact)).alias("total"),
-            F.count(F.lit(1)).alias("n"),
-            F.max("scale_max").alias("scale_max"),
-        )
-    )
     stats = pairs.agg(F.sum("total").alias("total"), F.sum("n").alias("n"), F.max("scale_max").alias("scale_max")).first()
     mu = float(stats["total"] / stats["n"]) if stats["n"] else 0.0
     scale_max = float(stats["scale_max"]) if stats["scale_max"] is not None else 0.0
@@ -128,14 +134,14 @@ def fit_factors(
         pairs.groupBy(S.PRODUCT).agg((above_mean / (F.lit(PRODUCT_BIAS_DAMPING) + F.sum("n"))).alias("b_product"))
     )
     with_pb = pairs.join(product_bias, S.PRODUCT)
-    explained = F.sum((F.col("b_product") * F.col("n")).cast(exact)).cast("double")
+    explained = F.sum((F.col("b_product") * F.col("n")).cast(EXACT_RATING)).cast("double")
     client_bias = reliable_checkpoint(
         with_pb.groupBy(S.CLIENT).agg(
             ((above_mean - explained) / (F.lit(CLIENT_BIAS_DAMPING) + F.sum("n"))).alias("b_client")
         )
     )
     if not stats["n"]:
-        factors = [train.sparkSession.createDataFrame([], f"{c} string, {f} array<float>") for c, f in ((S.CLIENT, "cf"), (S.PRODUCT, "pf"))]
+        factors = [pairs.sparkSession.createDataFrame([], f"{c} string, {f} array<float>") for c, f in ((S.CLIENT, "cf"), (S.PRODUCT, "pf"))]
         return FactorModel(mu, scale_max, client_bias, product_bias, *factors)
     client_ids = reliable_checkpoint(name_ids(client_bias, S.CLIENT))
     product_ids = reliable_checkpoint(name_ids(product_bias, S.PRODUCT))
@@ -157,9 +163,9 @@ def fit_factors(
         implicitPrefs=False,
         coldStartStrategy="nan",
     )
-    # In a fixed order, so that the solver adds up in the same order on every run.
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = als.fit(residual.repartition(parts, "cid").sortWithinPartitions("cid", "pid"))
+    # In a fixed order, so that the solver adds up in the same order on every run; stored, as it reads them more than once.
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = als.fit(reliable_checkpoint(residual.repartition(parts, "cid").sortWithinPartitions("cid", "pid")))
     client_factors = model.userFactors.join(client_ids, model.userFactors["id"] == client_ids["id"]).select(
         S.CLIENT, F.col("features").alias("cf")
     )

@@ -59,8 +59,9 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = new_work_folder(spark, "recommendation-backtest")
     past, later = BT.split_by_time(read_sales(spark, folder))
-    BT.past_recommendations(past).write.parquet(f"{out}/lists")
-    BT.score_lists(past, later, spark.read.parquet(f"{out}/lists")).write.parquet(f"{out}/customers")
+    totals = BT.purchase_totals(past)
+    BT.past_recommendations(past, totals).write.parquet(f"{out}/lists")
+    BT.score_lists(totals, later, spark.read.parquet(f"{out}/lists")).write.parquet(f"{out}/customers")
     scored = spark.read.parquet(f"{out}/customers")
     BT.hit_rates(scored).write.parquet(f"{out}/hit_rates")
     return scored.select(

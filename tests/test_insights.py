@@ -104,6 +104,18 @@ def test_hits_equal_plain_counting_and_later_lines_change_no_list(spark):
     assert found[0] == found[1] and {kind for _, kind in found[0]} == {"upsell", "cross_sell", "collaborative"}
 
 
+def test_lists_and_scores_from_stored_totals_equal_those_from_lines(spark):
+    rows = _sales(lambda i: ["Rice", "Gift"])
+    rows += [_line(f"N{i}", None, "2024-02-03", p, 50, 9) for i, p in enumerate(["Gift", "Rice"])]
+    past, later = BT.split_by_time(sales_frame(spark, rows))
+    totals = BT.purchase_totals(past)
+    assert {(r.client_name, r["product"]) for r in totals.collect()} == {(r.client_name, r["product"]) for r in past.collect()}
+    lists = BT.past_recommendations(past, totals)
+    assert sorted(map(tuple, lists.collect())) == sorted(map(tuple, BT.past_recommendations(past).collect()))
+    scored = [sorted(map(tuple, BT.score_lists(table, later, lists).collect())) for table in (past, totals)]
+    assert scored[0] == scored[1] and scored[0]
+
+
 def test_backtest_without_past_lines(spark):
     past, later = BT.split_by_time(sales_frame(spark))
     assert past.count() == 0
