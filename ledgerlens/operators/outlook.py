@@ -55,26 +55,39 @@ def monthly_activity(sales: DataFrame) -> DataFrame:
 
 def examples(activity: DataFrame, cuts: list[int]) -> DataFrame:
     """Per customer and ``cut`` with earlier months: features of those, and what the next months brought."""
-    age = F.col("cut") - F.col("month")
-    past = age > 0
-    later = age.between(1 - HORIZON, 0)
-
-    def total(column: str, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0)).cast("double")
-
-    sums = activity.withColumn("cut", F.explode(F.array(*[F.lit(c) for c in cuts]))).groupBy(S.CLIENT, "cut").agg(
-        F.max(F.when(past, age)).alias("tenure"),
-        F.min(F.when(past, age)).alias("gap"),
-        F.count_if(past).alias("active_months"),
-        total("invoices", past).alias("invoices"),
-        total("invoices", past & (age <= HORIZON)).alias("recent_invoices"),
-        total("invoices", past & (age <= 12)).alias("year_invoices"),
-        total(S.AMOUNT, past).alias("past_amount"),
-        *[total(S.AMOUNT, past & (age <= span)).alias(f"amount_{span}") for span in SPANS],
-        (F.count_if(later) > 0).alias("bought_later"),
-        total(S.AMOUNT, later).alias("later_amount"),
+    # One short row per customer, with an entry for each month, meets the cuts: they multiply no group that memory must hold.
+    entries = F.array_sort(F.collect_list(F.struct("month", S.AMOUNT, "invoices")))
+    months = activity.groupBy(S.CLIENT).agg(entries.alias("months")).withColumn("cut", F.explode(F.array(*[F.lit(c) for c in cuts])))
+
+    def aged(entries: str, oldest: int, youngest: int = 1) -> Column:
+        return F.filter(entries, lambda m: (F.col("cut") - m["month"]).between(youngest, oldest))
+
+    def total(column: str, entries: str) -> Column:
+        exact = "decimal(38,4)" if column == S.AMOUNT else "long"
+        return F.aggregate(entries, F.lit(0).cast(exact), lambda done, m: (done + m[column]).cast(exact)).cast("double")
+
+    parts = months.select(
+        S.CLIENT,
+        "cut",
+        F.filter("months", lambda m: m["month"] < F.col("cut")).alias("past"),
+        aged("months", 0, 1 - HORIZON).alias("later"),
+        *[aged("months", span).alias(f"last_{span}") for span in SPANS],
     )
-    return sums.where("tenure IS NOT NULL").withColumns(
+    sums = parts.where(F.size("past") > 0).select(
+        S.CLIENT,
+        "cut",
+        (F.col("cut") - F.col("past")[0]["month"]).alias("tenure"),
+        (F.col("cut") - F.element_at("past", -1)["month"]).alias("gap"),
+        F.size("past").cast("long").alias("active_months"),
+        total("invoices", "past").alias("invoices"),
+        total("invoices", f"last_{HORIZON}").alias("recent_invoices"),
+        total("invoices", "last_12").alias("year_invoices"),
+        total(S.AMOUNT, "past").alias("past_amount"),
+        *[total(S.AMOUNT, f"last_{span}").alias(f"amount_{span}") for span in SPANS],
+        (F.size("later") > 0).alias("bought_later"),
+        total(S.AMOUNT, "later").alias("later_amount"),
+    )
+    return sums.withColumns(
         {f"log_{c}": F.log1p(c) for c in ("invoices", "recent_invoices", "year_invoices", "gap", "tenure")}
         | {"active_share": F.col("active_months") / F.col("tenure"), "baseline_amount": HORIZON * F.col("past_amount") / F.col("tenure")}
         | {f"rate_{s}": HORIZON * F.col(f"amount_{s}") / F.least(F.lit(s), F.col("tenure")) for s in SPANS}

@@ -78,6 +78,13 @@ def test_examples_equal_brute_force(spark):
     assert found.keys() == expected
 
 
+def test_cuts_multiply_no_rows_before_the_shuffle(spark):
+    activity = O.monthly_activity(sales_frame(spark, _history()))
+    plan = O.examples(activity, [2023 * 12, 2022 * 12])._jdf.queryExecution().sparkPlan().toString()
+    # The plan is written from the last step to the first: customers are grouped, then meet the cuts.
+    assert "Generate" in plan and "Aggregate" not in plan[: plan.index("Generate")]
+
+
 @pytest.mark.parametrize("days, customers", [([], 0), (["2024-05-01"], 0), (["2024-02-01", "2024-05-01"], 1), (["2023-01-01", "2024-05-01"], 1)])
 def test_short_histories(spark, days, customers):
     found = _predict(spark, [_line("I", "c", day, "Rice", 1, 5) for day in days])
